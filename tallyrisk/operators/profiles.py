@@ -67,6 +67,12 @@ def serving_profiles(sessions: DataFrame) -> DataFrame:
     )
 
 
+def serving_ticks_frame(sessions: DataFrame) -> DataFrame:
+    """Usable-key sessions with their serving download, upload and usage in 1e-4 MB units."""
+    ticks = serving_ticks()
+    return sessions.where(usable_key()).select(KEY, *[c.alias(n) for n, c in ticks.items()])
+
+
 def serving_partials(sessions: DataFrame) -> DataFrame:
     """The additive state of a serving profile: tick sums, max and row count.
 

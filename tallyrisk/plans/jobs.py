@@ -5,7 +5,7 @@ Each function takes a Spark session and the folder holding the tables
 returns the job's main result as a DataFrame. Jobs that store results write
 them under the session's store folder (see :mod:`tallyrisk.config`), each
 run in its own sub-folder, so re-running a job never overwrites what
-another run reads.
+another run reads. Parameters take their documented defaults.
 """
 
 from __future__ import annotations
@@ -13,14 +13,38 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyrisk.config import new_run_id, store_dir
+from tallyrisk.config import checkpoint_dir, new_run_id, store_dir
+from tallyrisk.functions.usage import (INPUT, OUTPUT, lookup_usage, mb, notebook_usage, offline_usage,
+                                       serving_download, serving_upload, serving_usage)
+from tallyrisk.operators import lookups, profiling, summaries
+from tallyrisk.operators import profiles as prof
+from tallyrisk.operators import rules as rl
+from tallyrisk.operators.detectors import isolation_forest as iforest
+from tallyrisk.operators.detectors import votes as vt
+from tallyrisk.operators.detectors.dbscan import dbscan_noise
+from tallyrisk.operators.detectors.elliptic import fit_elliptic
+from tallyrisk.operators.detectors.lof import fit_lof, lof_novelty
+from tallyrisk.operators.detectors.ocsvm import fit_ocsvm
+from tallyrisk.operators.detectors.standardize import feature_vectors, fit_scaler, transform, with_features
+from tallyrisk.operators.ensemble import ensemble_decision
+from tallyrisk.operators.incremental import affected_history, unscored_sessions
+from tallyrisk.operators.validation import validate_profiles
 from tallyrisk.plans import scoring
-from tallyrisk.sources.stores import Store
+from tallyrisk.sources.exports import enrich_sessions, export_csv
+from tallyrisk.sources.imports import import_sessions
+from tallyrisk.sources.schemas import PROFILE_FEATURES
+from tallyrisk.sources.stores import Store, replace_profiles, upsert_profiles
 from tallyrisk.sources.tables import read_table
 
-# Default scoring period of the flagship job: the first full week of traffic.
+# Default scoring period: the first full week of traffic (opening times, inclusive).
 DEFAULT_PERIOD = (dt.datetime(2026, 3, 9, 0, 0, 0), dt.datetime(2026, 3, 15, 23, 59, 59, 999999))
+# Calibrate on the first two weeks, score the last two.
+CALIBRATION_PERIOD = (dt.datetime(2026, 3, 2, 0, 0, 0), dt.datetime(2026, 3, 15, 23, 59, 59, 999999))
+SCORED_PERIOD = (dt.datetime(2026, 3, 16, 0, 0, 0), dt.datetime(2026, 3, 29, 23, 59, 59, 999999))
+# Shared gateway accounts, looked up side by side with an id that has no data.
+LOOKUP_IDS = ("SUB_GWX0NAT1", "SUB_GWX0NAT2", "SUB_GWX0NAT3", "SUB_NOSUCHID")
 
 
 def run_store(spark: SparkSession, job: str) -> Store:
@@ -28,13 +52,561 @@ def run_store(spark: SparkSession, job: str) -> Store:
     return Store(spark, f"{store_dir(spark)}/{job}/{new_run_id()}")
 
 
+def _sessions(spark, base_dir):
+    return read_table(spark, base_dir, "usage_sessions")
+
+
+def _log(spark, base_dir):
+    return read_table(spark, base_dir, "prediction_log")
+
+
+def _store(spark, base_dir):
+    return read_table(spark, base_dir, "profile_store")
+
+
+def _rules(spark, base_dir):
+    return rl.load_rule_sets(read_table(spark, base_dir, "scoring_rules"))
+
+
+def _in_period(sessions: DataFrame, period) -> DataFrame:
+    return sessions.where(F.col("record_opening_time").between(F.lit(period[0]), F.lit(period[1])))
+
+
+# Notebook profile features described and correlated by the profiling jobs.
+NOTEBOOK_FEATURES = PROFILE_FEATURES + ("upload_ratio",)
+
+SCORE_COLUMNS = ["subscriber_id", "Number_of_sessions", "total_usage_mb", "rule_score", "triggered_rules",
+                 "ml_score", "final_score", "decision", "is_fraud"]
+
+
+# ------------------------------------------------------------------ sources
+
+def read_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The session table with its declared schema."""
+    return _sessions(spark, base_dir)
+
+
+def import_session_exports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed session rows from raw text exports; blank subscribers quarantined."""
+    raw = read_table(spark, base_dir, "raw_session_rows")
+    store = run_store(spark, "import_session_exports")
+    accepted = import_sessions(spark, raw, store, new_run_id())
+    return accepted
+
+
+def export_enriched_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions with download, upload and total MB, also written as CSV."""
+    enriched = enrich_sessions(_sessions(spark, base_dir))
+    export_csv(enriched, f"{run_store(spark, 'export_enriched_sessions').root}/csv")
+    return enriched
+
+
+def upsert_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New profile store after a field-level upsert of all serving profiles."""
+    store = run_store(spark, "upsert_profiles")
+    new = upsert_profiles(_store(spark, base_dir), prof.serving_profiles(_sessions(spark, base_dir)))
+    return spark.read.parquet(store.write_snapshot("profile_store", new, new_run_id()))
+
+
+def rebuild_profile_store_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New profile store with offline profiles replacing whole rows."""
+    store = run_store(spark, "rebuild_profile_store")
+    new = replace_profiles(_store(spark, base_dir), prof.offline_profiles(_sessions(spark, base_dir)))
+    return spark.read.parquet(store.write_snapshot("profile_store", new, new_run_id()))
+
+
+# ------------------------------------------------------------------ sessions
+
+def session_usage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-session usage under the serving, lookup, offline and notebook definitions."""
+    s = _sessions(spark, base_dir)
+    return s.select(
+        "record_id", "subscriber_id",
+        mb(F.col(INPUT)).alias("download_mb"), mb(F.col(OUTPUT)).alias("upload_mb"),
+        serving_usage().alias("usage_serving"), lookup_usage().alias("usage_lookup"),
+        offline_usage().alias("usage_offline"), notebook_usage().alias("usage_notebook"),
+    )
+
+
+def scoring_payload_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten-field scoring payload of every session with a subscriber id."""
+    s = _sessions(spark, base_dir).where(F.col("subscriber_id").isNotNull())
+    total = serving_usage()
+    mac = F.when(F.col("mac_address").isNull() | (F.col("mac_address") == F.lit("")), F.col("subscriber_id")) \
+        .otherwise(F.col("mac_address"))
+    return s.select(
+        "record_id", "subscriber_id",
+        serving_download().alias("total_download_mb"), serving_upload().alias("total_upload_mb"),
+        total.alias("total_usage_mb"), total.alias("usage_mb"), total.alias("avg_usage_mb"),
+        total.alias("max_usage_mb"), F.lit(1).cast("long").alias("Number_of_sessions"),
+        F.coalesce(F.hour("record_opening_time"), F.lit(0)).cast("int").alias("login_hour"),
+        mac.alias("mac_address"),
+    )
+
+
+def dedupe_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.dedupe_sessions(_sessions(spark, base_dir))
+
+
+def daily_usage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.daily_usage(_sessions(spark, base_dir))
+
+
+def session_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.session_counts(_sessions(spark, base_dir))
+
+
+def subscriber_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.serving_profiles(_sessions(spark, base_dir))
+
+
+def training_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prof.training_profiles(_sessions(spark, base_dir))
+
+
+def page_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All sessions in record-id order (no subscriber filter, skip 0, no limit)."""
+    return lookups.page_sessions(_sessions(spark, base_dir))
+
+
+def recent_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.recent_sessions(_sessions(spark, base_dir), 10)
+
+
+def top_subscribers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.top_subscribers(_sessions(spark, base_dir), 10)
+
+
+def unscored_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return unscored_sessions(_sessions(spark, base_dir), _log(spark, base_dir)).select("record_id", "subscriber_id")
+
+
+def affected_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return affected_history(_sessions(spark, base_dir), _log(spark, base_dir)).select(
+        "record_id", "subscriber_id", "record_opening_time", "cc_total_octets_bytes", "cc_input_octets_bytes",
+        "cc_output_octets_bytes")
+
+
+def session_quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.session_quality_report(spark, _sessions(spark, base_dir))
+
+
+def approx_usage_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.approx_quantiles(spark, profiling.session_usage_values(_sessions(spark, base_dir)), "usage_mb")
+
+
+def approx_distinct_subscribers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.approx_distinct_subscribers(_sessions(spark, base_dir))
+
+
+# ------------------------------------------------------------------ profiling
+
+def _notebook_profiles(spark, base_dir):
+    return prof.training_profiles(_sessions(spark, base_dir)).persist()
+
+
+def describe_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.describe_columns(spark, _notebook_profiles(spark, base_dir), NOTEBOOK_FEATURES)
+
+
+def usage_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.usage_quantiles(spark, _notebook_profiles(spark, base_dir))
+
+
+def usage_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.histogram(spark, _notebook_profiles(spark, base_dir), "total_usage_mb", 50)
+
+
+def box_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.box_stats(spark, _notebook_profiles(spark, base_dir))
+
+
+def feature_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.feature_correlation(spark, _notebook_profiles(spark, base_dir), NOTEBOOK_FEATURES)
+
+
+def approx_iqr_limits_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.approx_iqr_limits(spark, _notebook_profiles(spark, base_dir), rl.CALIBRATION_FEATURES)
+
+
+# ------------------------------------------------------------------ rules
+
+def iqr_limits_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rl.iqr_limits_frame(spark, rl.iqr_limits(_notebook_profiles(spark, base_dir)))
+
+
+def _flags(spark, base_dir):
+    p = _notebook_profiles(spark, base_dir)
+    return rl.rule_flags(p, rl.iqr_limits(p)).persist()
+
+
+def rule_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _flags(spark, base_dir)
+
+
+def rule_trigger_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    flags = _flags(spark, base_dir)
+    feats = rl.CALIBRATION_FEATURES
+    agg = flags.agg(F.count(F.lit(1)).alias("_n"), *[F.sum(f"flag_{f}").alias(f) for f in feats])
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.coalesce(F.col(f), F.lit(0)).cast("long").alias("flagged"),
+                 F.try_divide(F.coalesce(F.col(f), F.lit(0)).cast("double"), F.col("_n").cast("double")).alias("share"))
+        for f in feats])))
+
+
+def rule_overlap_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    flags = _flags(spark, base_dir)
+    cols = [f"flag_{f}" for f in rl.CALIBRATION_FEATURES]
+    corr = profiling.feature_correlation(spark, flags, cols)
+    return corr.select(F.regexp_replace("feature_a", "^flag_", "").alias("feature_a"),
+                       F.regexp_replace("feature_b", "^flag_", "").alias("feature_b"), "corr")
+
+
+def calibrate_rule_set_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """IQR-fenced rule set from notebook profiles, stored with its normaliser
+    and the vote rule."""
+    limits = rl.iqr_limits(_notebook_profiles(spark, base_dir))
+    rule_set = rl.calibrate_rules(limits)
+    store = run_store(spark, "calibrate_rule_set")
+    frame = rl.rule_set_frame(spark, rule_set).withColumn("minimum_detectors", F.lit(None).cast("int"))
+    vote = spark.createDataFrame([(rule_set.name, rl.VOTE_RULE_NAME, "detector_votes", float(rl.VOTE_RULE_MINIMUM) - 0.5,
+                                   rl.VOTE_RULE_POINTS, False, rule_set.max_raw_score, rl.VOTE_RULE_MINIMUM)],
+                                 frame.schema)
+    store.write_snapshot("rule_sets", frame.unionByName(vote), new_run_id())
+    rows = [(f"rule_{i + 1:02d}", d["feature"], d["q1"], d["q3"], d["iqr"], d["upper_limit"], int(p))
+            for i, (d, p) in enumerate(zip(limits, rl.CALIBRATION_POINTS))]
+    return spark.createDataFrame(rows, "rule string, feature string, q1 double, q3 double, iqr double, "
+                                       "upper_limit double, points int")
+
+
+def calibrated_rule_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Limits calibrated on the first two weeks, applied to the last two."""
+    s = _sessions(spark, base_dir)
+    calib = prof.training_profiles(_in_period(s, CALIBRATION_PERIOD))
+    rule_set = rl.calibrate_rules(rl.iqr_limits(calib))
+    scored = rl.score_rules(rl.profile_payload(prof.serving_profiles(_in_period(s, SCORED_PERIOD))), rule_set)
+    return scored.select("subscriber_id", "points", "rule_score", "triggered_rules")
+
+
+def period_rule_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers breaking the baseline rules in the default week, and how badly."""
+    rule_set = _rules(spark, base_dir)["baseline"]
+    p = rl.score_rules(rl.profile_payload(prof.serving_profiles(_in_period(_sessions(spark, base_dir), DEFAULT_PERIOD))),
+                       rule_set)
+    return p.where(F.size("triggered_rules") > 0).select(
+        "subscriber_id", "total_usage_mb", "Number_of_sessions", F.col("p_upload_ratio").alias("upload_ratio"),
+        "points", "rule_score", "triggered_rules", "hard_block")
+
+
+def rule_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    rule_set = _rules(spark, base_dir)["baseline"]
+    return rl.score_rules(rl.profile_payload(_store(spark, base_dir)), rule_set).select(
+        "subscriber_id", "points", "rule_score", "triggered_rules", "hard_block")
+
+
+def compare_rule_sets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    sets = list(_rules(spark, base_dir).values())
+    return rl.score_rule_sets(rl.profile_payload(_store(spark, base_dir)), sets).select(
+        "subscriber_id", "rule_set", "points", "rule_score", "triggered_rules", "hard_block")
+
+
+def upload_ratios_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = _store(spark, base_dir)
+    dl = F.coalesce(F.col("total_download_mb"), F.lit(0.0))
+    ul = F.coalesce(F.col("total_upload_mb"), F.lit(0.0))
+    return p.select("subscriber_id", (ul / (dl + F.lit(1.0))).alias("upload_ratio"))
+
+
+def consensus_rule_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Baseline rules plus the vote rule (3 or more detectors, 20 points),
+    switched on, over the serving profiles of all sessions."""
+    s = _sessions(spark, base_dir)
+    base = _rules(spark, base_dir)["baseline"]
+    votes = vt.detector_votes(vt.run_detectors(spark, s).flags)
+    vote_rule = rl.Rule(rl.VOTE_RULE_NAME, "detector_votes", rl.VOTE_RULE_MINIMUM - 0.5, rl.VOTE_RULE_POINTS)
+    rule_set = rl.RuleSet(base.name, base.rules + (vote_rule,), base.max_raw_score)
+    profiles = prof.serving_profiles(s).join(votes.select("subscriber_id", F.col("votes").alias("detector_votes")),
+                                             "subscriber_id", "left")
+    return rl.score_rules(rl.profile_payload(profiles), rule_set).select(
+        "subscriber_id", F.coalesce(F.col("detector_votes"), F.lit(0)).alias("votes"), "points", "rule_score",
+        "triggered_rules", "hard_block")
+
+
+# ------------------------------------------------------------------ scoring
+
+def _model(spark, sessions):
+    model, _ = scoring.train_serving_model(spark, sessions)
+    return model
+
+
 def score_period_job(spark: SparkSession, base_dir: str, start: dt.datetime = DEFAULT_PERIOD[0],
                      end: dt.datetime = DEFAULT_PERIOD[1]) -> DataFrame:
     """Flagship: fit the serving model on all sessions, then profile, score,
     decide, store and summarise the subscribers active in [start, end]."""
-    sessions = read_table(spark, base_dir, "usage_sessions")
-    model, _ = scoring.train_serving_model(spark, sessions)
+    sessions = _sessions(spark, base_dir)
     store = run_store(spark, "score_period")
-    result = scoring.score_period(spark, sessions, start, end, model, store,
-                                  profile_store=read_table(spark, base_dir, "profile_store"))
+    result = scoring.score_period(spark, sessions, start, end, _model(spark, sessions), store,
+                                  profile_store=_store(spark, base_dir))
     return result.scored
+
+
+def score_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    sessions = _sessions(spark, base_dir)
+    result = scoring.score_batch(spark, sessions, _model(spark, sessions), run_store(spark, "score_batch"),
+                                 profile_store=_store(spark, base_dir))
+    return result.scored.select("subscriber_id", *scoring.SCORED_COLUMNS)
+
+
+def score_incremental_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    sessions = _sessions(spark, base_dir)
+    result = scoring.score_incremental(spark, sessions, _log(spark, base_dir), _model(spark, sessions),
+                                       run_store(spark, "score_incremental"))
+    return result.scored.select(*SCORE_COLUMNS)
+
+
+def score_profile_store_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored profiles scored directly; the model is fitted on the stored profiles."""
+    stored = _store(spark, base_dir)
+    x = with_features(stored).select("subscriber_id", "x").persist()
+    scaler = fit_scaler(x)
+    model, _ = iforest.fit_isolation_model(spark, transform(x, scaler).select("subscriber_id", "z").persist(), scaler)
+    return scoring.score_profile_store(spark, stored, model).select(
+        "subscriber_id", "rule_score", "triggered_rules", "ml_score", "final_score", "decision", "is_fraud")
+
+
+def period_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the default week and render its report: detail rows (returned),
+    metric table and top-rule table (written beside them)."""
+    sessions = _sessions(spark, base_dir)
+    store = run_store(spark, "period_report")
+    result = scoring.score_period(spark, sessions, DEFAULT_PERIOD[0], DEFAULT_PERIOD[1], _model(spark, sessions),
+                                  store, profile_store=_store(spark, base_dir))
+    preds = result.predictions
+    store.write_run("report_metrics", summaries.metric_table(preds), result.run_id)
+    store.write_run("report_rules", summaries.top_rules(preds), result.run_id)
+    return summaries.report_rows(preds)
+
+
+def train_isolation_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit and store the serving model; returns the scored training profiles."""
+    model, scored = scoring.train_serving_model(spark, _sessions(spark, base_dir))
+    iforest.save_model(spark, model, f"{run_store(spark, 'train_isolation_model').root}/model")
+    return iforest.with_isolation_scores(scored, model).select(
+        "subscriber_id", "raw_score", "margin", "label", F.col("ml_raw").alias("ml_score"))
+
+
+def isolation_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    model, scored = scoring.train_serving_model(spark, _sessions(spark, base_dir))
+    iforest.save_model(spark, model, f"{run_store(spark, 'isolation_scores').root}/model")
+    return iforest.with_isolation_scores(scored, model).select("subscriber_id", "raw_score", "margin", "label")
+
+
+def standardize_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    stored = _store(spark, base_dir)
+    x = with_features(stored).select("subscriber_id", "x").persist()
+    scaler = fit_scaler(x)
+    scaler.to_frame(spark).write.parquet(f"{run_store(spark, 'standardize').root}/scaler")
+    return transform(x, scaler).select("subscriber_id", "z")
+
+
+def feature_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feature_vectors(_store(spark, base_dir))
+
+
+def validate_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, rejected = validate_profiles(_store(spark, base_dir))
+    store = run_store(spark, "validate_profiles")
+    rejected = rejected.persist()
+    store.write_run("quarantine", rejected, new_run_id())
+    return rejected.select("subscriber_id", "reasons")
+
+
+# ------------------------------------------------------------------ detectors
+
+def _detector_rows(spark, base_dir):
+    return vt.detector_rows(_sessions(spark, base_dir)).persist()
+
+
+def local_outlier_factor_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    fit, scored = fit_lof(_detector_rows(spark, base_dir))
+    fit.rows.write.parquet(f"{run_store(spark, 'local_outlier_factor').root}/fit")
+    return scored.select("subscriber_id", "raw_score", "label")
+
+
+def lof_novelty_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = _detector_rows(spark, base_dir)
+    fit, _ = fit_lof(rows)
+    return lof_novelty(rows, fit).select("subscriber_id", "raw_score", "label")
+
+
+def one_class_svm_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, scored = fit_ocsvm(spark, _detector_rows(spark, base_dir))
+    return scored.select("subscriber_id", "raw_score", "margin", "label")
+
+
+def elliptic_envelope_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, scored = fit_elliptic(_detector_rows(spark, base_dir))
+    return scored.select("subscriber_id", "raw_score", "margin", "label")
+
+
+def dbscan_noise_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dbscan_noise(_detector_rows(spark, base_dir))
+
+
+def detector_votes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vt.detector_votes(vt.run_detectors(spark, _sessions(spark, base_dir)).flags)
+
+
+def detector_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    flags = vt.run_detectors(spark, _sessions(spark, base_dir), include_dbscan=True).flags
+    return vt.detector_counts(flags, vt.DETECTORS + (vt.DBSCAN,))
+
+
+def detector_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vt.detector_matrix(vt.run_detectors(spark, _sessions(spark, base_dir), include_dbscan=True).flags)
+
+
+def consensus_anomalies_job(spark: SparkSession, base_dir: str, minimum: int = 1) -> DataFrame:
+    s = _sessions(spark, base_dir)
+    votes = vt.detector_votes(vt.run_detectors(spark, s).flags)
+    out = vt.consensus_anomalies(votes, prof.training_profiles(s), minimum).persist()
+    export_csv(out, f"{run_store(spark, 'consensus_anomalies').root}/csv")
+    return out
+
+
+def detector_vote_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All five detectors, votes over them, and the consensus list (any vote)
+    with profile features, exported as CSV."""
+    s = _sessions(spark, base_dir)
+    flags = vt.run_detectors(spark, s, include_dbscan=True).flags
+    detectors = vt.DETECTORS + (vt.DBSCAN,)
+    votes = vt.detector_votes(flags, detectors)
+    report = votes.where(F.col("votes") >= 1).join(prof.training_profiles(s), "subscriber_id", "left") \
+        .select("subscriber_id", "votes", "algorithms", *PROFILE_FEATURES, "upload_ratio").persist()
+    export_csv(report, f"{run_store(spark, 'detector_vote_report').root}/csv")
+    return report
+
+
+# ------------------------------------------------------------------ log
+
+def batch_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.batch_summary(_log(spark, base_dir))
+
+
+def period_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.period_summary(_log(spark, base_dir))
+
+
+def rule_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.rule_breakdown(_log(spark, base_dir))
+
+
+def stored_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.stored_stats(_log(spark, base_dir))["summary"]
+
+
+def prediction_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.prediction_records(_log(spark, base_dir))
+
+
+def report_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.report_rows(_log(spark, base_dir))
+
+
+def value_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.value_counts(_log(spark, base_dir), "decision")
+
+
+def top_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.top_rules(_log(spark, base_dir))
+
+
+def detector_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summaries.detector_status(_log(spark, base_dir))
+
+
+def normalize_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, bounds = summaries.normalize_scores(_log(spark, base_dir))
+    spark.createDataFrame([bounds], "lo double, hi double").write.parquet(
+        f"{run_store(spark, 'normalize_scores').root}/bounds")
+    return out
+
+
+def ensemble_decision_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ensemble_decision(_log(spark, base_dir))
+
+
+def recent_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.recent_predictions(_log(spark, base_dir), 5)
+
+
+def prediction_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.prediction_history(_log(spark, base_dir), 10)
+
+
+def rank_anomalies_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.rank_anomalies(_log(spark, base_dir), None, 20)
+
+
+def subscriber_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.subscriber_lookup(_sessions(spark, base_dir), _log(spark, base_dir), LOOKUP_IDS, 10)
+
+
+def anomalies_with_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    log = _log(spark, base_dir)
+    flagged = log.where(F.col("label") == 1).groupBy("subscriber_id").agg(F.count(F.lit(1)).alias("runs"))
+    return flagged.join(_store(spark, base_dir).select("subscriber_id", *PROFILE_FEATURES), "subscriber_id", "left") \
+        .select("subscriber_id", "runs", *PROFILE_FEATURES)
+
+
+# ------------------------------------------------------------------ training rows
+
+def behaviour_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tallyrisk.operators.supervised import behaviour_features
+    return behaviour_features(read_table(spark, base_dir, "training_rows")).select("row_id", "usage_ratio", "is_odd_hour")
+
+
+def stratified_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tallyrisk.operators.supervised import stratified_split
+    return stratified_split(read_table(spark, base_dir, "training_rows")).select("row_id", "label", "split")
+
+
+def class_weights_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tallyrisk.operators.supervised import class_weights
+    bal, _ = class_weights(read_table(spark, base_dir, "training_rows"))
+    return bal
+
+
+def train_fraud_classifier_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tallyrisk.operators.supervised import train_fraud_classifier
+    run = train_fraud_classifier(read_table(spark, base_dir, "training_rows"))
+    root = run_store(spark, "train_fraud_classifier").root
+    run.model.write().save(f"{root}/model")
+    run.report.withColumn("roc_auc", F.lit(run.auc)).write.parquet(f"{root}/report")
+    return run.predictions
+
+
+# ------------------------------------------------------------------ streams
+
+def running_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime profiles maintained by a stream over the session table."""
+    from tallyrisk.sources.tables import read_sessions_stream, table_path
+    from tallyrisk.streaming.profiles import final_profiles, run_running_profiles
+    store = run_store(spark, "running_profiles")
+    checkpoint_dir(spark)
+    stream = read_sessions_stream(spark, table_path(base_dir, "usage_sessions"))
+    run_running_profiles(spark, stream, store, f"{store.root}/_checkpoint", {"availableNow": True})
+    return final_profiles(spark, store)
+
+
+def score_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Continuous scoring of changed lifetime profiles; the final view."""
+    from tallyrisk.sources.tables import read_sessions_stream, table_path
+    from tallyrisk.streaming.profiles import final_scores, run_score_stream
+    sessions = _sessions(spark, base_dir)
+    model = _model(spark, sessions)
+    store = run_store(spark, "score_stream")
+    stream = read_sessions_stream(spark, table_path(base_dir, "usage_sessions"))
+    run_score_stream(spark, stream, model, store, f"{store.root}/_checkpoint", _store(spark, base_dir),
+                     trigger={"availableNow": True})
+    return final_scores(spark, store).select(*SCORE_COLUMNS)

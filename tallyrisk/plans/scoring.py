@@ -194,3 +194,41 @@ def score_profile_store(spark: SparkSession, profiles: DataFrame, model: iforest
                         rule_set: RuleSet = SHIPPED_RULES) -> DataFrame:
     """Score ready-made stored profiles directly (no rebuild from sessions)."""
     return score_profiles(spark, profiles.select("subscriber_id", *PROFILE_FEATURES), model, rule_set)
+
+
+def score_incremental(spark: SparkSession, sessions: DataFrame, log: DataFrame, model: iforest.IsolationModel,
+                      store: Store, profile_store: DataFrame | None = None, rule_set: RuleSet = SHIPPED_RULES,
+                      created_at: dt.datetime | None = None) -> RunResult:
+    """Re-score, over their whole history, only subscribers with sessions not
+    processed yet, and record every new record id as processed.
+
+    Processed ids are the decimal ``document_id`` values of ``log`` plus the
+    store's ledger of committed runs. The run's predictions and ledger rows
+    are written under one run id and become visible together when the run is
+    committed, so a failed run is simply run again: it neither loses nor
+    double-counts sessions. An immediate second run finds nothing new.
+    """
+    from tallyrisk.operators.incremental import affected_subscribers, unscored_sessions
+
+    run_id = new_run_id()
+    created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ledger = store.read_committed("ledger")
+    new = unscored_sessions(sessions, log, ledger)
+    new_ids = new.select("record_id").distinct()
+    store.write_run("ledger_pending", new_ids, run_id)
+    pending = spark.read.parquet(f"{store.path('ledger_pending')}/run_id={run_id}")
+    affected = affected_subscribers(sessions.join(pending, "record_id", "left_semi"))
+    history = sessions.join(affected, "subscriber_id", "left_semi")
+    scored = _persist_run(spark, store, run_id, score_profiles(spark, serving_profiles(history), model, rule_set))
+    snapshot = None
+    if profile_store is not None:
+        base = store.read_current("profile_store", profile_store)
+        snapshot = store.write_snapshot("profile_store",
+                                        upsert_profiles(base, scored.select("subscriber_id", *PROFILE_FEATURES)),
+                                        run_id)
+    preds = stamp_predictions(prediction_rows(scored), created_at, run_id)
+    store.write_run("prediction_log", preds, run_id)
+    store.write_run("ledger", pending, run_id)
+    store.commit(run_id)
+    preds = spark.read.parquet(f"{store.path('prediction_log')}/run_id={run_id}")
+    return RunResult(run_id, created_at, scored, preds, snapshot)

@@ -86,6 +86,26 @@ class Store:
             return None
         return self.spark.read.parquet(self.path(table))
 
+    # ------------------------------------------------- committed runs
+    def commit(self, run_id: str) -> None:
+        """Mark a run's writes as complete; readers of committed runs see them
+        only from now on. Re-committing the same run is harmless."""
+        self.spark.createDataFrame([(run_id,)], "run_id string").write.mode("overwrite").parquet(
+            f"{self.root}/_commits/run_id={run_id}")
+
+    def committed(self) -> set[str]:
+        return {d[len("run_id="):] for d in list_dirs(self.spark, f"{self.root}/_commits")
+                if d.startswith("run_id=")}
+
+    def read_committed(self, table: str) -> DataFrame | None:
+        """Rows of the committed runs of an append-only table (None when none)."""
+        done = self.committed()
+        paths = [f"{self.path(table)}/{d}" for d in list_dirs(self.spark, self.path(table))
+                 if d.startswith("run_id=") and d[len("run_id="):] in done]
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", self.path(table)).parquet(*paths)
+
 
 def upsert_profiles(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Field-level upsert by subscriber: subscribers in ``updates`` take its six

@@ -60,8 +60,18 @@ def read_sessions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 
 def read_sessions_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The session table as a stream with the same schema as the batch read."""
+    """The session table as a stream with the same schema as the batch read.
+
+    ``path`` is a folder of Parquet files (new files are picked up as they
+    arrive) or a single file, which is then watched in its folder by name.
+    """
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(p):
+        reader = reader.option("pathGlobFilter", p.getName())
+        path = p.getParent().toString()
     return conform(reader.parquet(path), SESSIONS)
