@@ -1,7 +1,8 @@
 """Import of text session exports (CSV lines) into the typed session table.
 
-Headers are trimmed, case-folded and matched with spaces or underscores;
-``customer id`` also names the subscriber column. Values are parsed
+Headers are trimmed and case-folded, then matched either as the session
+column name or in its spaced form; ``customer id`` (spaced only) also names
+the subscriber column. Values are parsed
 leniently (see :mod:`tallyrisk.functions.parsing`). Lines without a usable
 subscriber id go to a quarantine table with a reason. Accepted lines are
 keyed by their line id, so importing the same files again adds nothing.
@@ -38,9 +39,10 @@ class MissingSubscriberColumn(ValueError):
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Rename export headers to session column names."""
     names = []
+    canonical = set(HEADER_ALIASES.values())
     for c in df.columns:
-        key = re.sub(r"\s+", " ", c.strip().lower().replace("_", " "))
-        names.append(HEADER_ALIASES.get(key, c.strip()))
+        key = re.sub(r"\s+", " ", c.strip().lower())
+        names.append(HEADER_ALIASES.get(key, key if key in canonical else c.strip()))
     out = df.toDF(*names)
     if "subscriber_id" not in out.columns:
         raise MissingSubscriberColumn("the export has no subscriber column")
