@@ -1,8 +1,12 @@
 """Exact k-nearest neighbours over standardised vectors without pairing all rows.
 
-Rows are placed in cells of a grid over three blocking axes whose bin edges
-are per-axis quantiles (from one approximate-quantile pass), so cells hold
-similar numbers of rows even when usage is heavy-tailed.
+Rows are placed in cells of a grid over three blocking axes: the top three
+principal directions of the data (from one covariance aggregate; usage
+features are strongly correlated, so raw axes would crowd the diagonal
+cells). Bin edges are per-axis quantiles (one approximate-quantile pass), so
+cells hold similar numbers of rows even when usage is heavy-tailed. The
+projection is orthonormal, so a distance measured on the blocking axes
+never exceeds the full distance.
 
 Round 1: each query row is paired with the rows of the 27 cells around its
 own and keeps its ``k`` nearest (``row_number() <= k``, limited per group
@@ -22,10 +26,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_AXES = (0, 1, 3)
+DEFAULT_AXES = (0, 1, 2)
+BLOCK_COL = "_p"
+
+
+def principal_projection(df: DataFrame, vector_col: str, dims: int, k: int = 3) -> Column:
+    """The coordinates of ``vector_col`` on its top ``k`` principal directions
+    (6 x 6 covariance from one aggregate, eigenvectors on the driver)."""
+    exprs = [F.covar_pop(F.col(vector_col)[i], F.col(vector_col)[j]).alias(f"c{i}_{j}")
+             for i in range(dims) for j in range(i, dims)]
+    row = df.agg(*exprs).first()
+    cov = np.zeros((dims, dims))
+    for i in range(dims):
+        for j in range(i, dims):
+            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
+    vals, vecs = np.linalg.eigh(cov)
+    top = vecs[:, np.argsort(vals)[::-1][:k]]
+    cols = []
+    for j in range(top.shape[1]):
+        total = None
+        for i in range(dims):
+            t = F.col(vector_col)[i] * F.lit(float(top[i, j]))
+            total = t if total is None else total + t
+        cols.append(total)
+    return F.array(*cols)
 
 
 def squared_distance(a: str, b: str, dims: int) -> Column:
@@ -83,12 +111,16 @@ def knn(queries: DataFrame, data: DataFrame, k: int, key: str = "subscriber_id",
     with the query's key is skipped.
     """
     n = data.count()
+    proj = principal_projection(data, vector_col, dims, len(axes))
+    data = data.select(key, vector_col, proj.alias(BLOCK_COL)).persist()
+    queries = queries.select(key, vector_col, proj.alias(BLOCK_COL))
     bins = max(1, int(round((n / max(cell_rows, 1)) ** (1.0 / len(axes)))))
-    edges = axis_edges(data, vector_col, axes, bins)
+    edges = axis_edges(data, BLOCK_COL, axes, bins)
     nb = len(axes)
-    d = _with_bins(data.select(F.col(key).alias("nid"), F.col(vector_col).alias("nz")), "nz", axes, edges)
+    d = _with_bins(data.select(F.col(key).alias("nid"), F.col(vector_col).alias("nz"), BLOCK_COL), BLOCK_COL, axes,
+                   edges).drop(BLOCK_COL)
     d = d.withColumnsRenamed({f"_b{j}": f"_c{j}" for j in range(nb)})
-    q = _with_bins(queries.select(key, vector_col), vector_col, axes, edges)
+    q = _with_bins(queries, BLOCK_COL, axes, edges)
 
     def pair(cands: DataFrame) -> DataFrame:
         cond = [cands[f"_c{j}"] == d[f"_c{j}"] for j in range(nb)]
@@ -103,11 +135,11 @@ def knn(queries: DataFrame, data: DataFrame, k: int, key: str = "subscriber_id",
     near = q
     for j in range(nb):
         near = near.withColumn(f"_c{j}", F.explode(F.sequence(F.col(f"_b{j}") - 1, F.col(f"_b{j}") + 1)))
-    first = pair(near).select(key, vector_col, *[f"_b{j}" for j in range(nb)], "nid", "dist", "nrank")
+    first = pair(near).select(key, vector_col, BLOCK_COL, *[f"_b{j}" for j in range(nb)], "nid", "dist", "nrank")
     first = first.persist()
     margin = None
     for j, a in enumerate(axes):
-        x = F.col(vector_col)[a]
+        x = F.col(BLOCK_COL)[a]
         lo = _edge(edges[j], F.col(f"_b{j}") - 1, True)
         hi = _edge(edges[j], F.col(f"_b{j}") + 1, False)
         m = F.least(x - lo, hi - x)
@@ -120,12 +152,13 @@ def knn(queries: DataFrame, data: DataFrame, k: int, key: str = "subscriber_id",
     todo = q.join(certified, key, "left_anti").join(radius, key, "left")
     far = todo
     for j, a in enumerate(axes):
-        x = F.col(vector_col)[a]
+        x = F.col(BLOCK_COL)[a]
         r = F.col("_kd")
         lo = F.when(r.isNull(), F.lit(0)).otherwise(bin_of(x - r, edges[j]))
         hi = F.when(r.isNull(), F.lit(len(edges[j]))).otherwise(bin_of(x + r, edges[j]))
         far = far.withColumn(f"_c{j}", F.explode(F.sequence(lo, hi)))
-    second = pair(far.drop("_kd")).select(key, vector_col, *[f"_b{j}" for j in range(nb)], "nid", "dist", "nrank")
+    second = pair(far.drop("_kd")).select(key, vector_col, BLOCK_COL, *[f"_b{j}" for j in range(nb)], "nid", "dist",
+                                          "nrank")
     out = done.unionByName(second)
     return out.select(key, "nid", "dist", "nrank")
 
