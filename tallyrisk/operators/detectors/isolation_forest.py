@@ -273,13 +273,14 @@ def with_isolation_scores(df: DataFrame, model: IsolationModel) -> DataFrame:
 
 
 def save_model(spark: SparkSession, model: IsolationModel, path: str) -> None:
-    """Store scaler, node table and bounds as Parquet parameter tables under ``path``."""
-    model.scaler.to_frame(spark).write.mode("overwrite").parquet(os.path.join(path, "scaler"))
-    spark.createDataFrame(model.nodes, NODE_SCHEMA).write.mode("overwrite").parquet(os.path.join(path, "forest"))
+    """Store scaler, node table and bounds as Parquet parameter tables under ``path``
+    (which must not exist yet; a fitted model is never overwritten)."""
+    model.scaler.to_frame(spark).write.parquet(os.path.join(path, "scaler"))
+    spark.createDataFrame(model.nodes, NODE_SCHEMA).write.parquet(os.path.join(path, "forest"))
     spark.createDataFrame(
         [(model.sample_size, model.cutoff, model.lo, model.hi, model.contamination, model.version)],
         "sample_size long, cutoff double, lo double, hi double, contamination double, version string",
-    ).write.mode("overwrite").parquet(os.path.join(path, "bounds"))
+    ).write.parquet(os.path.join(path, "bounds"))
 
 
 def load_model(spark: SparkSession, path: str) -> IsolationModel:

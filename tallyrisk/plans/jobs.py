@@ -148,6 +148,16 @@ def dedupe_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.dedupe_sessions(_sessions(spark, base_dir))
 
 
+def offline_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offline profiles of all sessions (unrounded, null counters as 0)."""
+    return prof.offline_profiles(_sessions(spark, base_dir))
+
+
+def null_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type and missing-value count of every session column."""
+    return profiling.null_counts(_sessions(spark, base_dir))
+
+
 def daily_usage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.daily_usage(_sessions(spark, base_dir))
 
@@ -505,6 +515,16 @@ def stored_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.stored_stats(_log(spark, base_dir))["summary"]
 
 
+def stored_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Display records of all stored predictions, newest first."""
+    return summaries.stored_stats(_log(spark, base_dir))["records"]
+
+
+def stored_rule_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule breakdown of stored predictions, fraud judged by the model's label."""
+    return summaries.stored_stats(_log(spark, base_dir))["rules"]
+
+
 def prediction_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.prediction_records(_log(spark, base_dir))
 
