@@ -69,6 +69,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or path
 
 
+def cut_lineage(df):
+    """Write ``df`` to the cluster's checkpoint folder and continue from there.
+
+    Used for expensive intermediates that several later steps read (neighbour
+    lists, standardised training rows): a lost executor then re-reads them
+    instead of recomputing their whole lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ship_code() -> None:
     """Let Python workers run this package's functions without installing it.
 

@@ -42,29 +42,7 @@ def serving_profiles(sessions: DataFrame) -> DataFrame:
     null times included), average is ``r4(total / sessions)`` and maximum is
     the largest session usage.
     """
-    ticks = serving_ticks()
-    agg = (
-        sessions.where(usable_key())
-        .select(KEY, *[c.alias(n) for n, c in ticks.items()])
-        .groupBy(KEY)
-        .agg(
-            F.sum("dl_t").alias("dl_t"),
-            F.sum("ul_t").alias("ul_t"),
-            F.sum("us_t").alias("us_t"),
-            F.max("us_t").alias("mx_t"),
-            F.count(F.lit(1)).alias("Number_of_sessions"),
-        )
-    )
-    total = from_ticks4(F.col("us_t"))
-    return agg.select(
-        KEY,
-        from_ticks4(F.col("dl_t")).alias("total_download_mb"),
-        from_ticks4(F.col("ul_t")).alias("total_upload_mb"),
-        total.alias("total_usage_mb"),
-        r4(total / F.col("Number_of_sessions").cast("double")).alias("avg_usage_mb"),
-        from_ticks4(F.col("mx_t")).alias("max_usage_mb"),
-        F.col("Number_of_sessions").cast("long").alias("Number_of_sessions"),
-    )
+    return profiles_from_partials(serving_partials(sessions))
 
 
 def serving_ticks_frame(sessions: DataFrame) -> DataFrame:
@@ -79,10 +57,8 @@ def serving_partials(sessions: DataFrame) -> DataFrame:
     Used where profiles are maintained incrementally (streams, merges): the
     state of a union of session sets is the sum (max) of the states.
     """
-    ticks = serving_ticks()
     return (
-        sessions.where(usable_key())
-        .select(KEY, *[c.alias(n) for n, c in ticks.items()])
+        serving_ticks_frame(sessions)
         .groupBy(KEY)
         .agg(
             F.sum("dl_t").alias("dl_t"),

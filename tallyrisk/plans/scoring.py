@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.config import new_run_id
+from tallyrisk.config import cut_lineage, new_run_id
 from tallyrisk.functions.rounding import r4
 from tallyrisk.operators import summaries
 from tallyrisk.operators.detectors import isolation_forest as iforest
@@ -44,7 +44,7 @@ def train_serving_model(spark: SparkSession, sessions: DataFrame, trees: int = 2
     feats = profiles.select("subscriber_id", F.array(*feature_columns(profiles)).alias("x"))
     feats = feats.persist()
     scaler = fit_scaler(feats)
-    z = transform(feats, scaler).select("subscriber_id", "z").persist()
+    z = cut_lineage(transform(feats, scaler).select("subscriber_id", "z"))
     model, scored = iforest.fit_isolation_model(spark, z, scaler, trees=trees, max_samples=max_samples,
                                                 contamination=contamination, seed=seed)
     return model, scored

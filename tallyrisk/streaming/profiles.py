@@ -16,7 +16,6 @@ the checkpoint resumes from the last committed batch.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,10 +42,26 @@ def profile_state(stream: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class StreamRun:
-    store: Store
-    checkpoint: str
+def retrying(sink, attempts: int = 3):
+    """Run a micro-batch sink again when it fails; its writes are keyed by the
+    batch id, so a repeated attempt replaces the partial output of the last."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        for attempt in range(attempts):
+            try:
+                sink(batch, batch_id)
+                return
+            except Exception:
+                if attempt == attempts - 1:
+                    raise
+    return run
+
+
+def _start(writer, trigger: dict | None):
+    writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
+    query = writer.start()
+    if trigger and (trigger.get("availableNow") or trigger.get("once")):
+        query.awaitTermination()
+    return query
 
 
 def _batch_path(store: Store, table: str, batch_id: int) -> str:
@@ -60,19 +75,17 @@ def latest_per_subscriber(df: DataFrame, order_col: str = "batch") -> DataFrame:
 
 
 def run_running_profiles(spark: SparkSession, stream: DataFrame, store: Store, checkpoint: str,
-                         trigger: dict | None = None) -> None:
+                         trigger: dict | None = None):
     """Maintain lifetime profiles; each trigger writes the changed profiles under
     its batch id. ``trigger`` defaults to every 5 seconds; pass
-    ``{"availableNow": True}`` to process what is there and stop."""
+    ``{"availableNow": True}`` to process what is there and stop. Returns the
+    streaming query."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         profiles_from_partials(batch).write.mode("overwrite").parquet(_batch_path(store, "profile_changes", batch_id))
 
-    writer = profile_state(stream).writeStream.outputMode("update").foreachBatch(sink) \
+    writer = profile_state(stream).writeStream.outputMode("update").foreachBatch(retrying(sink)) \
         .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
-    q = writer.start()
-    if trigger and (trigger.get("availableNow") or trigger.get("once")):
-        q.awaitTermination()
+    return _start(writer, trigger)
 
 
 def final_profiles(spark: SparkSession, store: Store) -> DataFrame:
@@ -83,7 +96,7 @@ def final_profiles(spark: SparkSession, store: Store) -> DataFrame:
 
 def run_score_stream(spark: SparkSession, stream: DataFrame, model: IsolationModel, store: Store,
                      checkpoint: str, profile_store: DataFrame | None = None,
-                     rule_set: RuleSet = SHIPPED_RULES, trigger: dict | None = None) -> None:
+                     rule_set: RuleSet = SHIPPED_RULES, trigger: dict | None = None):
     """Score changed lifetime profiles every trigger (default 5 seconds).
 
     Per batch: the changed profiles are scored exactly as a period run, the
@@ -107,12 +120,9 @@ def run_score_stream(spark: SparkSession, stream: DataFrame, model: IsolationMod
             new_store = upsert_profiles(base, scored.select("subscriber_id", *PROFILE_FEATURES))
             new_store.write.mode("overwrite").parquet(f"{store.path('profile_store')}/v={batch_id:012d}")
 
-    writer = profile_state(stream).writeStream.outputMode("update").foreachBatch(sink) \
+    writer = profile_state(stream).writeStream.outputMode("update").foreachBatch(retrying(sink)) \
         .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
-    q = writer.start()
-    if trigger and (trigger.get("availableNow") or trigger.get("once")):
-        q.awaitTermination()
+    return _start(writer, trigger)
 
 
 def final_scores(spark: SparkSession, store: Store) -> DataFrame:
