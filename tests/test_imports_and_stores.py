@@ -90,3 +90,21 @@ def test_validation_reasons_and_strict(spark):
     assert list(rejected.first().reasons) == ["subscriber_id missing", "total_usage_mb negative"]
     with pytest.raises(RejectedRowsError):
         validate_profiles(df, strict=True)
+
+
+def test_csv_export_round_trip_through_import(spark, scratch_dir):
+    from tallyrisk.sources.exports import export_csv
+    from tallyrisk.sources.imports import read_csv_exports
+    path = os.path.join(scratch_dir, "export")
+    # Made-up export lines with spaced, mixed-case headers.
+    rows = [("SUB_1", "2026-03-05 14:22:10", "1,234", "12.0"), ("  ", "2026-03-05", "5", "x")]
+    df = spark.createDataFrame(rows, ["Subscriber ID", "Record Opening Time", "CC Input Octets Bytes",
+                                      "cc output octets bytes"])
+    export_csv(df, path)
+    raw = read_csv_exports(spark, path).withColumn("line_id", F.monotonically_increasing_id())
+    accepted, rejected = coerce_sessions(raw)
+    got = accepted.collect()
+    assert len(got) == 1 and got[0].subscriber_id == "SUB_1"
+    assert got[0].cc_input_octets_bytes is None and got[0].cc_output_octets_bytes == 12
+    assert got[0].record_opening_time == dt.datetime(2026, 3, 5, 14, 22, 10)
+    assert rejected.count() == 1
