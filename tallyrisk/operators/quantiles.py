@@ -98,27 +98,36 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                     accuracy: int = DEFAULT_ACCURACY) -> dict[str, dict]:
     """Linearly interpolated quantiles at ``p * (n - 1)`` over non-null values.
 
-    Returns ``{col: {"count": n, "min": .., "max": .., p: value, ...}}``; the
-    quantiles are ``None`` for a column without values.
+    Two passes: one aggregate of counts, extremes and sketch brackets at
+    ``p -/+ 3 / accuracy``, then one aggregate resolving the exact order
+    statistics inside each bracket. Returns ``{col: {"count": n, "min": ..,
+    "max": .., p: value, ...}}``; quantiles are ``None`` for a column
+    without values.
     """
     cols = list(cols)
+    eps = 1.0 / accuracy
+    probs = list(probs)
+    edges = sorted({max(0.0, p - 3 * eps) for p in probs} | {min(1.0, p + 3 * eps) for p in probs})
     stats = df.agg(
         *[F.count(F.col(c)).alias(_name("n", i)) for i, c in enumerate(cols)],
         *[F.min(F.col(c)).alias(_name("mn", i)) for i, c in enumerate(cols)],
         *[F.max(F.col(c)).alias(_name("mx", i)) for i, c in enumerate(cols)],
+        *[F.percentile_approx(F.col(c), F.array(*[F.lit(e) for e in edges]), accuracy).alias(_name("b", i))
+          for i, c in enumerate(cols)],
     ).first()
     counts = {c: int(stats[_name("n", i)]) for i, c in enumerate(cols)}
-    ranks: dict[str, list[int]] = {}
-    for c in cols:
+    wanted: dict[tuple[str, int], tuple[float, float]] = {}
+    for i, c in enumerate(cols):
         n = counts[c]
         if n == 0:
             continue
-        rs = []
+        values = dict(zip(edges, stats[_name("b", i)]))
         for p in probs:
             pos = p * (n - 1)
-            rs += [int(math.floor(pos)), int(math.ceil(pos))]
-        ranks[c] = [r for r in set(rs) if 0 < r < n - 1]
-    order = order_statistics(df, cols, ranks, counts, accuracy)
+            for k in {int(math.floor(pos)), int(math.ceil(pos))}:
+                if 0 < k < n - 1:
+                    wanted[(c, k)] = (values[max(0.0, p - 3 * eps)], values[min(1.0, p + 3 * eps)])
+    order = _resolve(df, cols, wanted, counts)
     result: dict[str, dict] = {}
     for i, c in enumerate(cols):
         n = counts[c]
@@ -142,3 +151,43 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
             entry[p] = v0 if k0 == k1 else v0 + (pos - k0) * (v1 - v0)
         result[c] = entry
     return result
+
+
+def _resolve(df: DataFrame, cols: Sequence[str], wanted: dict, counts: dict[str, int]) -> dict[tuple[str, int], float]:
+    """Exact order statistics for (column, k) pairs with known brackets."""
+    if not wanted:
+        return {}
+    keys = sorted(wanted)
+    exprs = []
+    for j, (c, k) in enumerate(keys):
+        lo, hi = wanted[(c, k)]
+        x = F.col(c)
+        exprs += [
+            F.count_if(x < F.lit(lo)).alias(f"lt{j}"),
+            F.count_if(x <= F.lit(lo)).alias(f"le{j}"),
+            F.count_if(x <= F.lit(hi)).alias(f"leh{j}"),
+            F.sort_array(F.collect_list(F.when((x > F.lit(lo)) & (x < F.lit(hi)), x))).alias(f"in{j}"),
+        ]
+    row = df.agg(*exprs).first()
+    out: dict[tuple[str, int], float] = {}
+    missed = []
+    for j, (c, k) in enumerate(keys):
+        lo, hi = wanted[(c, k)]
+        lt, le, leh, inside = row[f"lt{j}"], row[f"le{j}"], row[f"leh{j}"], row[f"in{j}"]
+        if lt <= k < le:
+            out[(c, k)] = float(lo)
+        elif le <= k < le + len(inside):
+            out[(c, k)] = float(inside[k - le])
+        elif le + len(inside) <= k < leh:
+            out[(c, k)] = float(hi)
+        else:
+            missed.append((c, k))
+    if missed:
+        exprs = []
+        for idx, (c, k) in enumerate(missed):
+            n = counts[c]
+            exprs.append(F.percentile(F.col(c), F.lit(k / (n - 1) if n > 1 else 0.0)).alias(f"m{idx}"))
+        row = df.agg(*exprs).first()
+        for idx, key in enumerate(missed):
+            out[key] = float(row[f"m{idx}"])
+    return out
