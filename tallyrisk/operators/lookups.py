@@ -42,8 +42,15 @@ def recent_sessions(sessions: DataFrame, n: int = 10, ids: Sequence[str] | None
     df = sessions.where(F.col("subscriber_id").isNotNull())
     if ids is not None:
         df = df.where(F.col("subscriber_id").isin(list(ids)))
-    df = df.dropDuplicates(["record_id"])
-    ranked = rank_rows(df, ["subscriber_id"], [("record_id", False)], n or None)
+    if n:
+        # Copies of a record share its id and subscriber, so a dense rank over the
+        # id counts them once; Spark limits the ranks per group before the shuffle,
+        # and copies are dropped only from the small ranked result.
+        w = Window.partitionBy("subscriber_id").orderBy(F.desc("record_id"))
+        ranked = df.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= F.lit(n)) \
+            .dropDuplicates(["subscriber_id", "record_id"])
+    else:
+        ranked = rank_rows(df.dropDuplicates(["record_id"]), ["subscriber_id"], [("record_id", False)], None)
     zin = F.coalesce(F.col(INPUT), F.lit(0).cast("long"))
     zout = F.coalesce(F.col(OUTPUT), F.lit(0).cast("long"))
     return ranked.select(
