@@ -70,6 +70,34 @@ def serving_partials(sessions: DataFrame) -> DataFrame:
     )
 
 
+def serving_partials_with_window(sessions: DataFrame, start, end, time_col: str = "record_opening_time") -> DataFrame:
+    """Serving-profile state over all sessions and over those opening in
+    [start, end], from one scan and one aggregate.
+
+    Columns: the state of all rows (``dl_t``, ``ul_t``, ``us_t``, ``mx_t``,
+    ``n``) and the state of the window rows with a ``w_`` prefix (``w_n`` is 0
+    for subscribers without sessions in the window).
+    """
+    inside = F.coalesce(F.col(time_col).between(F.lit(start), F.lit(end)), F.lit(False))
+    ticks = serving_ticks()
+    rows = sessions.where(usable_key()).select(KEY, inside.alias("_in"), *[c.alias(n) for n, c in ticks.items()])
+    return rows.groupBy(KEY).agg(
+        F.sum("dl_t").alias("dl_t"), F.sum("ul_t").alias("ul_t"), F.sum("us_t").alias("us_t"),
+        F.max("us_t").alias("mx_t"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("_in"), F.col("dl_t"))).alias("w_dl_t"),
+        F.sum(F.when(F.col("_in"), F.col("ul_t"))).alias("w_ul_t"),
+        F.sum(F.when(F.col("_in"), F.col("us_t"))).alias("w_us_t"),
+        F.max(F.when(F.col("_in"), F.col("us_t"))).alias("w_mx_t"),
+        F.count_if(F.col("_in")).alias("w_n"),
+    )
+
+
+def window_profiles(state: DataFrame) -> DataFrame:
+    """Serving profiles of the window rows of :func:`serving_partials_with_window`."""
+    return profiles_from_partials(state.where(F.col("w_n") > 0).select(
+        KEY, *[F.col(f"w_{c}").alias(c) for c in ("dl_t", "ul_t", "us_t", "mx_t", "n")]))
+
+
 def profiles_from_partials(state: DataFrame) -> DataFrame:
     """Serving profiles from the additive state of :func:`serving_partials`."""
     total = from_ticks4(F.col("us_t"))

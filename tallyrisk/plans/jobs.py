@@ -352,11 +352,18 @@ def _model(spark, sessions):
 def score_period_job(spark: SparkSession, base_dir: str, start: dt.datetime = DEFAULT_PERIOD[0],
                      end: dt.datetime = DEFAULT_PERIOD[1]) -> DataFrame:
     """Flagship: fit the serving model on all sessions, then profile, score,
-    decide, store and summarise the subscribers active in [start, end]."""
+    decide, store and summarise the subscribers active in [start, end].
+
+    The model's training profiles (all sessions) and the period's profiles
+    come from one scan and one aggregate.
+    """
     sessions = _sessions(spark, base_dir)
+    state = prof.serving_partials_with_window(sessions, start, end).persist()
+    model, _ = scoring.train_model_on_profiles(spark, prof.profiles_from_partials(
+        state.select("subscriber_id", "dl_t", "ul_t", "us_t", "mx_t", "n")))
     store = run_store(spark, "score_period")
-    result = scoring.score_period(spark, sessions, start, end, _model(spark, sessions), store,
-                                  profile_store=_store(spark, base_dir))
+    result = scoring.score_period(spark, sessions, start, end, model, store, profile_store=_store(spark, base_dir),
+                                  period_profiles=prof.window_profiles(state))
     return result.scored
 
 

@@ -40,7 +40,12 @@ def train_serving_model(spark: SparkSession, sessions: DataFrame, trees: int = 2
     Returns the model (scaler, forest, cut-off, score bounds) and the scored
     training profiles (subscriber_id, z, raw_score), persisted.
     """
-    profiles = serving_profiles(sessions)
+    return train_model_on_profiles(spark, serving_profiles(sessions), trees, max_samples, contamination, seed)
+
+
+def train_model_on_profiles(spark: SparkSession, profiles: DataFrame, trees: int = 200, max_samples: int = 256,
+                            contamination: float = 0.01, seed: int = 42) -> tuple[iforest.IsolationModel, DataFrame]:
+    """Fit the serving anomaly model on profile rows (scoring fallbacks apply)."""
     feats = profiles.select("subscriber_id", F.array(*feature_columns(profiles)).alias("x"))
     feats = feats.persist()
     scaler = fit_scaler(feats)
@@ -126,9 +131,12 @@ def _store_outputs(spark: SparkSession, store: Store, current_profiles: DataFram
 
 def score_period(spark: SparkSession, sessions: DataFrame, start: dt.datetime, end: dt.datetime,
                  model: iforest.IsolationModel, store: Store, profile_store: DataFrame | None = None,
-                 rule_set: RuleSet = SHIPPED_RULES, created_at: dt.datetime | None = None) -> RunResult:
+                 rule_set: RuleSet = SHIPPED_RULES, created_at: dt.datetime | None = None,
+                 period_profiles: DataFrame | None = None) -> RunResult:
     """Profile every subscriber from the sessions opening in [start, end] (both
-    inclusive), score, store and summarise.
+    inclusive), score, store and summarise. ``period_profiles`` may carry
+    those profiles already computed (for example together with the model's
+    training profiles in one aggregate).
 
     Writes the run's scored rows, a new profile-store snapshot (field-level
     upsert) and the run's predictions stamped with one UTC time and the
@@ -137,8 +145,10 @@ def score_period(spark: SparkSession, sessions: DataFrame, start: dt.datetime, e
     """
     run_id = new_run_id()
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    period = sessions.where(F.col("record_opening_time").between(F.lit(start), F.lit(end)))
-    scored = score_profiles(spark, serving_profiles(period), model, rule_set)
+    if period_profiles is None:
+        period = sessions.where(F.col("record_opening_time").between(F.lit(start), F.lit(end)))
+        period_profiles = serving_profiles(period)
+    scored = score_profiles(spark, period_profiles, model, rule_set)
     scored = _persist_run(spark, store, run_id, scored)
     preds, snapshot = _store_outputs(spark, store, profile_store, scored, run_id, created_at, (start, end))
     result = RunResult(run_id, created_at, scored, preds, snapshot)

@@ -88,3 +88,19 @@ def test_training_profile_nulls(spark):
     assert r.total_usage_mb == 0.0 and r.avg_usage_mb is None and r.max_usage_mb is None
     assert r.Number_of_sessions == 1
     assert r.total_upload_mb == pytest.approx(12 / 1048576)
+
+
+def test_window_state_equals_filtered_profiles(spark):
+    from tallyrisk.operators.profiles import profiles_from_partials, serving_partials_with_window, window_profiles
+    rows = []
+    for i in range(60):
+        rows.append({"record_id": i, "subscriber_id": ["A", "B", "C", ""][i % 4],
+                     "record_opening_time": None if i % 11 == 0 else T0 + dt.timedelta(hours=i),
+                     "cc_input_octets_bytes": 40000 * i + 16384, "cc_output_octets_bytes": None if i % 5 else 7 * i})
+    df = sessions_df(spark, rows)
+    start, end = T0 + dt.timedelta(hours=10), T0 + dt.timedelta(hours=30)
+    state = serving_partials_with_window(df, start, end)
+    period = df.where(df.record_opening_time.between(start, end))
+    assert sorted(map(tuple, window_profiles(state).collect())) == sorted(map(tuple, serving_profiles(period).collect()))
+    whole = profiles_from_partials(state.select("subscriber_id", "dl_t", "ul_t", "us_t", "mx_t", "n"))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, serving_profiles(df).collect()))
