@@ -12,6 +12,24 @@ from tallyrisk.functions.rounding import bytes_to_ticks4
 from tallyrisk.operators.ranking import rank_rows
 
 
+def first_distinct(df: DataFrame, key: str, count: int) -> DataFrame:
+    """The rows of the ``count`` smallest distinct ``key`` values, one row per key.
+
+    Fetched as a top-k (each task keeps its own smallest rows, no shuffle of
+    the table); repeated keys can crowd the fetch, so it is widened until it
+    holds ``count`` distinct keys or the whole input.
+    """
+    fetch = count + max(16, count // 10)
+    while True:
+        top = df.orderBy(key).limit(fetch).persist()
+        raw = top.count()
+        distinct = top.dropDuplicates([key])
+        if raw < fetch or distinct.count() >= count:
+            return distinct.orderBy(key).limit(count)
+        top.unpersist()
+        fetch *= 2
+
+
 def page_sessions(sessions: DataFrame, subscriber: str | None = None, skip: int = 0,
                   limit: int | None = None) -> DataFrame:
     """One subscriber's sessions (null or empty: all) in record-id order, rows
@@ -22,15 +40,13 @@ def page_sessions(sessions: DataFrame, subscriber: str | None = None, skip: int
     df = sessions
     if subscriber:
         df = df.where(F.col("subscriber_id") == F.lit(subscriber))
-    df = df.dropDuplicates(["record_id"]).select(
-        "record_id", "subscriber_id", "record_opening_time",
-        "cc_total_octets_bytes", "cc_input_octets_bytes", "cc_output_octets_bytes")
+    df = df.select("record_id", "subscriber_id", "record_opening_time",
+                   "cc_total_octets_bytes", "cc_input_octets_bytes", "cc_output_octets_bytes")
     if limit is not None:
-        # Top-k: only skip + limit rows per task reach the final sort.
-        top = df.orderBy("record_id").limit(skip + limit)
+        top = first_distinct(df, "record_id", skip + limit)
         ranked = top.withColumn("_pos", F.row_number().over(Window.orderBy("record_id")))
     else:
-        ranked = rank_rows(df, [], [("record_id", True)], None, "_pos")
+        ranked = rank_rows(df.dropDuplicates(["record_id"]), [], [("record_id", True)], None, "_pos")
     out = ranked.where(F.col("_pos") > F.lit(skip)).withColumn("rank", (F.col("_pos") - F.lit(skip)).cast("long"))
     return out.select("rank", "record_id", "subscriber_id", "record_opening_time",
                       "cc_total_octets_bytes", "cc_input_octets_bytes", "cc_output_octets_bytes")

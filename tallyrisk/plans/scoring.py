@@ -169,15 +169,11 @@ def select_page(sessions: DataFrame, subscriber: str | None = None, skip: int =
     df = sessions
     if subscriber:
         df = df.where(F.col("subscriber_id") == F.lit(subscriber))
-    df = df.dropDuplicates(["record_id"])
-    if skip == 0 and limit is None:
-        return df
-    ordered = df.orderBy("record_id")
-    if skip:
-        ordered = ordered.offset(skip)
-    if limit is not None:
-        ordered = ordered.limit(limit)
-    return ordered
+    if limit is None:
+        df = df.dropDuplicates(["record_id"])
+        return df if skip == 0 else df.orderBy("record_id").offset(skip)
+    from tallyrisk.operators.lookups import first_distinct
+    return first_distinct(df, "record_id", skip + limit).orderBy("record_id").offset(skip)
 
 
 def score_batch(spark: SparkSession, sessions: DataFrame, model: iforest.IsolationModel, store: Store,

@@ -44,3 +44,15 @@ def test_prediction_history_ties_by_id(spark):
                       "triggered_rules": F.array().cast("array<string>")})
     out = sorted(prediction_history(df, 2).collect(), key=lambda r: r.rank)
     assert [r.prediction_id for r in out] == [2, 1]
+
+
+def test_first_distinct_widens_past_crowding_copies(spark):
+    from tallyrisk.operators.lookups import first_distinct
+    # Made-up rows: record 1 is delivered 60 times, crowding a naive top-k.
+    rows = [{"record_id": 1, "subscriber_id": "A", "record_opening_time": T0} for _ in range(60)]
+    rows += [{"record_id": i, "subscriber_id": "A", "record_opening_time": T0} for i in range(2, 40)]
+    df = sessions_df(spark, rows)
+    got = [r.record_id for r in first_distinct(df, "record_id", 5).collect()]
+    assert got == [1, 2, 3, 4, 5]
+    page = page_sessions(df, "A", skip=3, limit=4).collect()
+    assert [(r.rank, r.record_id) for r in page] == [(1, 4), (2, 5), (3, 6), (4, 7)]
