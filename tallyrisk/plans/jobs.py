@@ -145,6 +145,7 @@ def scoring_payload_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions with repeats removed: one row per group equal in every column but the record id, keeping the smallest id."""
     return prof.dedupe_sessions(_sessions(spark, base_dir))
 
 
@@ -159,18 +160,22 @@ def null_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_usage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Notebook usage per subscriber and load date (as stored), after removing repeated sessions."""
     return prof.daily_usage(_sessions(spark, base_dir))
 
 
 def session_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session rows per subscriber after removing repeated sessions."""
     return prof.session_counts(_sessions(spark, base_dir))
 
 
 def subscriber_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Serving profile of every subscriber from all sessions (rounded sums, count, average, maximum)."""
     return prof.serving_profiles(_sessions(spark, base_dir))
 
 
 def training_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Notebook profile per subscriber after removing repeats, with the upload ratio; input to calibration and detectors."""
     return prof.training_profiles(_sessions(spark, base_dir))
 
 
@@ -180,32 +185,39 @@ def page_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recent_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each subscriber's 10 latest sessions by record id, with lookup-style usage in MB."""
     return lookups.recent_sessions(_sessions(spark, base_dir), 10)
 
 
 def top_subscribers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 subscribers with the largest total notebook usage."""
     return lookups.top_subscribers(_sessions(spark, base_dir), 10)
 
 
 def unscored_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session rows whose record id no logged prediction names."""
     return unscored_sessions(_sessions(spark, base_dir), _log(spark, base_dir)).select("record_id", "subscriber_id")
 
 
 def affected_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole session history of every subscriber with at least one unscored session."""
     return affected_history(_sessions(spark, base_dir), _log(spark, base_dir)).select(
         "record_id", "subscriber_id", "record_opening_time", "cc_total_octets_bytes", "cc_input_octets_bytes",
         "cc_output_octets_bytes")
 
 
 def session_quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data-quality metrics of the session table: size, subscribers, duplicates, reversed sessions, nulls."""
     return profiling.session_quality_report(spark, _sessions(spark, base_dir))
 
 
 def approx_usage_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quantiles of per-session usage in one bounded pass."""
     return profiling.approx_quantiles(spark, profiling.session_usage_values(_sessions(spark, base_dir)), "usage_mb")
 
 
 def approx_distinct_subscribers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct subscribers and exact session count per day of opening."""
     return profiling.approx_distinct_subscribers(_sessions(spark, base_dir))
 
 
@@ -216,32 +228,39 @@ def _notebook_profiles(spark, base_dir):
 
 
 def describe_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each notebook profile feature."""
     return profiling.describe_columns(spark, _notebook_profiles(spark, base_dir), NOTEBOOK_FEATURES)
 
 
 def usage_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact interpolated quantiles of subscriber total usage at the rule-picking levels."""
     return profiling.usage_quantiles(spark, _notebook_profiles(spark, base_dir))
 
 
 def usage_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fifty equal-width bins of subscriber total usage, empty bins included."""
     return profiling.histogram(spark, _notebook_profiles(spark, base_dir), "total_usage_mb", 50)
 
 
 def box_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier count of subscriber total usage."""
     return profiling.box_stats(spark, _notebook_profiles(spark, base_dir))
 
 
 def feature_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of notebook profile features."""
     return profiling.feature_correlation(spark, _notebook_profiles(spark, base_dir), NOTEBOOK_FEATURES)
 
 
 def approx_iqr_limits_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interquartile rule fences from approximate quartiles, one bounded pass per feature."""
     return profiling.approx_iqr_limits(spark, _notebook_profiles(spark, base_dir), rl.CALIBRATION_FEATURES)
 
 
 # ------------------------------------------------------------------ rules
 
 def iqr_limits_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quartiles, interquartile range and upper fence of each rule feature."""
     return rl.iqr_limits_frame(spark, rl.iqr_limits(_notebook_profiles(spark, base_dir)))
 
 
@@ -251,10 +270,12 @@ def _flags(spark, base_dir):
 
 
 def rule_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each subscriber's 0/1 flag per calibrated rule feature and their sum."""
     return _flags(spark, base_dir)
 
 
 def rule_trigger_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers flagged by each calibrated rule feature and their share of all subscribers."""
     flags = _flags(spark, base_dir)
     feats = rl.CALIBRATION_FEATURES
     agg = flags.agg(F.count(F.lit(1)).alias("_n"), *[F.sum(f"flag_{f}").alias(f) for f in feats])
@@ -265,6 +286,7 @@ def rule_trigger_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rule_overlap_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation between calibrated rule flags (null for a rule that never or always fires)."""
     flags = _flags(spark, base_dir)
     cols = [f"flag_{f}" for f in rl.CALIBRATION_FEATURES]
     corr = profiling.feature_correlation(spark, flags, cols)
@@ -309,18 +331,21 @@ def period_rule_violations_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rule_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored profiles scored by the baseline rule set."""
     rule_set = _rules(spark, base_dir)["baseline"]
     return rl.score_rules(rl.profile_payload(_store(spark, base_dir)), rule_set).select(
         "subscriber_id", "points", "rule_score", "triggered_rules", "hard_block")
 
 
 def compare_rule_sets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored profiles scored by every stored rule set in one pass."""
     sets = list(_rules(spark, base_dir).values())
     return rl.score_rule_sets(rl.profile_payload(_store(spark, base_dir)), sets).select(
         "subscriber_id", "rule_set", "points", "rule_score", "triggered_rules", "hard_block")
 
 
 def upload_ratios_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upload-to-download ratio of every stored profile, as the upload rule tests it."""
     p = _store(spark, base_dir)
     dl = F.coalesce(F.col("total_download_mb"), F.lit(0.0))
     ul = F.coalesce(F.col("total_upload_mb"), F.lit(0.0))
@@ -344,23 +369,42 @@ def consensus_rule_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ scoring
 
+# Session setting naming a stored serving model (written by save_model); when
+# set, scoring jobs load it instead of fitting one from the tables.
+MODEL_CONF = "tallyrisk.model.path"
+
+
+def _stored_model(spark):
+    from tallyrisk.sources.stores import exists
+    path = spark.conf.get(MODEL_CONF, None)
+    if path and exists(spark, f"{path}/bounds"):
+        return iforest.load_model(spark, path)
+    return None
+
+
 def _model(spark, sessions):
+    stored = _stored_model(spark)
+    if stored is not None:
+        return stored
     model, _ = scoring.train_serving_model(spark, sessions)
     return model
 
 
 def score_period_job(spark: SparkSession, base_dir: str, start: dt.datetime = DEFAULT_PERIOD[0],
                      end: dt.datetime = DEFAULT_PERIOD[1]) -> DataFrame:
-    """Flagship: fit the serving model on all sessions, then profile, score,
-    decide, store and summarise the subscribers active in [start, end].
+    """Flagship: fit the serving model on all sessions (or load the one named by
+    ``tallyrisk.model.path``), then profile, score, decide, store and summarise
+    the subscribers active in [start, end].
 
     The model's training profiles (all sessions) and the period's profiles
     come from one scan and one aggregate.
     """
     sessions = _sessions(spark, base_dir)
     state = prof.serving_partials_with_window(sessions, start, end).persist()
-    model, _ = scoring.train_model_on_profiles(spark, prof.profiles_from_partials(
-        state.select("subscriber_id", "dl_t", "ul_t", "us_t", "mx_t", "n")))
+    model = _stored_model(spark)
+    if model is None:
+        model, _ = scoring.train_model_on_profiles(spark, prof.profiles_from_partials(
+            state.select("subscriber_id", "dl_t", "ul_t", "us_t", "mx_t", "n")))
     store = run_store(spark, "score_period")
     result = scoring.score_period(spark, sessions, start, end, model, store, profile_store=_store(spark, base_dir),
                                   period_profiles=prof.window_profiles(state))
@@ -368,6 +412,7 @@ def score_period_job(spark: SparkSession, base_dir: str, start: dt.datetime = DE
 
 
 def score_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the whole session table as one batch (no subscriber filter, no paging), store and summarise."""
     sessions = _sessions(spark, base_dir)
     result = scoring.score_batch(spark, sessions, _model(spark, sessions), run_store(spark, "score_batch"),
                                  profile_store=_store(spark, base_dir))
@@ -375,6 +420,7 @@ def score_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_incremental_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-score subscribers with unprocessed sessions over their whole history and record the processed ids."""
     sessions = _sessions(spark, base_dir)
     result = scoring.score_incremental(spark, sessions, _log(spark, base_dir), _model(spark, sessions),
                                        run_store(spark, "score_incremental"))
@@ -413,12 +459,14 @@ def train_isolation_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def isolation_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw isolation score, margin and flag of every serving profile; the model is stored."""
     model, scored = scoring.train_serving_model(spark, _sessions(spark, base_dir))
     iforest.save_model(spark, model, f"{run_store(spark, 'isolation_scores').root}/model")
     return iforest.with_isolation_scores(scored, model).select("subscriber_id", "raw_score", "margin", "label")
 
 
 def standardize_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Z-scores of the six model features of stored profiles; the statistics are stored."""
     stored = _store(spark, base_dir)
     x = with_features(stored).select("subscriber_id", "x").persist()
     scaler = fit_scaler(x)
@@ -427,10 +475,12 @@ def standardize_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six-feature model input vector of every stored profile."""
     return feature_vectors(_store(spark, base_dir))
 
 
 def validate_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored profiles that break the record rules, with their reasons; they are also quarantined."""
     _, rejected = validate_profiles(_store(spark, base_dir))
     store = run_store(spark, "validate_profiles")
     rejected = rejected.persist()
@@ -445,45 +495,54 @@ def _detector_rows(spark, base_dir):
 
 
 def local_outlier_factor_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """LOF score and flag of every complete notebook profile; the fit is stored."""
     fit, scored = fit_lof(_detector_rows(spark, base_dir))
     fit.rows.write.parquet(f"{run_store(spark, 'local_outlier_factor').root}/fit")
     return scored.select("subscriber_id", "raw_score", "label")
 
 
 def lof_novelty_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles scored against a stored LOF fit in novelty mode."""
     rows = _detector_rows(spark, base_dir)
     fit, _ = fit_lof(rows)
     return lof_novelty(rows, fit).select("subscriber_id", "raw_score", "label")
 
 
 def one_class_svm_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-class SVM raw score, margin and flag of every complete notebook profile (approximate kernel)."""
     _, scored = fit_ocsvm(spark, _detector_rows(spark, base_dir))
     return scored.select("subscriber_id", "raw_score", "margin", "label")
 
 
 def elliptic_envelope_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Robust-covariance distance score, margin and flag of every complete notebook profile."""
     _, scored = fit_elliptic(_detector_rows(spark, base_dir))
     return scored.select("subscriber_id", "raw_score", "margin", "label")
 
 
 def dbscan_noise_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Core and noise flags of every complete notebook profile (radius 0.7, 10 rows)."""
     return dbscan_noise(_detector_rows(spark, base_dir))
 
 
 def detector_votes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Votes of four detectors per subscriber and the names of those that flag it."""
     return vt.detector_votes(vt.run_detectors(spark, _sessions(spark, base_dir)).flags)
 
 
 def detector_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers flagged by each of the five detectors."""
     flags = vt.run_detectors(spark, _sessions(spark, base_dir), include_dbscan=True).flags
     return vt.detector_counts(flags, vt.DETECTORS + (vt.DBSCAN,))
 
 
 def detector_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five detectors' flags and status labels per subscriber in one wide table."""
     return vt.detector_matrix(vt.run_detectors(spark, _sessions(spark, base_dir), include_dbscan=True).flags)
 
 
 def consensus_anomalies_job(spark: SparkSession, base_dir: str, minimum: int = 1) -> DataFrame:
+    """Subscribers flagged by at least one detector, with their usage; also exported as CSV."""
     s = _sessions(spark, base_dir)
     votes = vt.detector_votes(vt.run_detectors(spark, s).flags)
     out = vt.consensus_anomalies(votes, prof.training_profiles(s), minimum).persist()
@@ -507,18 +566,22 @@ def detector_vote_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ log
 
 def batch_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and rounded mean scores of all logged predictions."""
     return summaries.batch_summary(_log(spark, base_dir))
 
 
 def period_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud and normal counts and shares of the latest logged run."""
     return summaries.period_summary(_log(spark, base_dir))
 
 
 def rule_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Firings and fraud share per rule over all logged predictions."""
     return summaries.rule_breakdown(_log(spark, base_dir))
 
 
 def stored_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and shares of logged predictions judged by the model's label."""
     return summaries.stored_stats(_log(spark, base_dir))["summary"]
 
 
@@ -533,26 +596,32 @@ def stored_rule_breakdown_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prediction_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logged predictions as display records with defaults for missing fields."""
     return summaries.prediction_records(_log(spark, base_dir))
 
 
 def report_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logged predictions as report detail rows with texts for status, scores, rules and time."""
     return summaries.report_rows(_log(spark, base_dir))
 
 
 def value_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency of each logged decision, highest first."""
     return summaries.value_counts(_log(spark, base_dir), "decision")
 
 
 def top_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 most fired rules with display labels and fraud shares."""
     return summaries.top_rules(_log(spark, base_dir))
 
 
 def detector_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normal / Anomaly status label of every logged prediction."""
     return summaries.detector_status(_log(spark, base_dir))
 
 
 def normalize_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logged raw scores mapped to 0-1 fraud scores by min-max bounds; the bounds are stored."""
     out, bounds = summaries.normalize_scores(_log(spark, base_dir))
     spark.createDataFrame([bounds], "lo double, hi double").write.parquet(
         f"{run_store(spark, 'normalize_scores').root}/bounds")
@@ -560,26 +629,32 @@ def normalize_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ensemble_decision_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final score and decision re-derived from logged rule and anomaly scores."""
     return ensemble_decision(_log(spark, base_dir))
 
 
 def recent_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 newest logged predictions."""
     return lookups.recent_predictions(_log(spark, base_dir), 5)
 
 
 def prediction_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each subscriber's 10 newest logged predictions."""
     return lookups.prediction_history(_log(spark, base_dir), 10)
 
 
 def rank_anomalies_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 strangest subscribers of the latest logged run by raw score."""
     return lookups.rank_anomalies(_log(spark, base_dir), None, 20)
 
 
 def subscriber_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest sessions and predictions of the shared gateway accounts and of one id without data."""
     return lookups.subscriber_lookup(_sessions(spark, base_dir), _log(spark, base_dir), LOOKUP_IDS, 10)
 
 
 def anomalies_with_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers the model flagged in the log, with their stored profile features."""
     log = _log(spark, base_dir)
     flagged = log.where(F.col("label") == 1).groupBy("subscriber_id").agg(F.count(F.lit(1)).alias("runs"))
     return flagged.join(_store(spark, base_dir).select("subscriber_id", *PROFILE_FEATURES), "subscriber_id", "left") \
@@ -589,22 +664,26 @@ def anomalies_with_features_job(spark: SparkSession, base_dir: str) -> DataFrame
 # ------------------------------------------------------------------ training rows
 
 def behaviour_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usage-ratio and odd-hour features of every labelled row."""
     from tallyrisk.operators.supervised import behaviour_features
     return behaviour_features(read_table(spark, base_dir, "training_rows")).select("row_id", "usage_ratio", "is_odd_hour")
 
 
 def stratified_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seeded train/test split of the labelled rows keeping each class's share."""
     from tallyrisk.operators.supervised import stratified_split
     return stratified_split(read_table(spark, base_dir, "training_rows")).select("row_id", "label", "split")
 
 
 def class_weights_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class counts, fraud rate and positive-class weight of the labelled rows."""
     from tallyrisk.operators.supervised import class_weights
     bal, _ = class_weights(read_table(spark, base_dir, "training_rows"))
     return bal
 
 
 def train_fraud_classifier_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boosted-tree fraud classifier trained on a stratified split; held-out predictions returned, model and metrics stored."""
     from tallyrisk.operators.supervised import train_fraud_classifier
     run = train_fraud_classifier(read_table(spark, base_dir, "training_rows"))
     root = run_store(spark, "train_fraud_classifier").root

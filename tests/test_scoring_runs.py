@@ -60,3 +60,16 @@ def test_batch_pages_cut_sessions_before_profiling(spark, history, model, scratc
     assert whole.scored.where("subscriber_id = 'S01'").first().Number_of_sessions == 8
     none = scoring.score_batch(spark, history.where("subscriber_id = 'nobody'"), model, store)
     assert none.scored.count() == 0
+
+
+def test_jobs_use_a_stored_model_when_named(spark, history, model, scratch_dir):
+    from tallyrisk.operators.detectors import isolation_forest as iforest
+    from tallyrisk.plans import jobs
+    path = os.path.join(scratch_dir, "model")
+    iforest.save_model(spark, model, path)
+    spark.conf.set(jobs.MODEL_CONF, path)
+    try:
+        loaded = jobs._model(spark, history)
+    finally:
+        spark.conf.unset(jobs.MODEL_CONF)
+    assert loaded.cutoff == model.cutoff and len(loaded.nodes) == len(model.nodes)
