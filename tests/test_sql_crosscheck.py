@@ -8,9 +8,10 @@ import pytest
 
 from tallyrisk.plans import jobs
 
-SQL_DIR = os.path.join(os.path.dirname(jobs.__file__), "..", "operators", "sql")
+LIBRARY = os.path.join(os.path.dirname(jobs.__file__), "..")
+SQL_FILES = {os.path.basename(p)[:-4]: p for p in glob.glob(os.path.join(LIBRARY, "**", "sql", "*.sql"), recursive=True)}
 TABLES = ["usage_sessions", "raw_session_rows", "profile_store", "prediction_log", "scoring_rules", "training_rows"]
-NAMES = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(SQL_DIR, "*.sql")))
+NAMES = sorted(SQL_FILES)
 
 
 def norm(v):
@@ -31,7 +32,7 @@ def duck(data_dir):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, data_dir, duck, name):
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
+    with open(SQL_FILES[name]) as fh:
         want = duck.execute(fh.read()).fetchall()
     got = getattr(jobs, f"{name}_job")(spark, f"{data_dir}/sf0.01").collect()
     key = repr
