@@ -60,3 +60,27 @@ def test_incremental_scores_once_then_nothing(spark, scratch_dir):
     out = third.scored.collect()
     assert [r.subscriber_id for r in out] == ["NEW"] and out[0].Number_of_sessions == 3
     assert store.read_committed("prediction_log").count() == 4
+
+
+def test_stream_scores_equal_batch_scoring_of_lifetime_profiles(spark, scratch_dir):
+    from tallyrisk.operators.detectors import isolation_forest as iforest
+    from tallyrisk.operators.detectors.standardize import feature_columns, fit_scaler, transform
+    from tallyrisk.streaming.profiles import final_scores, run_score_stream
+    from pyspark.sql import functions as F
+    src = os.path.join(scratch_dir, "feed")
+    parts = [rows(30, 1), rows(20, 31, late=True)]
+    everything = sessions_df(spark, parts[0] + parts[1])
+    profiles = serving_profiles(everything)
+    x = profiles.select("subscriber_id", F.array(*feature_columns(profiles)).alias("x"))
+    scaler = fit_scaler(x)
+    model, _ = iforest.fit_isolation_model(spark, transform(x, scaler).select("subscriber_id", "z"), scaler, trees=20)
+    store = Store(spark, os.path.join(scratch_dir, "scores"))
+    for part in parts:
+        sessions_df(spark, part).write.mode("append").parquet(src)
+    stream = read_sessions_stream(spark, src, max_files_per_trigger=1)
+    run_score_stream(spark, stream, model, store, os.path.join(scratch_dir, "ck"), trigger={"availableNow": True})
+    cols = ["subscriber_id", "Number_of_sessions", "total_usage_mb", "rule_score", "triggered_rules", "ml_score",
+            "final_score", "decision", "is_fraud"]
+    got = sorted(tuple(r) for r in final_scores(spark, store).select(*cols).collect())
+    want = sorted(tuple(r) for r in scoring.score_profiles(spark, profiles, model).select(*cols).collect())
+    assert got == want
