@@ -6,7 +6,7 @@ T0 = dt.datetime(2026, 7, 23, 10, 0, 0)
 
 
 def sessions_df(spark, rows):
-    """Session rows from dicts; missing fields are null."""
+    """Made-up session rows for tests, from dicts; missing fields are null."""
     names = [f.name for f in SESSIONS.fields]
     data = []
     for i, r in enumerate(rows):

@@ -1,14 +1,14 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import T0, mb_pair, sessions_df
 from tallyrisk.operators.profiles import (dedupe_sessions, offline_profiles, serving_profiles, session_counts,
                                           training_profiles)
 from tallyrisk.operators.rules import SHIPPED_RULES, profile_payload, score_rules
 
-# Worked profiles: sessions as (input, output) in millions of bytes, expected
+# Worked profiles of made-up sample subscribers: sessions as (input, output) in
+# millions of bytes, expected
 # download, upload, total, average, maximum, fired rules, rule score.
 WORKED = {
     "SUB_TEST_101": ([(980, 570), (850, 570)], 1745.224, 1087.1888, 2832.4127, 1416.2063, 1478.1952,

@@ -2,7 +2,6 @@ import datetime as dt
 import os
 
 from helpers import T0, sessions_df
-from tallyrisk.operators.detectors.standardize import Scaler
 from tallyrisk.operators.profiles import serving_profiles
 from tallyrisk.plans import scoring
 from tallyrisk.sources.stores import Store
