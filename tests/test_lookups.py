@@ -56,3 +56,23 @@ def test_first_distinct_widens_past_crowding_copies(spark):
     assert got == [1, 2, 3, 4, 5]
     page = page_sessions(df, "A", skip=3, limit=4).collect()
     assert [(r.rank, r.record_id) for r in page] == [(1, 4), (2, 5), (3, 6), (4, 7)]
+
+
+def test_unlimited_history_and_anomaly_ranking(spark):
+    from tallyrisk.operators.lookups import rank_anomalies
+    from tallyrisk.operators.summaries import value_counts
+    base = [("A", i, T0 + dt.timedelta(hours=i % 3), -0.5 + (i % 4) * 0.1, None if i % 5 == 0 else 0.1 * (i % 7), i % 2)
+            for i in range(1, 30)]
+    df = spark.createDataFrame(base, "subscriber_id string, prediction_id long, created_at timestamp_ntz, "
+                                     "raw_score double, ml_score double, label int") \
+        .withColumns({"decision": F.lit("ALLOW"), "final_score": F.lit(0.1),
+                      "triggered_rules": F.array().cast("array<string>")})
+    hist = sorted(prediction_history(df, 0).collect(), key=lambda r: r.rank)
+    assert [r.rank for r in hist] == list(range(1, 30))
+    assert all((a.created_at, a.prediction_id) > (b.created_at, b.prediction_id) for a, b in zip(hist, hist[1:]))
+    latest = T0 + dt.timedelta(hours=2)
+    ranked = rank_anomalies(df, None, None).collect()
+    want = sorted([r for r in base if r[2] == latest], key=lambda r: (r[3], -(r[4] if r[4] is not None else -1e9), r[1]))
+    assert [r.prediction_id for r in sorted(ranked, key=lambda r: r.rank)] == [r[1] for r in want]
+    counts = {r.value: r["count"] for r in value_counts(df, "label").collect()}
+    assert counts == {"1": 15, "0": 14}
