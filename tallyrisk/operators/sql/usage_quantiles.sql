@@ -25,12 +25,13 @@ SELECT subscriber_id,
        coalesce(CAST(out_b AS DOUBLE) / 1048576.0, 0.0) / (coalesce(CAST(in_b AS DOUBLE) / 1048576.0, 0.0) + 1.0) AS upload_ratio
 FROM a
 )
-SELECT CAST(0.5 AS DOUBLE) AS p, quantile_cont(total_usage_mb, CAST(0.5 AS DOUBLE)) AS value FROM tp
-UNION ALL
-SELECT CAST(0.75 AS DOUBLE) AS p, quantile_cont(total_usage_mb, CAST(0.75 AS DOUBLE)) AS value FROM tp
-UNION ALL
-SELECT CAST(0.9 AS DOUBLE) AS p, quantile_cont(total_usage_mb, CAST(0.9 AS DOUBLE)) AS value FROM tp
-UNION ALL
-SELECT CAST(0.95 AS DOUBLE) AS p, quantile_cont(total_usage_mb, CAST(0.95 AS DOUBLE)) AS value FROM tp
-UNION ALL
-SELECT CAST(0.99 AS DOUBLE) AS p, quantile_cont(total_usage_mb, CAST(0.99 AS DOUBLE)) AS value FROM tp
+, v AS (
+  SELECT total_usage_mb AS x, row_number() OVER (ORDER BY total_usage_mb) - 1 AS k
+  FROM tp WHERE total_usage_mb IS NOT NULL
+), c AS (SELECT count(*) AS n FROM v),
+ps AS (SELECT unnest(CAST([0.5, 0.75, 0.9, 0.95, 0.99] AS DOUBLE[])) AS p),
+pos AS (SELECT p, p * CAST(n - 1 AS DOUBLE) AS rn FROM ps, c)
+SELECT pos.p, lo.x + (pos.rn - floor(pos.rn)) * (hi.x - lo.x) AS value
+FROM pos
+JOIN v lo ON lo.k = CAST(floor(pos.rn) AS BIGINT)
+JOIN v hi ON hi.k = CAST(ceil(pos.rn) AS BIGINT)
