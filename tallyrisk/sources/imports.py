@@ -88,14 +88,18 @@ def coerce_sessions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def import_sessions(spark: SparkSession, raw: DataFrame, store: Store, run_id: str) -> DataFrame:
+def import_sessions(spark: SparkSession, raw: DataFrame, store: Store, run_id: str,
+                    replace: bool = False) -> DataFrame:
     """Append the accepted rows of ``raw`` to the store's typed session table and
-    quarantine the rest. Lines whose id is already in the table are not added
-    again, so importing the same files twice adds nothing. Returns the
-    accepted rows of this import."""
+    quarantine the rest; with ``replace`` the import replaces the table's
+    earlier contents instead (they are hidden from readers, not deleted).
+    Lines whose id is already in the table are not added again, so importing
+    the same files twice adds nothing. The import becomes visible when its
+    run is committed. Returns the accepted rows of this import."""
     accepted, rejected = coerce_sessions(raw)
-    current = store.read_runs("imported_sessions")
+    current = None if replace else store.read_committed("imported_sessions")
     new = accepted if current is None else accepted.join(current.select("line_id"), "line_id", "left_anti")
     store.write_run("imported_sessions", new, run_id)
     store.write_run("import_quarantine", rejected, run_id)
+    store.commit(run_id, replaces="imported_sessions" if replace else None)
     return accepted

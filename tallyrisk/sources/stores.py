@@ -87,19 +87,27 @@ class Store:
         return self.spark.read.parquet(self.path(table))
 
     # ------------------------------------------------- committed runs
-    def commit(self, run_id: str) -> None:
+    def commit(self, run_id: str, replaces: str | None = None) -> None:
         """Mark a run's writes as complete; readers of committed runs see them
-        only from now on. Re-committing the same run is harmless."""
-        self.spark.createDataFrame([(run_id,)], "run_id string").write.mode("overwrite").parquet(
-            f"{self.root}/_commits/run_id={run_id}")
-
-    def committed(self) -> set[str]:
-        return {d[len("run_id="):] for d in list_dirs(self.spark, f"{self.root}/_commits")
-                if d.startswith("run_id=")}
+        only from now on. With ``replaces`` (a table name) the run also hides
+        every earlier run of that table from readers. Re-committing the same
+        run is harmless."""
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        self.spark.createDataFrame([(run_id, stamp, replaces)], "run_id string, stamp string, replaces string") \
+            .write.mode("overwrite").parquet(f"{self.root}/_commits/run_id={run_id}")
+
+    def committed(self, table: str | None = None) -> set[str]:
+        """Committed run ids; for ``table``, only those from its latest replacing run on."""
+        if not list_dirs(self.spark, f"{self.root}/_commits"):
+            return set()
+        marks = [(r["run_id"], r["stamp"], r["replaces"])
+                 for r in self.spark.read.parquet(f"{self.root}/_commits").collect()]
+        since = max((stamp for _, stamp, rep in marks if table is not None and rep == table), default="")
+        return {run for run, stamp, _ in marks if stamp >= since}
 
     def read_committed(self, table: str) -> DataFrame | None:
         """Rows of the committed runs of an append-only table (None when none)."""
-        done = self.committed()
+        done = self.committed(table)
         paths = [f"{self.path(table)}/{d}" for d in list_dirs(self.spark, self.path(table))
                  if d.startswith("run_id=") and d[len("run_id="):] in done]
         if not paths:

@@ -41,8 +41,13 @@ def test_import_quarantines_blank_ids_and_is_idempotent(spark, scratch_dir):
     accepted = import_sessions(spark, raw_rows(spark, rows), store, "r1").collect()
     assert [(r.line_id, r.subscriber_id) for r in accepted] == [(1, "SUB_1 ")]
     import_sessions(spark, raw_rows(spark, rows), store, "r2")
-    assert store.read_runs("imported_sessions").count() == 1
-    assert store.read_runs("import_quarantine").count() == 4
+    assert store.read_committed("imported_sessions").count() == 1
+    assert store.read_committed("import_quarantine").count() == 4
+    other = [{"line_id": 7, "source_file": "g", "subscriber_id": "SUB_7"}]
+    import_sessions(spark, raw_rows(spark, other), store, "r3", replace=True)
+    assert [r.line_id for r in store.read_committed("imported_sessions").collect()] == [7]
+    import_sessions(spark, raw_rows(spark, rows), store, "r4")
+    assert sorted(r.line_id for r in store.read_committed("imported_sessions").collect()) == [1, 7]
 
 
 def test_headers_and_missing_subscriber_column(spark):
