@@ -113,3 +113,9 @@ def test_csv_export_round_trip_through_import(spark, scratch_dir):
     assert got[0].cc_input_octets_bytes is None and got[0].cc_output_octets_bytes == 12
     assert got[0].record_opening_time == dt.datetime(2026, 3, 5, 14, 22, 10)
     assert rejected.count() == 1
+
+
+def test_coercion_fails_without_a_subscriber_column(spark):
+    raw = spark.createDataFrame([(1, "f", "10")], "line_id long, source_file string, cc_input_octets_bytes string")
+    with pytest.raises(MissingSubscriberColumn):
+        coerce_sessions(raw)
