@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.llm import bpe, mixing, sharding, token_counts
+from tallyrisk.llm import bpe, cover_tree, mixing, permutation_index, sharding, token_counts
 from tallyrisk.llm.batches import kept_for_reuse, text_bytes
 
 CONTEXT_TOKENS = 1024
@@ -55,3 +55,15 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | Non
         docs.select("*", F.octet_length(text_bytes("text")).cast("long").alias("n_bytes")),
         tokenizer or default_tokenizer())
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth embedding, among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return permutation_index.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest whole-number inner products for every fiftieth embedding, among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return cover_tree.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
