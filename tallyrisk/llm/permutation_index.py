@@ -18,6 +18,23 @@ from tallyrisk.llm.batches import prepare
 from tallyrisk.llm.vectors import best, distinct_enough, found_table, matrix, search_blocks, usable
 
 
+SAMPLE = 2048
+
+
+def spread_out(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` distinct vectors, each the farthest from those before it.
+
+    Landmarks that crowd together tell few vectors apart.
+    """
+    if not len(sample):
+        return np.zeros((1, 1))
+    chosen, away = [0], ((sample - sample[0]) ** 2).sum(1)
+    while len(chosen) < count and away.max() > 0:
+        chosen.append(int(away.argmax()))
+        away = np.minimum(away, ((sample - sample[chosen[-1]]) ** 2).sum(1))
+    return sample[chosen]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
     """Numbers of the ``length`` nearest pivots of each vector, nearest first."""
     far = (pivots**2).sum(1) - 2 * vectors @ pivots.T
@@ -50,20 +67,20 @@ class InvertedFiles:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = 256, length: int = 128,
-            share: float = 0.08, least: int = 400) -> DataFrame:
+            share: float = 0.06, least: int = 300) -> DataFrame:
     """The ``k`` nearest rows found for each query: (query_id, rank, vec_id, score).
 
     ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``; a row is no
     candidate for its own id. The score is the Euclidean distance in double
     precision; ties go to the smaller id. Every usable row is indexed; only the
-    at most ``pivots`` landmarks are a sample. In each block of rows, ``share``
+    landmarks come from a sample, of at most ``SAMPLE`` rows. In each block of rows, ``share``
     of them, but at least ``least``, are measured. Rows and queries that can't
     be compared (see ``usable``) and all-zero vectors take no part.
     """
     prepare()
     rows = usable(vectors, zero=False)
-    sample = distinct_enough(rows, 0).orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).toPandas()["vector"]
-    landmarks = np.unique(np.array(sample.tolist(), np.float64), axis=0) if len(sample) else np.zeros((1, 1))
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()["vector"]
+    landmarks = spread_out(np.array(sample.tolist(), np.float64).reshape(len(sample), -1), pivots)
     length = min(length, len(landmarks))
 
     def search(block: pa.Table, wanted: pa.Table) -> pa.Table:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.llm import bpe, cover_tree, mixing, permutation_index, sharding, token_counts
+from tallyrisk.llm import bpe, cover_tree, html_text, language_id, mixing, permutation_index, sharding, token_counts
 from tallyrisk.llm.batches import kept_for_reuse, text_bytes
 
 CONTEXT_TOKENS = 1024
@@ -67,3 +67,17 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 highest whole-number inner products for every fiftieth embedding, among all others."""
     vectors = table(spark, folder, "embeddings")
     return cover_tree.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; a quarter of them, chosen by id, is held out of training."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out")
+    docs = table(spark, folder, "documents")
+    model = language_id.fit(docs.select("doc_id", "text", "lang").where(~held_out))
+    return language_id.identify(docs.select("doc_id", held_out, "text"), model).drop("text")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return html_text.main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
