@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.llm import bpe, cover_tree, html_text, language_id, mixing, permutation_index, sharding, token_counts
+from tallyrisk.llm import bpe, cover_tree, html_text, language_id, mixing, near_duplicates, permutation_index, \
+    sharding, token_counts
 from tallyrisk.llm.batches import kept_for_reuse, text_bytes
 
 CONTEXT_TOKENS = 1024
@@ -81,3 +82,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every page."""
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     return html_text.main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share four fifths of their word pairs; the smallest id of a group is kept."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = near_duplicates.near_duplicates(docs, width=2, percent=80)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
+                        (F.col("id") == F.col("component_id")).alias("kept"))
