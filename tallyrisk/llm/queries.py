@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.llm import bpe, cover_tree, html_text, language_id, mixing, near_duplicates, permutation_index, \
-    sharding, token_counts
+    repeats, sharding, token_counts
 from tallyrisk.llm.batches import kept_for_reuse, text_bytes
 
 CONTEXT_TOKENS = 1024
@@ -90,3 +90,13 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = near_duplicates.near_duplicates(docs, width=2, percent=80)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
                         (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from all documents what is covered by 200-byte strings that occur more than once."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = repeats.remove_repeats(docs, length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    return cleaned.select(
+        "doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
