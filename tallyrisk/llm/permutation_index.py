@@ -80,7 +80,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = 2
     prepare()
     rows = usable(vectors, zero=False)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()["vector"]
-    landmarks = spread_out(np.array(sample.tolist(), np.float64).reshape(len(sample), -1), pivots)
+    landmarks = spread_out(np.array(sample.tolist(), np.float64), pivots)
     length = min(length, len(landmarks))
 
     def search(block: pa.Table, wanted: pa.Table) -> pa.Table:
