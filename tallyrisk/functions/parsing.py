@@ -12,12 +12,14 @@ overflow) is null. Decimals: finite values only (NaN and infinities null).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WS = "^[\\s\\u00a0]+|[\\s\\u00a0]+$"
 # Accepted time text: date, optional (space or T) time with optional fraction, optional zone.
-TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(\.\d{1,9})?)?(?:Z|[+-]\d{2}:\d{2})?$"
+TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:[0-5]\d)(\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})?)?$"
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
@@ -26,6 +28,12 @@ def clean_text(col: Column) -> Column:
     return F.regexp_replace(col, _WS, "")
 
 
+def utc_time(value: dt.datetime | str | None) -> Column:
+    """A TIMESTAMP_NTZ literal that holds ``value`` as written, whatever the session's time zone."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def lenient_timestamp(col: Column) -> Column:
     """Parse one of the accepted time layouts into TIMESTAMP_NTZ, else null."""
     s = clean_text(col)
@@ -50,7 +58,13 @@ def lenient_bigint(col: Column) -> Column:
     """A whole-valued plain or scientific decimal within BIGINT, else null."""
     s = clean_text(col)
     d = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,18)"))
-    return F.when(d == F.floor(d), d).try_cast("long")
+    # The cast rounds beyond 18 places, so the digits after the point are also judged as text.
+    places = F.length(F.regexp_replace(F.regexp_extract(s, r"\.(\d*)", 1), "0+$", ""))
+    exponent = F.coalesce(F.regexp_extract(s, r"[eE]([+-]?\d+)$", 1).try_cast("int"), F.lit(0))
+    zeros = F.length(F.regexp_extract(s, r"(0*)(?:\.0*)?[eE]", 1))
+    whole = (d == F.floor(d)) & (places <= F.greatest(exponent, F.lit(0))) & (
+        (zeros >= -exponent) | s.rlike(r"^[+-]?[0.]+[eE]"))
+    return F.when(whole, d).try_cast("long")
 
 
 def lenient_double(col: Column) -> Column:

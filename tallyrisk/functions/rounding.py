@@ -65,9 +65,9 @@ def bytes_to_ticks4(b: Column) -> Column:
     integers: quotient by an arithmetic shift, remainder by a mask, and a
     remainder of exactly half goes to the even quotient.
     """
-    v = b.cast("long") * F.lit(625)
-    q = F.shiftright(v, 16)
-    r = v.bitwiseAND(F.lit(65535))
+    high, low = F.shiftright(b.cast("long"), 16), b.cast("long").bitwiseAND(F.lit(65535)) * F.lit(625)
+    q = high * F.lit(625) + F.shiftright(low, 16)  # in two parts: the whole product may not fit
+    r = low.bitwiseAND(F.lit(65535))
     up = (r > F.lit(32768)) | ((r == F.lit(32768)) & (q.bitwiseAND(F.lit(1)) == F.lit(1)))
     return q + up.cast("long")
 

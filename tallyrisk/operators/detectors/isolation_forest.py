@@ -174,32 +174,24 @@ def sample_trees(df: DataFrame, key: str, trees: int, m: int, n: int, seed: int)
     """Each tree's ``m`` rows, drawn without replacement by seeded hash ranks.
 
     A tree's sample is its ``m`` rows with the smallest 31-bit hash of (seed,
-    tree, key). Only a hash-chosen pool of about ``trees * m`` rows (all rows
-    when fewer) is paired with the tree ids, and pairs whose hash is far above
-    the expected ``m``-th smallest are dropped before the shuffle; a tree left
-    with fewer than ``m`` candidates is redrawn from all its pairs, so the
-    sample is exact whatever the data size.
+    tree, key). Every row draws its own trees: those where its hash is not far
+    above the expected ``m``-th smallest. A tree left with fewer than ``m``
+    candidates is redrawn from all rows, so the sample is exact whatever the
+    data size.
     """
     from pyspark.sql import Window
 
-    pool_target = max(trees * m, 4 * m)
-    pool = df
-    pool_n = n
-    if n > pool_target:
-        frac = min(1.0, 1.5 * pool_target / n)
-        u = F.xxhash64(F.lit(seed), F.lit("pool"), F.col(key)).bitwiseAND(F.lit(0x7FFFFFFF)).cast("double") \
-            / F.lit(2147483648.0)
-        pool = df.where(u < F.lit(frac))
-        pool_n = int(1.5 * pool_target)
-    paired = pool.select(key, "z").withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    paired = paired.withColumn("_u", F.xxhash64(F.lit(seed), F.col("tree"), F.col(key)).bitwiseAND(F.lit(0x7FFFFFFF)))
-    keep = min(1.0, 4.0 * m / max(pool_n, 1))
-    candidates = paired
-    if keep < 1.0:
-        candidates = paired.where(F.col("_u") < F.lit(int(keep * 2147483648.0)))
-        short = candidates.groupBy("tree").count().where(F.col("count") >= F.lit(m)).count() < trees
-        if short:
-            candidates = paired
+    def draw(tree):
+        return F.xxhash64(F.lit(seed), tree, F.col(key)).bitwiseAND(F.lit(0x7FFFFFFF))
+
+    def paired(keep: float) -> DataFrame:
+        own = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: draw(t) < F.lit(int(keep * 2147483648.0)))
+        return df.select(key, "z", F.explode(own).alias("tree")).withColumn("_u", draw(F.col("tree")))
+
+    keep = min(1.0, 4.0 * m / max(n, 1))
+    candidates = paired(keep)
+    if keep < 1.0 and candidates.groupBy("tree").count().where(F.col("count") >= F.lit(m)).count() < trees:
+        candidates = paired(1.0)
     w = Window.partitionBy("tree").orderBy("_u", key)
     return candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= m).drop("_r", "_u")
 

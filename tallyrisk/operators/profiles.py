@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyrisk.functions.parsing import utc_time
 from tallyrisk.functions.rounding import from_ticks4, r4
 from tallyrisk.functions.usage import INPUT, OUTPUT, mb, serving_ticks
 
@@ -78,7 +79,7 @@ def serving_partials_with_window(sessions: DataFrame, start, end, time_col: str
     ``n``) and the state of the window rows with a ``w_`` prefix (``w_n`` is 0
     for subscribers without sessions in the window).
     """
-    inside = F.coalesce(F.col(time_col).between(F.lit(start), F.lit(end)), F.lit(False))
+    inside = F.coalesce(F.col(time_col).between(utc_time(start), utc_time(end)), F.lit(False))
     ticks = serving_ticks()
     rows = sessions.where(usable_key()).select(KEY, inside.alias("_in"), *[c.alias(n) for n, c in ticks.items()])
     return rows.groupBy(KEY).agg(
@@ -162,7 +163,7 @@ def training_profiles(sessions: DataFrame, dedupe: bool = True) -> DataFrame:
         F.try_divide(mb(F.col("us_b")), F.col("us_n").cast("double")).alias("avg_usage_mb"),
         mb(F.col("us_max")).alias("max_usage_mb"),
         F.col("Number_of_sessions").cast("long").alias("Number_of_sessions"),
-        (ul / (dl + F.lit(1.0))).alias("upload_ratio"),
+        F.try_divide(ul, dl + F.lit(1.0)).alias("upload_ratio"),
     )
 
 
@@ -180,7 +181,7 @@ def offline_profiles(sessions: DataFrame) -> DataFrame:
         usage = F.coalesce(F.col("usage_mb").cast("double"), F.lit(0.0))
         agg = rows.groupBy(KEY).agg(
             F.sum(zin).alias("in_b"), F.sum(zout).alias("out_b"),
-            F.sum(usage).alias("us"), F.avg(usage).alias("us_avg"), F.max(usage).alias("us_max"),
+            F.sum(usage).alias("us"), F.avg(F.col("usage_mb").cast("double")).alias("us_avg"), F.max(usage).alias("us_max"),
             F.count("record_opening_time").alias("Number_of_sessions"),
         )
         total, avg, mx = F.col("us"), F.col("us_avg"), F.col("us_max")

@@ -58,5 +58,5 @@ def rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[tuple[st
         c = local[k].eqNullSafe(offsets[f"_o{i}"])
         cond = c if cond is None else cond & c
     joined = local.join(offsets, cond, "inner")
-    return joined.withColumn(rank_col, (F.col("_local") + F.col("_off")).cast("int")).drop(
+    return joined.withColumn(rank_col, (F.col("_local") + F.col("_off")).cast("long")).drop(
         "_b", "_local", "_off", *[f"_o{i}" for i in range(len(keys))])

@@ -114,7 +114,7 @@ def profile_payload(df: DataFrame) -> DataFrame:
         "p_max": F.coalesce(F.col("max_usage_mb").cast("double"), F.col("p_total")),
         "p_sessions": F.coalesce(F.col("Number_of_sessions").cast("long"), F.lit(1).cast("long")),
         "p_login_hour": login,
-        "p_upload_ratio": F.col("p_upload") / (F.col("p_download") + F.lit(1.0)),
+        "p_upload_ratio": F.try_divide(F.col("p_upload"), F.col("p_download") + F.lit(1.0)),
     })
 
 

@@ -1,6 +1,6 @@
 SELECT prediction_id,
        coalesce(subscriber_id, 'UNKNOWN') AS subscriber_id,
-       coalesce(is_fraud, (label = 1) OR coalesce(decision <> 'ALLOW', true)) AS is_fraud,
+       coalesce(is_fraud, coalesce(label = 1, false) OR coalesce(decision <> 'ALLOW', true)) AS is_fraud,
        CAST(coalesce(label, 0) AS INTEGER) AS label,
        coalesce(decision, 'ALLOW') AS decision,
        coalesce(final_score, 0.0) AS final_score,

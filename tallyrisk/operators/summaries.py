@@ -11,15 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyrisk.functions.parsing import utc_time
 from tallyrisk.functions.rounding import r2, r4, ticks4
 
 
 def in_range(log: DataFrame, start=None, end=None, col: str = "created_at") -> DataFrame:
     """Rows whose ``col`` lies in [start, end], both inclusive; None leaves a side open."""
     if start is not None:
-        log = log.where(F.col(col) >= F.lit(start))
+        log = log.where(F.col(col) >= utc_time(start))
     if end is not None:
-        log = log.where(F.col(col) <= F.lit(end))
+        log = log.where(F.col(col) <= utc_time(end))
     return log
 
 
@@ -78,7 +79,7 @@ def period_summary(log: DataFrame, run=None) -> DataFrame:
     ``run`` is a ``created_at`` value; by default the latest run. A run with
     no rows gives zeros.
     """
-    rows = latest_run(log) if run is None else log.where(F.col("created_at") == F.lit(run))
+    rows = latest_run(log) if run is None else log.where(F.col("created_at") == utc_time(run))
     agg = rows.agg(
         F.min("period_start").alias("start_time"),
         F.max("period_end").alias("end_time"),
@@ -137,7 +138,7 @@ def prediction_records(log: DataFrame) -> DataFrame:
     decision = F.col("decision")
     is_fraud = F.coalesce(
         F.col("is_fraud"),
-        (F.col("label") == F.lit(1)) | F.coalesce(decision != F.lit("ALLOW"), F.lit(True)),
+        F.coalesce(F.col("label") == F.lit(1), F.lit(False)) | F.coalesce(decision != F.lit("ALLOW"), F.lit(True)),
     )
     empty = F.array().cast(T.ArrayType(T.StringType()))
     return log.select(
@@ -174,7 +175,7 @@ def report_rows(log: DataFrame, start=None, end=None) -> DataFrame:
         score_text(F.coalesce(F.col("ml_score"), F.col("fraud_score"))).alias("ml_score_text"),
         score_text(F.col("final_score")).alias("final_score_text"),
         rules.alias("rules_text"),
-        F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_text"),
+        F.substring(F.col("created_at").cast("string"), 1, 19).alias("created_text"),
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.config import checkpoint_dir, new_run_id, store_dir
+from tallyrisk.functions.parsing import utc_time
 from tallyrisk.functions.usage import (INPUT, OUTPUT, lookup_usage, mb, notebook_usage, offline_usage,
                                        serving_download, serving_upload, serving_usage)
 from tallyrisk.operators import lookups, profiling, summaries
@@ -69,7 +70,7 @@ def _rules(spark, base_dir):
 
 
 def _in_period(sessions: DataFrame, period) -> DataFrame:
-    return sessions.where(F.col("record_opening_time").between(F.lit(period[0]), F.lit(period[1])))
+    return sessions.where(F.col("record_opening_time").between(utc_time(period[0]), utc_time(period[1])))
 
 
 # Notebook profile features described and correlated by the profiling jobs.
@@ -349,7 +350,7 @@ def upload_ratios_job(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _store(spark, base_dir)
     dl = F.coalesce(F.col("total_download_mb"), F.lit(0.0))
     ul = F.coalesce(F.col("total_upload_mb"), F.lit(0.0))
-    return p.select("subscriber_id", (ul / (dl + F.lit(1.0))).alias("upload_ratio"))
+    return p.select("subscriber_id", F.try_divide(ul, dl + F.lit(1.0)).alias("upload_ratio"))
 
 
 def consensus_rule_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -390,6 +391,18 @@ def _model(spark, sessions):
     return model
 
 
+def _scored_period(spark: SparkSession, base_dir: str, start, end, job: str) -> scoring.RunResult:
+    sessions = _sessions(spark, base_dir)
+    state = prof.serving_partials_with_window(sessions, start, end).persist()
+    model = _stored_model(spark)
+    if model is None:
+        model, _ = scoring.train_model_on_profiles(spark, prof.profiles_from_partials(
+            state.select("subscriber_id", "dl_t", "ul_t", "us_t", "mx_t", "n")))
+    store = run_store(spark, job)
+    return scoring.score_period(spark, sessions, start, end, model, store, profile_store=_store(spark, base_dir),
+                                period_profiles=prof.window_profiles(state))
+
+
 def score_period_job(spark: SparkSession, base_dir: str, start: dt.datetime = DEFAULT_PERIOD[0],
                      end: dt.datetime = DEFAULT_PERIOD[1]) -> DataFrame:
     """Flagship: fit the serving model on all sessions (or load the one named by
@@ -399,16 +412,24 @@ def score_period_job(spark: SparkSession, base_dir: str, start: dt.datetime = DE
     The model's training profiles (all sessions) and the period's profiles
     come from one scan and one aggregate.
     """
-    sessions = _sessions(spark, base_dir)
-    state = prof.serving_partials_with_window(sessions, start, end).persist()
-    model = _stored_model(spark)
-    if model is None:
-        model, _ = scoring.train_model_on_profiles(spark, prof.profiles_from_partials(
-            state.select("subscriber_id", "dl_t", "ul_t", "us_t", "mx_t", "n")))
-    store = run_store(spark, "score_period")
-    result = scoring.score_period(spark, sessions, start, end, model, store, profile_store=_store(spark, base_dir),
-                                  period_profiles=prof.window_profiles(state))
-    return result.scored
+    return _scored_period(spark, base_dir, start, end, "score_period").scored
+
+
+def scored_period_summary_job(spark: SparkSession, base_dir: str, start=DEFAULT_PERIOD[0],
+                              end=DEFAULT_PERIOD[1]) -> DataFrame:
+    """Score a period as ``score_period_job`` does; counts and shares of fraud and normal subscribers of that run."""
+    result = _scored_period(spark, base_dir, start, end, "scored_period_summary")
+    return result.summaries["period_summary"].withColumns({"start_time": utc_time(start), "end_time": utc_time(end)})
+
+
+def period_report_metrics_job(spark: SparkSession, base_dir: str, start=DEFAULT_PERIOD[0],
+                              end=DEFAULT_PERIOD[1]) -> DataFrame:
+    """Score a period; the five metrics of its report as the texts that the report shows."""
+    result = _scored_period(spark, base_dir, start, end, "period_report_metrics")
+    value = F.col("value")
+    shown = F.when(F.col("metric").endswith("Percentage"), F.concat(value.cast("string"), F.lit("%"))).otherwise(
+        value.cast("long").cast("string"))
+    return summaries.metric_table(result.predictions).select("metric", shown.alias("value"))
 
 
 def score_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -423,7 +444,7 @@ def score_incremental_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-score subscribers with unprocessed sessions over their whole history and record the processed ids."""
     sessions = _sessions(spark, base_dir)
     result = scoring.score_incremental(spark, sessions, _log(spark, base_dir), _model(spark, sessions),
-                                       run_store(spark, "score_incremental"))
+                                       run_store(spark, "score_incremental"), profile_store=_store(spark, base_dir))
     return result.scored.select(*SCORE_COLUMNS)
 
 
@@ -530,6 +551,11 @@ def detector_votes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return vt.detector_votes(vt.run_detectors(spark, _sessions(spark, base_dir)).flags)
 
 
+def detector_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 0/1 flag of each of the five detectors per subscriber, one row per detector."""
+    return vt.detector_flags(vt.run_detectors(spark, _sessions(spark, base_dir), include_dbscan=True).flags)
+
+
 def detector_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscribers flagged by each of the five detectors."""
     flags = vt.run_detectors(spark, _sessions(spark, base_dir), include_dbscan=True).flags
@@ -601,8 +627,13 @@ def prediction_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Logged predictions as report detail rows with texts for status, scores, rules and time."""
-    return summaries.report_rows(_log(spark, base_dir))
+    """Logged predictions as report detail rows with texts for status, scores, rules and time;
+    the metric table and the rule table are written beside them."""
+    log = _log(spark, base_dir)
+    store, run_id = run_store(spark, "report_rows"), new_run_id()
+    store.write_run("report_metrics", summaries.metric_table(log), run_id)
+    store.write_run("report_rules", summaries.top_rules(log), run_id)
+    return summaries.report_rows(log)
 
 
 def value_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.config import cut_lineage, new_run_id
+from tallyrisk.functions.parsing import utc_time
 from tallyrisk.functions.rounding import r4
 from tallyrisk.operators import summaries
 from tallyrisk.operators.detectors import isolation_forest as iforest
 from tallyrisk.operators.detectors.standardize import feature_columns, fit_scaler, transform
 from tallyrisk.operators.ensemble import decision, final_raw, final_score
 from tallyrisk.operators.profiles import serving_profiles, usable_key
+from tallyrisk.operators.ranking import rank_rows
 from tallyrisk.operators.rules import SHIPPED_RULES, RuleSet, profile_payload, score_rules
 from tallyrisk.sources.schemas import PROFILE_FEATURES
 from tallyrisk.sources.stores import Store, stamp_predictions, upsert_profiles
@@ -146,7 +148,7 @@ def score_period(spark: SparkSession, sessions: DataFrame, start: dt.datetime, e
     run_id = new_run_id()
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if period_profiles is None:
-        period = sessions.where(F.col("record_opening_time").between(F.lit(start), F.lit(end)))
+        period = sessions.where(F.col("record_opening_time").between(utc_time(start), utc_time(end)))
         period_profiles = serving_profiles(period)
     scored = score_profiles(spark, period_profiles, model, rule_set)
     scored = _persist_run(spark, store, run_id, scored)
@@ -171,7 +173,9 @@ def select_page(sessions: DataFrame, subscriber: str | None = None, skip: int =
         df = df.where(F.col("subscriber_id") == F.lit(subscriber))
     if limit is None:
         df = df.dropDuplicates(["record_id"])
-        return df if skip == 0 else df.orderBy("record_id").offset(skip)
+        if skip == 0:
+            return df
+        return rank_rows(df, [], [("record_id", True)], None, "_at").where(F.col("_at") > F.lit(skip)).drop("_at")
     from tallyrisk.operators.lookups import first_distinct
     return first_distinct(df, "record_id", skip + limit).orderBy("record_id").offset(skip)
 

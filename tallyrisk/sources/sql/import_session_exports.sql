@@ -14,12 +14,12 @@ WITH r AS (
     AND regexp_replace(subscriber_id, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') <> ''
 )
 SELECT line_id, subscriber_id,
-       CASE WHEN regexp_full_match(t_open, '(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(\.\d{1,9})?)?(?:Z|[+-]\d{2}:\d{2})?')
+       CASE WHEN regexp_full_match(t_open, '(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:[0-5]\d)(\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})?)?')
             THEN try_strptime(regexp_extract(t_open, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
                               coalesce(nullif(regexp_extract(t_open, '^\d{4}-\d{2}-\d{2}[ T](\d{2}:\d{2}:\d{2})', 1), ''), '00:00:00') || '.' ||
                               rpad(regexp_extract(t_open, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\.(\d{1,6})', 1), 6, '0'),
                               '%Y-%m-%d %H:%M:%S.%f') END AS record_opening_time,
-       CASE WHEN regexp_full_match(t_close, '(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(\.\d{1,9})?)?(?:Z|[+-]\d{2}:\d{2})?')
+       CASE WHEN regexp_full_match(t_close, '(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:[0-5]\d)(\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})?)?')
             THEN try_strptime(regexp_extract(t_close, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
                               coalesce(nullif(regexp_extract(t_close, '^\d{4}-\d{2}-\d{2}[ T](\d{2}:\d{2}:\d{2})', 1), ''), '00:00:00') || '.' ||
                               rpad(regexp_extract(t_close, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\.(\d{1,6})', 1), 6, '0'),
@@ -36,7 +36,7 @@ SELECT line_id, subscriber_id,
             THEN TRY_CAST(CASE WHEN regexp_matches(n_out, '[eE]') THEN
                                CASE WHEN TRY_CAST(n_out AS DOUBLE) = floor(TRY_CAST(n_out AS DOUBLE)) THEN TRY_CAST(TRY_CAST(n_out AS DOUBLE) AS HUGEINT) END
                           ELSE CASE WHEN TRY_CAST(n_out AS DECIMAL(38, 18)) = floor(TRY_CAST(n_out AS DECIMAL(38, 18))) THEN TRY_CAST(TRY_CAST(n_out AS DECIMAL(38, 18)) AS HUGEINT) END END AS BIGINT) END AS cc_output_octets_bytes,
-       CASE WHEN regexp_full_match(t_load, '(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(\.\d{1,9})?)?(?:Z|[+-]\d{2}:\d{2})?')
+       CASE WHEN regexp_full_match(t_load, '(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:[0-5]\d)(\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})?)?')
             THEN try_strptime(regexp_extract(t_load, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
                               coalesce(nullif(regexp_extract(t_load, '^\d{4}-\d{2}-\d{2}[ T](\d{2}:\d{2}:\d{2})', 1), ''), '00:00:00') || '.' ||
                               rpad(regexp_extract(t_load, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\.(\d{1,6})', 1), 6, '0'),

@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrisk.functions.parsing import utc_time
 from tallyrisk.operators.profiles import usable_key
 from tallyrisk.sources.schemas import PROFILE_FEATURES, PROFILE_STORE
 
@@ -155,7 +156,7 @@ def stamp_predictions(df: DataFrame, created_at: dt.datetime, run_id: str,
     start, end = period if period else (None, None)
     return df.withColumns({
         "prediction_id": F.xxhash64(F.lit(run_id), F.col("subscriber_id")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)),
-        "created_at": F.lit(created_at).cast("timestamp_ntz"),
-        "period_start": F.lit(start).cast("timestamp_ntz"),
-        "period_end": F.lit(end).cast("timestamp_ntz"),
+        "created_at": utc_time(created_at),
+        "period_start": utc_time(start),
+        "period_end": utc_time(end),
     })

@@ -33,6 +33,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             c = F.col(field.name).cast(field.dataType)
             if isinstance(field.dataType, T.DoubleType):
                 c = F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
+        elif field.name == "subscriber_id":
+            continue  # never made up: whoever needs it fails without it
         else:
             c = F.lit(None).cast(field.dataType)
         cols.append(c.alias(field.name))
