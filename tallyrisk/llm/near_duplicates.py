@@ -7,8 +7,9 @@ similarity reaches the threshold falls below a chosen miss probability. What
 survives is confirmed on the full sets.
 
 Pairs within a band's bucket are not all written out. Every member is first
-compared with the bucket's smallest id. Only members that are still in
-different components afterwards are compared with each other, in blocks.
+compared with the bucket's smallest id. A member that may still be similar to
+one of another component is then compared with that whole component, until one
+link is found.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.llm.batches import binary_array, kept_for_reuse, prepare, slices, text_bytes
+from tallyrisk.llm.batches import binary_array, kept_for_reuse, prepare, ragged, slices, text_bytes
 from tallyrisk.llm.components import components
 
 BANDS, ROWS = 32, 5
@@ -188,35 +189,85 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
 
 
 def open_pairs(buckets: DataFrame, signed: DataFrame, labels: DataFrame, least: list[int]) -> DataFrame:
-    """Surviving pairs within buckets whose members are still in different components.
+    """(id, target, size): documents that may be similar to a member of another component in their bucket.
 
-    A bucket of many members is cut into parts, and each pair of parts is a block of its own.
+    ``target`` names the larger component, of ``size`` members. A bucket of
+    many members is cut into parts, and each pair of parts is a block of its own.
     """
-    labelled = buckets.join(labels, "id", "left").withColumn("label", F.coalesce("component_id", "id")).drop(
-        "component_id")
+    sizes = labels.groupBy("component_id").agg(F.count("*").alias("size"))
+    labelled = buckets.join(labels.join(sizes, "component_id"), "id", "left").select(
+        "bucket", "id", F.coalesce("component_id", "id").alias("label"), F.coalesce("size", F.lit(1)).alias("size"))
     split = labelled.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y"))
     split = split.where("n > 2 and x != y").select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    rows = labelled.join(split, "bucket").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).join(signed.select("id", "signature"), "id")
-    block = ["bucket", "low", "high"]
+    rows = labelled.join(split, "bucket").withColumn("own", _part("id", "parts")).withColumn(
+        "other", _every("parts")).join(signed.select("id", "signature"), "id")
     rows = rows.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                       "own", "id", "label", "signature")
+                       "own", "id", "label", "size", "signature")
 
     def run(group: pa.Table) -> pa.Table:
-        ids, label, own = (group[c].to_numpy() for c in ("id", "label", "own"))
-        across = group["low"][0] != group["high"][0]
-        matrix, out = _signature_rows(group["signature"]), []
+        ids, label, size, own = (group[c].to_numpy() for c in ("id", "label", "size", "own"))
+        across = group["low"][0].as_py() != group["high"][0].as_py()
+        matrix, out = _signature_rows(group["signature"]), [np.empty((0, 3), np.int64)]
         for i in range(len(ids) - 1):
             rest = np.arange(i + 1, len(ids))
             rest = rest[(label[rest] != label[i]) & ((own[rest] != own[i]) | (not across))]
             if len(rest):
                 near = rest[may_be_similar(np.broadcast_to(matrix[i], (len(rest), HASHES)), matrix[rest], least)]
-                out.append((np.full(len(near), ids[i]), ids[near]))
-        a, b = map(np.concatenate, zip(*out, strict=True)) if out else (ids[:0], ids[:0])
-        return pa.table({"a": pa.array(np.minimum(a, b), pa.int64()), "b": pa.array(np.maximum(a, b), pa.int64())})
+                larger = size[near] >= size[i]
+                out.append(np.unique(np.stack([
+                    np.where(larger, ids[i], ids[near]), np.where(larger, label[near], label[i]),
+                    np.where(larger, size[near], size[i])], 1), axis=0))
+        found = np.unique(np.concatenate(out), axis=0)
+        return pa.table({c: pa.array(found[:, k]) for k, c in enumerate(("id", "target", "size"))})
 
-    return rows.groupBy(*block).applyInArrow(run, "a long, b long").distinct()
+    return rows.groupBy("bucket", "low", "high").applyInArrow(run, "id long, target long, size long").distinct()
+
+
+def _part(ident: str, parts: str) -> Column:
+    return F.pmod(F.xxhash64(ident), F.col(parts)).cast("int")
+
+
+def _every(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
+def linked_to(asked: DataFrame, labels: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """One confirmed link (a, b) from each asking document to its target component, if there is any.
+
+    Every member of the component is compared on its full set; members and
+    asking documents meet in blocks of bounded size.
+    """
+    blocks = asked.groupBy("target").agg(
+        F.ceil(F.max("size") / BLOCK_ROWS).cast("int").alias("parts"),
+        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("turns"))
+    members = labels.withColumnRenamed("component_id", "target").join(blocks, "target").join(texts, "id").select(
+        "target", _part("id", "parts").alias("part"), _every("turns").alias("turn"), "id", "text")
+    asking = asked.join(blocks, "target").join(texts, "id").select(
+        F.col("target").alias("target"), _every("parts").alias("part"), _part("id", "turns").alias("turn"),
+        F.col("id").alias("id"), F.col("text").alias("text"))  # aliases tell the two sides' columns apart
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        ids, found = left["id"].to_numpy() if left.num_rows else np.empty(0, np.int64), {}
+        ask = right["id"].to_pylist() if right.num_rows and len(ids) else []
+        sets = [s for _, _, data, at in slices(right["text"].combine_chunks()) for s in
+                shingle_sets(data, at, width)] if ask else []
+        for i, _, data, at in slices(left["text"].combine_chunks(), 1_000_000) if ask else ():
+            theirs = shingle_sets(data, at, width)
+            sizes = np.array([len(x) for x in theirs])
+            owner, every = np.repeat(np.arange(len(theirs)), sizes), np.concatenate(theirs)
+            order = np.argsort(every)
+            owner, every = owner[order], every[order]
+            for x, own in zip(ask, sets, strict=True):
+                if x not in found:
+                    low, high = np.searchsorted(every, own, "left"), np.searchsorted(every, own, "right")
+                    shared = np.bincount(owner[ragged(low, high - low)], minlength=len(theirs))
+                    hit = np.flatnonzero(100 * shared >= percent * (len(own) + sizes - shared))
+                    if len(hit):
+                        found[x] = int(ids[i + hit[0]])
+        return pa.table({"a": pa.array([*found], pa.int64()), "b": pa.array([*found.values()], pa.int64())})
+
+    keys = ["target", "part", "turn"]
+    return members.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text",
@@ -246,7 +297,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     stars = buckets.where("id != a").select("a", F.col("id").alias("b")).distinct()
     links = kept_for_reuse(confirmed(surviving(stars, signed, least), texts, width, percent))
     labels = components(links)
-    more = confirmed(open_pairs(buckets.select("bucket", "id"), signed, labels, least), texts, width, percent)
+    asked = kept_for_reuse(open_pairs(buckets.select("bucket", "id"), signed, labels, least))
+    pairs = asked.where("size = 1").select(F.least("id", "target").alias("a"), F.greatest("id", "target").alias("b"))
+    more = confirmed(pairs.distinct(), texts, width, percent).union(
+        linked_to(asked.where("size > 1"), labels, texts, width, percent))
     all_links = labels.select(F.col("component_id").alias("a"), F.col("id").alias("b")).union(more).union(
         copies.select("first", "id"))
     return signed.select("id", "n_shingles").join(components(all_links), "id", "left").select(
