@@ -2,95 +2,98 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a column in one
 buffer, which does not survive a table with hundreds of millions of
-subscribers. Here an exact quantile takes two passes:
-
-1. one aggregate computes ``count`` and ``percentile_approx`` brackets
-   around each wanted rank (the sketch's rank error is at most n/accuracy);
-2. one aggregate counts the values below each bracket and collects only the
-   values strictly inside it (about 6n/accuracy of them).
-
-The order statistics at ``floor`` and ``ceil`` of ``p * (n - 1)`` are then
-read off the small bracket arrays and interpolated linearly, which is the
-definition Spark's ``percentile`` and DuckDB's ``quantile_cont`` use. If a
-bracket ever misses its rank, that quantile falls back to ``percentile``.
+subscribers. Here the order statistics at ``floor`` and ``ceil`` of
+``p * (n - 1)`` are narrowed down in rounds of two aggregates:
+
+1. ``percentile_approx`` over the values still in question proposes the value
+   at each wanted rank and one on either side of it;
+2. counting the rows below and up to each proposed value shows which of them
+   has the wanted rank, or between which two it lies.
+
+A round leaves less than a thousandth of the values in question, so two or
+three rounds serve any table, and the driver sees a few numbers for each rank.
+Quantiles interpolate linearly, as Spark's ``percentile`` and DuckDB's
+``quantile_cont`` do.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
 
 
-def _name(prefix: str, i: int, j: int | None = None) -> str:
-    return f"{prefix}_{i}" if j is None else f"{prefix}_{i}_{j}"
+@dataclass(frozen=True)
+class _Range:
+    """The values strictly between ``low`` and ``high`` (None: no bound), which have ranks ``start`` to ``stop - 1``."""
+    low: float | None
+    high: float | None
+    start: int
+    stop: int
+
+    def only(self, x: Column) -> Column:
+        inside = F.lit(True)
+        if self.low is not None:
+            inside = inside & (x > F.lit(self.low))
+        if self.high is not None:
+            inside = inside & (x < F.lit(self.high))
+        return F.when(inside, x)
+
+
+def _proposals(df: DataFrame, wanted: dict[tuple[str, int], _Range], accuracy: int) -> dict[str, list]:
+    """Values near the wanted ranks, by column and in order."""
+    groups: dict[tuple[str, _Range], set[int]] = {}
+    for (c, k), among in wanted.items():
+        groups.setdefault((c, among), set()).add(k)
+    exprs = []
+    for i, ((c, among), ranks) in enumerate(groups.items()):
+        shares = set()
+        for k in ranks:
+            share = (k - among.start + 0.5) / (among.stop - among.start)
+            shares.add(share)
+            if k - 1 not in ranks:
+                shares.add(max(0.0, share - 3 / accuracy))
+            if k + 1 not in ranks:
+                shares.add(min(1.0, share + 3 / accuracy))
+        exprs.append(F.percentile_approx(among.only(F.col(c)), F.array(*map(F.lit, sorted(shares))), accuracy).alias(f"v{i}"))
+    row = df.agg(*exprs).first()
+    found: dict[str, set] = {}
+    for i, (c, _) in enumerate(groups):
+        found.setdefault(c, set()).update(row[f"v{i}"])
+    return {c: sorted(values) for c, values in found.items()}
 
 
 def order_statistics(df: DataFrame, cols: Sequence[str], ranks: dict[str, Sequence[int]],
                      counts: dict[str, int], accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[str, int], float]:
-    """Exact k-th smallest non-null values (0-based ``k``) of several columns."""
-    eps = 1.0 / accuracy
-    wanted = {c: sorted(set(ranks[c])) for c in cols if counts.get(c, 0) > 0 and ranks.get(c)}
-    if not wanted:
-        return {}
-    # Pass 1: sketch brackets around each wanted rank.
-    exprs = []
-    plan = []
-    for i, c in enumerate(cols):
-        if c not in wanted:
-            continue
-        n = counts[c]
-        ps = []
-        for k in wanted[c]:
-            q = (k + 0.5) / n
-            ps += [max(0.0, q - 3 * eps), min(1.0, q + 3 * eps)]
-        exprs.append(F.percentile_approx(F.col(c), F.array(*[F.lit(p) for p in ps]), accuracy).alias(_name("b", i)))
-        plan.append((i, c))
-    brackets = df.agg(*exprs).first()
-    # Pass 2: counts below each bracket and the values strictly inside it.
-    exprs = []
-    bounds = {}
-    for i, c in plan:
-        values = brackets[_name("b", i)]
-        x = F.col(c)
-        for j, k in enumerate(wanted[c]):
-            lo, hi = values[2 * j], values[2 * j + 1]
-            bounds[(c, k)] = (lo, hi)
-            exprs += [
-                F.count_if(x < F.lit(lo)).alias(_name(f"lt{j}", i)),
-                F.count_if(x <= F.lit(lo)).alias(_name(f"le{j}", i)),
-                F.count_if(x <= F.lit(hi)).alias(_name(f"leh{j}", i)),
-                F.sort_array(F.collect_list(F.when((x > F.lit(lo)) & (x < F.lit(hi)), x))).alias(_name(f"in{j}", i)),
-            ]
-    row = df.agg(*exprs).first()
+    """Exact k-th smallest non-null values (0-based ``k``) of several columns with ``counts`` such values."""
     out: dict[tuple[str, int], float] = {}
-    missed: list[tuple[str, int]] = []
-    for i, c in plan:
-        for j, k in enumerate(wanted[c]):
-            lo, hi = bounds[(c, k)]
-            lt, le, leh = row[_name(f"lt{j}", i)], row[_name(f"le{j}", i)], row[_name(f"leh{j}", i)]
-            inside = row[_name(f"in{j}", i)]
-            if lt <= k < le:
-                out[(c, k)] = float(lo)
-            elif le <= k < le + len(inside):
-                out[(c, k)] = float(inside[k - le])
-            elif le + len(inside) <= k < leh:
-                out[(c, k)] = float(hi)
+    wanted = {(c, k): _Range(None, None, 0, counts[c]) for c in cols for k in ranks.get(c, ()) if 0 <= k < counts.get(c, 0)}
+    while wanted:
+        values = _proposals(df, wanted, accuracy)
+        row = df.agg(*(
+            count.alias(f"{name}{i}_{j}") for i, c in enumerate(values) for j, v in enumerate(values[c])
+            for name, count in (("below", F.count_if(F.col(c) < F.lit(v))), ("upto", F.count_if(F.col(c) <= F.lit(v))))
+        )).first()
+        placed = {c: [(v, row[f"below{i}_{j}"], row[f"upto{i}_{j}"]) for j, v in enumerate(values[c])]
+                  for i, c in enumerate(values)}
+        left = {}
+        for (c, k), among in wanted.items():
+            for v, below, upto in placed[c]:
+                if below <= k < upto:
+                    out[(c, k)] = float(v)
+                    break
+                if among.start < upto <= k:
+                    among = _Range(v, among.high, upto, among.stop)
+                elif k < below < among.stop:
+                    among = _Range(among.low, v, among.start, below)
             else:
-                missed.append((c, k))
-    if missed:
-        exprs = []
-        for idx, (c, k) in enumerate(missed):
-            n = counts[c]
-            p = k / (n - 1) if n > 1 else 0.0
-            exprs.append(F.percentile(F.col(c), F.lit(p)).alias(f"m{idx}"))
-        row = df.agg(*exprs).first()
-        for idx, key in enumerate(missed):
-            out[key] = float(row[f"m{idx}"])
+                left[(c, k)] = among
+        wanted = left
     return out
 
 
@@ -98,96 +101,26 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                     accuracy: int = DEFAULT_ACCURACY) -> dict[str, dict]:
     """Linearly interpolated quantiles at ``p * (n - 1)`` over non-null values.
 
-    Two passes: one aggregate of counts, extremes and sketch brackets at
-    ``p -/+ 3 / accuracy``, then one aggregate resolving the exact order
-    statistics inside each bracket. Returns ``{col: {"count": n, "min": ..,
-    "max": .., p: value, ...}}``; quantiles are ``None`` for a column
-    without values.
+    Returns ``{col: {"count": n, "min": .., "max": .., p: value, ...}}``;
+    quantiles are ``None`` for a column without values. ``df`` is read several
+    times, so persist it if it is costly.
     """
-    cols = list(cols)
-    eps = 1.0 / accuracy
-    probs = list(probs)
-    edges = sorted({max(0.0, p - 3 * eps) for p in probs} | {min(1.0, p + 3 * eps) for p in probs})
-    stats = df.agg(
-        *[F.count(F.col(c)).alias(_name("n", i)) for i, c in enumerate(cols)],
-        *[F.min(F.col(c)).alias(_name("mn", i)) for i, c in enumerate(cols)],
-        *[F.max(F.col(c)).alias(_name("mx", i)) for i, c in enumerate(cols)],
-        *[F.percentile_approx(F.col(c), F.array(*[F.lit(e) for e in edges]), accuracy).alias(_name("b", i))
-          for i, c in enumerate(cols)],
-    ).first()
-    counts = {c: int(stats[_name("n", i)]) for i, c in enumerate(cols)}
-    wanted: dict[tuple[str, int], tuple[float, float]] = {}
-    for i, c in enumerate(cols):
-        n = counts[c]
-        if n == 0:
-            continue
-        values = dict(zip(edges, stats[_name("b", i)]))
-        for p in probs:
-            pos = p * (n - 1)
-            for k in {int(math.floor(pos)), int(math.ceil(pos))}:
-                if 0 < k < n - 1:
-                    wanted[(c, k)] = (values[max(0.0, p - 3 * eps)], values[min(1.0, p + 3 * eps)])
-    order = _resolve(df, cols, wanted, counts)
+    stats = df.agg(*(f(F.col(c)).alias(f"{name}{i}") for i, c in enumerate(cols)
+                     for name, f in (("n", F.count), ("min", F.min), ("max", F.max)))).first()
+    counts = {c: int(stats[f"n{i}"]) for i, c in enumerate(cols)}
+    ends = {(c, k): float(stats[f"{name}{i}"]) for i, c in enumerate(cols) if counts[c]
+            for name, k in (("min", 0), ("max", counts[c] - 1))}
+    around = {(c, p): (math.floor(p * (n - 1)), math.ceil(p * (n - 1))) for c, n in counts.items() if n for p in probs}
+    ranks = {c: {k for p in probs for k in around[(c, p)] if (c, k) not in ends} for c in cols if counts[c]}
+    order = ends | order_statistics(df, cols, ranks, counts, accuracy)
     result: dict[str, dict] = {}
     for i, c in enumerate(cols):
-        n = counts[c]
-        mn, mx = stats[_name("mn", i)], stats[_name("mx", i)]
-        entry: dict = {"count": n, "min": mn, "max": mx}
+        result[c] = {"count": counts[c], "min": stats[f"min{i}"], "max": stats[f"max{i}"]}
         for p in probs:
-            if n == 0:
-                entry[p] = None
+            if not counts[c]:
+                result[c][p] = None
                 continue
-            pos = p * (n - 1)
-            k0, k1 = int(math.floor(pos)), int(math.ceil(pos))
-
-            def stat(k: int) -> float:
-                if k <= 0:
-                    return float(mn)
-                if k >= n - 1:
-                    return float(mx)
-                return order[(c, k)]
-
-            v0, v1 = stat(k0), stat(k1)
-            entry[p] = v0 if k0 == k1 else v0 + (pos - k0) * (v1 - v0)
-        result[c] = entry
+            k0, k1 = around[(c, p)]
+            v0, v1 = order[(c, k0)], order[(c, k1)]
+            result[c][p] = v0 if k0 == k1 else v0 + (p * (counts[c] - 1) - k0) * (v1 - v0)
     return result
-
-
-def _resolve(df: DataFrame, cols: Sequence[str], wanted: dict, counts: dict[str, int]) -> dict[tuple[str, int], float]:
-    """Exact order statistics for (column, k) pairs with known brackets."""
-    if not wanted:
-        return {}
-    keys = sorted(wanted)
-    exprs = []
-    for j, (c, k) in enumerate(keys):
-        lo, hi = wanted[(c, k)]
-        x = F.col(c)
-        exprs += [
-            F.count_if(x < F.lit(lo)).alias(f"lt{j}"),
-            F.count_if(x <= F.lit(lo)).alias(f"le{j}"),
-            F.count_if(x <= F.lit(hi)).alias(f"leh{j}"),
-            F.sort_array(F.collect_list(F.when((x > F.lit(lo)) & (x < F.lit(hi)), x))).alias(f"in{j}"),
-        ]
-    row = df.agg(*exprs).first()
-    out: dict[tuple[str, int], float] = {}
-    missed = []
-    for j, (c, k) in enumerate(keys):
-        lo, hi = wanted[(c, k)]
-        lt, le, leh, inside = row[f"lt{j}"], row[f"le{j}"], row[f"leh{j}"], row[f"in{j}"]
-        if lt <= k < le:
-            out[(c, k)] = float(lo)
-        elif le <= k < le + len(inside):
-            out[(c, k)] = float(inside[k - le])
-        elif le + len(inside) <= k < leh:
-            out[(c, k)] = float(hi)
-        else:
-            missed.append((c, k))
-    if missed:
-        exprs = []
-        for idx, (c, k) in enumerate(missed):
-            n = counts[c]
-            exprs.append(F.percentile(F.col(c), F.lit(k / (n - 1) if n > 1 else 0.0)).alias(f"m{idx}"))
-        row = df.agg(*exprs).first()
-        for idx, key in enumerate(missed):
-            out[key] = float(row[f"m{idx}"])
-    return out
