@@ -223,13 +223,12 @@ def score_incremental(spark: SparkSession, sessions: DataFrame, log: DataFrame,
     run_id = new_run_id()
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ledger = store.read_committed("ledger")
-    new = unscored_sessions(sessions, log, ledger)
-    new_ids = new.select("record_id").distinct()
-    store.write_run("ledger_pending", new_ids, run_id)
+    new = unscored_sessions(sessions, log, ledger).select("record_id", "subscriber_id").distinct()
+    store.write_run("ledger_pending", new, run_id)
     pending = spark.read.parquet(f"{store.path('ledger_pending')}/run_id={run_id}")
-    affected = affected_subscribers(sessions.join(pending, "record_id", "left_semi"))
-    history = sessions.join(affected, "subscriber_id", "left_semi")
-    scored = _persist_run(spark, store, run_id, score_profiles(spark, serving_profiles(history), model, rule_set))
+    # Profiles are aggregated before the join, so a busy subscriber's sessions never meet in one task.
+    profiles = serving_profiles(sessions).join(affected_subscribers(pending), "subscriber_id", "left_semi")
+    scored = _persist_run(spark, store, run_id, score_profiles(spark, profiles, model, rule_set))
     snapshot = None
     if profile_store is not None:
         base = store.read_current("profile_store", profile_store)
@@ -238,7 +237,7 @@ def score_incremental(spark: SparkSession, sessions: DataFrame, log: DataFrame,
                                         run_id)
     preds = stamp_predictions(prediction_rows(scored), created_at, run_id)
     store.write_run("prediction_log", preds, run_id)
-    store.write_run("ledger", pending, run_id)
+    store.write_run("ledger", pending.select("record_id").distinct(), run_id)
     store.commit(run_id)
     preds = spark.read.parquet(f"{store.path('prediction_log')}/run_id={run_id}")
     return RunResult(run_id, created_at, scored, preds, snapshot)
