@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.parsing import utc_time
@@ -140,14 +140,16 @@ def upsert_profiles(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def replace_profiles(current: DataFrame | None, updates: DataFrame, drop: bool = False) -> DataFrame:
     """Whole-row upsert: each updated subscriber replaces its row (columns the
-    update lacks become null); with ``drop`` the old table is discarded."""
+    update lacks become null); with ``drop`` the old table is discarded. Rows
+    without a subscriber replace nothing. ``updates`` is read once."""
     names = [f.name for f in PROFILE_STORE.fields]
     upd = updates.select(*[F.col(c) if c in updates.columns else F.lit(None).cast(PROFILE_STORE[c].dataType).alias(c)
                            for c in names])
     if drop or current is None:
         return upd
-    kept = current.join(upd.select("subscriber_id"), "subscriber_id", "left_anti")
-    return kept.select(*names).unionByName(upd)
+    both = current.select(*names, F.lit(False).alias("_new")).unionByName(upd.withColumn("_new", F.lit(True)))
+    replaced = F.max("_new").over(Window.partitionBy("subscriber_id")) & F.col("subscriber_id").isNotNull()
+    return both.withColumn("_replaced", replaced).where(F.col("_new") | ~F.col("_replaced")).select(*names)
 
 
 def stamp_predictions(df: DataFrame, created_at: dt.datetime, run_id: str,
