@@ -12,11 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyrisk.llm.batches import binary_array, flat, prepare, ragged, slices, text_bytes
+from tallyrisk.llm.batches import binary_array, flat, kept_for_reuse, prepare, ragged, slices, text_bytes
 from tallyrisk.llm.bpe import LETTER, character_classes, code_points
 
 LONGEST = 5
@@ -35,8 +35,13 @@ class Model:
 
 
 def evidence(counts: np.ndarray) -> np.ndarray:
-    """Log share of each language, given equal chances before; rows add up to 1 before the log."""
-    rate = (counts + 0.1) / (counts.sum(0) + 1)
+    """Log share of each language, given equal chances before; rows add up to 1 before the log.
+
+    What a language never showed has the same low rate in all of them, so that
+    one with few words gains nothing by what it lacks.
+    """
+    total = counts.sum(0) + 0.1 * max(len(counts), 1)
+    rate = counts / total + 0.1 / total.max(initial=1)
     return np.log(rate / rate.sum(1, keepdims=True)).astype(np.float32)
 
 
@@ -59,8 +64,10 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str
         rows_per_language: int = 2000, max_words: int = 100_000) -> Model:
     """Learn from at most about ``rows_per_language`` texts of each language, chosen by a hash of ``order``.
 
-    The ``max_words`` most frequent words are kept as words; n-grams are
-    counted over the same words. Rows without text or language are left out.
+    At most ``max_words`` words are kept, each language's most frequent ones in
+    turn; n-grams are counted over the same words. Words seen once are left to
+    the n-grams, unless their language has far fewer words than the largest.
+    Rows without text or language are left out.
     """
     labelled = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     known = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
@@ -69,12 +76,20 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str
     share = F.create_map(*(F.lit(x) for k, n in known.items() for x in (k, min(1.0, rows_per_language / n))))
     chosen = labelled.where(F.pmod(F.xxhash64(order), F.lit(2**20)) < share[F.col(lang)] * 2**20)
     word = F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")
-    counts = chosen.select(F.col(lang).alias("lang"), word).where("word != ''").groupBy("word").pivot(
-        "lang", sorted(known)).count().na.fill(0)
-    total = sum((F.col(f"`{k}`") for k in sorted(known)), F.lit(0))
-    table = counts.orderBy(total.desc(), "word").limit(max_words).toPandas()
-    words = pa.array([w.encode() for w in table["word"]], pa.binary())
-    seen = table[sorted(known)].to_numpy(np.float64)
+    counts = kept_for_reuse(chosen.select(F.col(lang).alias("lang"), word).where("word != ''").groupBy(
+        "lang", "word").agg(F.count("*").alias("n")))
+    # A word's place in its language: after all more frequent ones, and anywhere among the equally frequent.
+    ties = counts.groupBy("lang", "n").agg(F.count("*").alias("ties"))
+    before = F.sum("ties").over(Window.partitionBy("lang").orderBy(F.desc("n"))) - F.col("ties")
+    place = F.col("before") + F.col("ties") * F.pmod(F.xxhash64("word"), F.lit(2**20)) / 2**20
+    placed = counts.join(F.broadcast(ties.select("*", before.alias("before"))), ["lang", "n"])
+    table = placed.groupBy("word").agg(F.min(place).alias("place"), F.collect_list(F.struct("lang", "n")).alias(
+        "seen")).orderBy("place", "word").limit(max_words).select("word", "seen").toArrow()
+    words = table["word"].combine_chunks().cast(pa.binary())
+    cells = table["seen"].combine_chunks()
+    seen = np.zeros((len(words), len(known)))
+    column = pc.index_in(cells.flatten().field("lang"), value_set=pa.array(sorted(known), pa.string()))
+    seen[pc.list_parent_indices(cells).to_numpy(), column.to_numpy()] = cells.flatten().field("n").to_numpy()
     keys, tables = [], []
     for length in range(1, LONGEST + 1):
         which, key = grams(words, length)
@@ -82,7 +97,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str
         sums = np.stack([np.bincount(place, column[which], len(unique)) for column in seen.T], 1)
         keys.append(unique)
         tables.append(evidence(sums))
-    often = seen.sum(1) > 1
+    total = np.maximum(seen.sum(0), 1)
+    often = (seen.sum(1) > 1) | ((seen / total).max(1, initial=0) >= 2 / total.max())
     return Model(sorted(known), words.filter(pa.array(often)), evidence(seen[often]), keys, tables)
 
 

@@ -137,6 +137,17 @@ def test_language_of_held_out_documents(spark, data_dir):
     assert {(r.lang_pred, r.score) for r in language_id.identify(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_a_language_with_one_short_text_wins_nothing_else(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").where("lang is not null").select("doc_id", "text", "lang")
+    rare = "zorvik plomu kestraal windu hathor blisk"  # made-up words of a made-up language
+    docs = docs.union(spark.createDataFrame([(-1, rare, "xx"), (-2, "12", "yy")], docs.schema))
+    for limit in (100_000, 400):
+        model = language_id.fit(docs, max_words=limit)
+        rows = language_id.identify(docs.where("doc_id != -2"), model).collect()
+        assert [r.doc_id for r in rows if r.lang_pred in ("xx", "yy")] == [-1]
+        assert sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows)
+
+
 def test_main_text_without_its_surroundings(spark):
     page = ("<html><body><nav><a href='/'>Home</a></nav><div class='cookie-notice'>Accept</div><article><h1>A &amp; B</h1>"
             "<p>First<br>  line <b>bold</b><p>Second</p><div class='comments'><p>Nice!</p></div></article>"
