@@ -45,7 +45,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[tuple[str, int], ...]]]:
     stack: list[tuple[str, bool, str]] = []  # tag, whether it surrounds an article, path
     inside: tuple[tuple[str, int], ...] = ()
     parts: list[str] = []
-    linked = links = hidden = 0
+    linked = links = headings = hidden = 0
     end = number = 0
 
     def block() -> tuple[str, int, tuple[tuple[str, int], ...]] | None:
@@ -59,7 +59,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[tuple[str, int], ...]]]:
         text = page[end:m.start() if m else len(page)]
         if text and not hidden:
             parts.append(text)
-            linked += len(text) if links else 0
+            linked += len(text) if links and not headings else 0  # headings often link to their own page
         if m is None:
             break
         end = m.end()
@@ -76,6 +76,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[tuple[str, int], ...]]]:
                     gone, aside, _ = stack.pop()
                     hidden -= aside
                     links -= gone == "a"
+                    headings -= gone in ("h1", "h2")
                     if gone in CONTAINERS:
                         inside = inside[:-1]
                     if gone == tag:
@@ -91,6 +92,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[tuple[str, int], ...]]]:
             stack.append((tag, aside, path))
             hidden += aside
             links += tag == "a"
+            headings += tag in ("h1", "h2")
             if tag in CONTAINERS:
                 number += 1
                 inside = (*inside, (path, number))
@@ -99,11 +101,18 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[tuple[str, int], ...]]]:
 
 
 def proposal(found: list[tuple[str, int, tuple[tuple[str, int], ...]]]) -> tuple[str, int]:
-    """Path of the smallest container with most of the text, or of the article around it; and its characters."""
+    """Path of the container that holds the whole article, and its characters outside links.
+
+    It is the article element around the smallest container with most of the
+    text. Without one, it is the outermost container reached from there by steps
+    that add more text outside links than inside.
+    """
     sizes: dict[tuple[str, int], int] = {}
-    for _, size, inside in found:
+    lengths: dict[tuple[str, int], int] = {}
+    for text, size, inside in found:
         for container in inside:
             sizes[container] = sizes.get(container, 0) + size
+            lengths[container] = lengths.get(container, 0) + len(text)
     total = sum(size for _, size, _ in found)
     full = [c for c, size in sizes.items() if size >= MOST * total and size]
     if not full:
@@ -113,6 +122,12 @@ def proposal(found: list[tuple[str, int, tuple[tuple[str, int], ...]]]) -> tuple
     for k, step in enumerate(steps):
         if step.split(".")[0] in ("article", "main"):
             return "/".join(steps[:k + 1]), sizes[best]
+    around = next(inside[:inside.index(best)] for _, _, inside in found if best in inside)
+    for outer in reversed(around):
+        more = lengths[outer] - lengths[best]
+        if 2 * (sizes[outer] - sizes[best]) < more:
+            break
+        best = outer if more else best
     return best[0], sizes[best]
 
 

@@ -157,3 +157,16 @@ def test_main_text_without_its_surroundings(spark):
     got = {r.page_id: r.text for r in html_text.main_text(pages).collect()}
     assert got == {1: "A & B\n\nFirst line bold\n\nSecond", 2: "", 3: html.unescape("plain &lt; text")}
 
+
+def test_main_text_of_pages_built_from_div_elements(spark):
+    intro, body = "What this is about. " * 5, "A sentence of the story. " * 12
+    post = f"<h1>{{}}</h1><div class=intro>{intro}</div><div class=body>{body}</div>"
+    menu = "<div class=list><a href=/a>Another story</a> <a href=/b>One more story</a></div>"
+    pages = [f"<body><div class=top>{menu}</div><div class=post>{post.format(title)}</div>{menu}</body>"
+             for title in ("One", "<a href=/2>Two</a>")]
+    pages.append(f"<body>{menu}<div class=post><h1><a href=/3>Three</a></h1><div class=body>{body}</div></div></body>")
+    rows = [(i, f"http://h{i // 2}.example/{i}", page) for i, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in html_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = f"{intro.strip()}\n\n{body.strip()}"
+    assert got == {0: f"One\n\n{whole}", 1: f"Two\n\n{whole}", 2: f"Three\n\n{body.strip()}"}
