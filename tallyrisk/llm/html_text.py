@@ -29,7 +29,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 CONTAINERS = frozenset("article body div main section td".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
-#: Elements and class, id or role words of what surrounds an article.
+#: Elements that surround an article, and class, id or role words that hint at it.
 ASIDE_TAGS = frozenset("aside button dialog footer form head iframe menu nav object select".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -37,21 +37,71 @@ ASIDE_WORDS = frozenset(
     "promo promoted related replies share sharing sidebar social sponsor sponsored subscribe widget".split())
 
 
-def blocks(page: str) -> Iterator[tuple[str, int, tuple[tuple[str, int], ...]]]:
+class Hints:
+    """Elements of a page that a class, id or role word marks as surroundings, by number, and its articles."""
+
+    def __init__(self) -> None:
+        self.place: dict[int, tuple[tuple[int, ...], int]] = {}  # marked elements around it, article it is in or 0
+        self.articles: dict[int, tuple[int, ...]] = {}  # marked elements around each article
+        self.kept: set[int] = set()  # marked elements around a main element
+
+    def surroundings(self, found: list[tuple[int, tuple[int, ...], int]]) -> set[int]:
+        """Marked elements to drop, given (characters outside links, marked elements, article) of each block.
+
+        Kept are those around a main element or the page's largest article, and
+        those with more than half of the text of their article, or of a page
+        without any. Small ones go first and no longer count as text: a long
+        list of comments is not an article.
+        """
+        sizes, totals, free = dict.fromkeys(self.place, 0), dict.fromkeys([0, *self.articles], 0), 0
+        for size, marks, article in found:
+            totals[article] += size
+            free += 0 if marks else size
+            for mark in marks:
+                sizes[mark] += size if self.place[mark][1] == article else 0
+        largest = max(self.articles, key=lambda a: totals[a], default=0)
+        # Within marked elements, articles smaller than the text outside are comments or teasers.
+        if not totals[largest] or largest and self.articles[largest] and totals[largest] <= free:
+            largest = 0
+        kept = self.kept | set(self.articles.get(largest, ()))
+        dropped = set()
+        for mark in sorted(self.place, key=lambda m: (sizes[m], -m)):
+            around, article = self.place[mark]
+            if mark in kept or (article or not largest) and 2 * sizes[mark] > totals[article]:
+                continue
+            dropped.add(mark)
+            totals[article] -= sizes[mark]
+            for outer in around:
+                sizes[outer] -= sizes[mark] if self.place[outer][1] == article else 0
+        return dropped
+
+
+def blocks(page: str) -> list[tuple[str, int, tuple[tuple[str, int], ...]]]:
     """(text, characters outside links, containers) of each block of text that may belong to an article.
 
     A container is (path, number of the element); the outermost comes first.
     """
-    stack: list[tuple[str, bool, str]] = []  # tag, whether it surrounds an article, path
+    hints = Hints()
+    found = list(_all_blocks(page, hints))
+    dropped = hints.surroundings([(block[1], marks, article) for block, marks, article in found]) if hints.place else ()
+    return [block for block, marks, _ in found if not marks or dropped.isdisjoint(marks)]
+
+
+def _all_blocks(page: str, hints: Hints) -> Iterator[tuple[tuple, tuple[int, ...], int]]:
+    """(block, marked elements around it, article it is in or 0), also of blocks in marked elements; fills ``hints``."""
+    # Tag, whether it surely surrounds an article, path, and the marked elements and the article outside.
+    stack: list[tuple[str, bool, str, tuple[int, ...], int]] = []
     inside: tuple[tuple[str, int], ...] = ()
+    marks: tuple[int, ...] = ()
+    article = 0
     parts: list[str] = []
     linked = links = headings = hidden = 0
     end = number = 0
 
-    def block() -> tuple[str, int, tuple[tuple[str, int], ...]] | None:
+    def block() -> tuple[tuple, tuple[int, ...], int] | None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
-        out = (text, max(0, len(text) - linked), inside) if text else None
+        out = ((text, max(0, len(text) - linked), inside), marks, article) if text else None
         parts, linked = [], 0
         return out
 
@@ -71,9 +121,9 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[tuple[str, int], ...]]]:
         if tag == "br":
             parts.append(" ")
         if m[2]:
-            if any(tag == open_ for open_, _, _ in stack):
+            if any(tag == open_[0] for open_ in stack):
                 while True:
-                    gone, aside, _ = stack.pop()
+                    gone, aside, _, marks, article = stack.pop()
                     hidden -= aside
                     links -= gone == "a"
                     headings -= gone in ("h1", "h2")
@@ -84,17 +134,25 @@ def blocks(page: str) -> Iterator[tuple[str, int, tuple[tuple[str, int], ...]]]:
         elif tag not in VOID and not m[4].endswith("/"):
             names = {a[1].lower(): a[2] or a[3] or a[4] or "" for a in ATTRIBUTE.finditer(m[4])}
             words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower())) if names else set()
-            in_article = any(open_ in ("article", "main") for open_, _, _ in stack)
-            aside = tag in ASIDE_TAGS or tag == "header" and not in_article or (
-                tag not in ("html", "body", "article", "main") and not words.isdisjoint(ASIDE_WORDS))
+            in_article = any(open_[0] in ("article", "main") for open_ in stack)
+            marked = not words.isdisjoint(ASIDE_WORDS)
+            aside = tag in ASIDE_TAGS or tag == "header" and not in_article or tag in INLINE and marked
             general = ".".join(sorted(set(re.sub(r"\d+", "#", names.get("class", "")).split())))
             path = f"{stack[-1][2] if stack else ''}/{tag}" + (f".{general}" if general else "")
-            stack.append((tag, aside, path))
+            stack.append((tag, aside, path, marks, article))
+            number += 1
+            if tag == "main":
+                hints.kept.update(marks)
+            elif tag == "article" and not marked and not hidden:
+                hints.articles[number] = marks
+                article = number
+            elif marked and not aside and tag not in ("html", "body", "article"):
+                hints.place[number] = marks, article
+                marks = (*marks, number)
             hidden += aside
             links += tag == "a"
             headings += tag in ("h1", "h2")
             if tag in CONTAINERS:
-                number += 1
                 inside = (*inside, (path, number))
     if done := block():
         yield done
@@ -133,7 +191,7 @@ def proposal(found: list[tuple[str, int, tuple[tuple[str, int], ...]]]) -> tuple
 
 def read(page: str, path: str | None) -> str:
     """Text of the containers at ``path``, or at the page's own choice where it has none there."""
-    found = list(blocks(page))
+    found = blocks(page)
     for chosen in (path, proposal(found)[0]):
         texts = [text for text, _, inside in found if any(chosen == p for p, _ in inside)]
         if texts:
@@ -154,7 +212,7 @@ def main_text(pages: DataFrame, url: str = "url", page: str = "html", into: str
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = [proposal(list(blocks(p or ""))) for p in batch.column(1).to_pylist()]
+            votes = [proposal(blocks(p or "")) for p in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([v[0] for v in votes], pa.string()),
                  pa.array([v[1] for v in votes], pa.int64())], ["_host", "_path", "_size"])

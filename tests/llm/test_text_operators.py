@@ -170,3 +170,21 @@ def test_main_text_of_pages_built_from_div_elements(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     whole = f"{intro.strip()}\n\n{body.strip()}"
     assert got == {0: f"One\n\n{whole}", 1: f"Two\n\n{whole}", 2: f"Three\n\n{body.strip()}"}
+
+
+def test_wrappers_named_after_surroundings_keep_their_article():
+    text = "A sentence of the story. " * 12
+    body, side = f"<p>{text}</p>", "<div class=sidebar><p>Read this too</p></div>"
+    comments = "<div id=comments>" + "<div class=comment><p>I liked this a lot.</p></div>" * 40 + "</div>"
+    pages = [
+        f"<div class='content with-sidebar'>{body}{side}</div>",
+        f"<div class=has-comments><article>{body}</article>{comments}</div>",
+        f"<article><div class=elementor-widget><div class=elementor-widget-theme-post-content>{body}</div></div></article>",
+        f"<div class=page><div class=post>{body}</div>{comments}</div>",
+        f"<div class='page no-sidebar'><main>{body}</main></div>{comments}",
+        f"<article>{body}</article><div class=comments><p>{'One long comment. ' * 50}</p></div>",
+        f"<div class=post>{body}</div><div class=related>{'<article><p>A teaser.</p></article>' * 9}</div>",
+    ]
+    for page in pages:
+        page = f"<html><body><nav>Home</nav>{page}<footer>End</footer></body></html>"
+        assert html_text.read(page, html_text.proposal(html_text.blocks(page))[0]) == text.strip()
