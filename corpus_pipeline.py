@@ -17,9 +17,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no recognisable language; ``lang`` becomes the predicted one."""
-    found = language_id.identify(docs, language_id.fit(docs))
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
+    """Drop documents in no recognisable language; ``lang`` becomes the predicted one.
+
+    If no document says its language, all with a letter stay, as ``und``.
+    """
+    model = language_id.fit(docs)
+    known = F.col("lang_pred") != language_id.UNKNOWN if model.languages else F.col("text").rlike(r"\p{L}")
+    return language_id.identify(docs, model).where(known).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

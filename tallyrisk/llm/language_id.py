@@ -71,8 +71,9 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str
     """
     labelled = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     known = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
+    nothing = Model([], pa.array([], pa.binary()), np.zeros((0, 0), np.float32), [], [])
     if not known:
-        return Model([], pa.array([], pa.binary()), np.zeros((0, 0), np.float32), [], [])
+        return nothing
     share = F.create_map(*(F.lit(x) for k, n in known.items() for x in (k, min(1.0, rows_per_language / n))))
     chosen = labelled.where(F.pmod(F.xxhash64(order), F.lit(2**20)) < share[F.col(lang)] * 2**20)
     word = F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")
@@ -86,6 +87,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str
     table = placed.groupBy("word").agg(F.min(place).alias("place"), F.collect_list(F.struct("lang", "n")).alias(
         "seen")).orderBy("place", "word").limit(max_words).select("word", "seen").toArrow()
     words = table["word"].combine_chunks().cast(pa.binary())
+    if not len(words):
+        return nothing
     cells = table["seen"].combine_chunks()
     seen = np.zeros((len(words), len(known)))
     column = pc.index_in(cells.flatten().field("lang"), value_set=pa.array(sorted(known), pa.string()))

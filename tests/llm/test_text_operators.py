@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallyrisk.llm import bpe, html_text, language_id, mixing, near_duplicates, repeats, sharding, suffix_blocks, \
     token_counts
 
@@ -148,6 +149,15 @@ def test_a_language_with_one_short_text_wins_nothing_else(spark, data_dir):
         assert sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows)
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    texts = ["A clean text.", "Noch ein Text", None, "", "12 +"]
+    for lang in (None, "en"):  # a label on a text without words teaches nothing either
+        rows = [(i, t, lang if t == "12 +" else None, "s", 1) for i, t in enumerate(texts)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+        kept = corpus_pipeline.known_language(spark, docs, "").collect()
+        assert sorted((r.doc_id, r.lang) for r in kept) == [(0, "und"), (1, "und")]
+
+
 def test_main_text_without_its_surroundings(spark):
     page = ("<html><body><nav><a href='/'>Home</a></nav><div class='cookie-notice'>Accept</div><article><h1>A &amp; B</h1>"
             "<p>First<br>  line <b>bold</b><p>Second</p><div class='comments'><p>Nice!</p></div></article>"
