@@ -391,14 +391,18 @@ def _model(spark, sessions):
     return model
 
 
-def _scored_period(spark: SparkSession, base_dir: str, start, end, job: str) -> scoring.RunResult:
+def _write_summaries(store: Store, result: scoring.RunResult) -> None:
+    for name, table in result.summaries.items():
+        store.write_run(name, table, result.run_id)
+
+
+def _scored_period(spark: SparkSession, base_dir: str, start, end, store: Store) -> scoring.RunResult:
     sessions = _sessions(spark, base_dir)
     state = prof.serving_partials_with_window(sessions, start, end).persist()
     model = _stored_model(spark)
     if model is None:
         model, _ = scoring.train_model_on_profiles(spark, prof.profiles_from_partials(
             state.select("subscriber_id", "dl_t", "ul_t", "us_t", "mx_t", "n")))
-    store = run_store(spark, job)
     return scoring.score_period(spark, sessions, start, end, model, store, profile_store=_store(spark, base_dir),
                                 period_profiles=prof.window_profiles(state))
 
@@ -410,22 +414,26 @@ def score_period_job(spark: SparkSession, base_dir: str, start: dt.datetime = DE
     the subscribers active in [start, end].
 
     The model's training profiles (all sessions) and the period's profiles
-    come from one scan and one aggregate.
+    come from one scan and one aggregate. The summaries are written beside the
+    scored rows.
     """
-    return _scored_period(spark, base_dir, start, end, "score_period").scored
+    store = run_store(spark, "score_period")
+    result = _scored_period(spark, base_dir, start, end, store)
+    _write_summaries(store, result)
+    return result.scored
 
 
 def scored_period_summary_job(spark: SparkSession, base_dir: str, start=DEFAULT_PERIOD[0],
                               end=DEFAULT_PERIOD[1]) -> DataFrame:
     """Score a period as ``score_period_job`` does; counts and shares of fraud and normal subscribers of that run."""
-    result = _scored_period(spark, base_dir, start, end, "scored_period_summary")
+    result = _scored_period(spark, base_dir, start, end, run_store(spark, "scored_period_summary"))
     return result.summaries["period_summary"].withColumns({"start_time": utc_time(start), "end_time": utc_time(end)})
 
 
 def period_report_metrics_job(spark: SparkSession, base_dir: str, start=DEFAULT_PERIOD[0],
                               end=DEFAULT_PERIOD[1]) -> DataFrame:
     """Score a period; the five metrics of its report as the texts that the report shows."""
-    result = _scored_period(spark, base_dir, start, end, "period_report_metrics")
+    result = _scored_period(spark, base_dir, start, end, run_store(spark, "period_report_metrics"))
     value = F.col("value")
     shown = F.when(F.col("metric").endswith("Percentage"), F.concat(value.cast("string"), F.lit("%"))).otherwise(
         value.cast("long").cast("string"))
@@ -435,8 +443,9 @@ def period_report_metrics_job(spark: SparkSession, base_dir: str, start=DEFAULT_
 def score_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the whole session table as one batch (no subscriber filter, no paging), store and summarise."""
     sessions = _sessions(spark, base_dir)
-    result = scoring.score_batch(spark, sessions, _model(spark, sessions), run_store(spark, "score_batch"),
-                                 profile_store=_store(spark, base_dir))
+    store = run_store(spark, "score_batch")
+    result = scoring.score_batch(spark, sessions, _model(spark, sessions), store, profile_store=_store(spark, base_dir))
+    _write_summaries(store, result)
     return result.scored.select("subscriber_id", *scoring.SCORED_COLUMNS)
 
 

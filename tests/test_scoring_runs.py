@@ -4,7 +4,8 @@ import os
 import pytest
 
 from helpers import T0, sessions_df
-from tallyrisk.plans import scoring
+from tallyrisk.config import STORE_CONF
+from tallyrisk.plans import jobs, scoring
 from tallyrisk.sources.schemas import PROFILE_STORE
 from tallyrisk.sources.stores import Store
 
@@ -73,3 +74,14 @@ def test_jobs_use_a_stored_model_when_named(spark, history, model, scratch_dir):
     finally:
         spark.conf.unset(jobs.MODEL_CONF)
     assert loaded.cutoff == model.cutoff and len(loaded.nodes) == len(model.nodes)
+
+
+def test_scoring_jobs_write_their_summaries(spark, data_dir):
+    for job, tables in ((jobs.score_batch_job, ["batch_summary"]),
+                        (jobs.score_period_job, ["period_summary", "rule_breakdown", "records"])):
+        count = job(spark, f"{data_dir}/sf0.001").count()
+        folder = os.path.join(spark.conf.get(STORE_CONF), job.__name__.removesuffix("_job"))
+        newest = max((os.path.join(folder, run) for run in os.listdir(folder)), key=os.path.getmtime)
+        written = {name: Store(spark, newest).read_runs(name) for name in tables}
+        assert None not in written.values()
+        assert written[tables[0]].first().total_records == count > 0
