@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrisk.config import cut_lineage
+
 DEFAULT_BUCKETS = 64
 
 
@@ -60,3 +62,21 @@ def rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[tuple[st
     joined = local.join(offsets, cond, "inner")
     return joined.withColumn(rank_col, (F.col("_local") + F.col("_off")).cast("long")).drop(
         "_b", "_local", "_off", *[f"_o{i}" for i in range(len(keys))])
+
+
+def number_rows(df: DataFrame, *order: Column, into: str = "rank") -> DataFrame:
+    """Number all rows 1, 2, 3 and so on by a total order, without bringing them into one task.
+
+    Rows are dealt to partitions by range and sorted there; each partition adds
+    the rows of those before it. The table of row counts that is broadcast has
+    one row per partition.
+    """
+    within = F.monotonically_increasing_id()  # the partition, then 33 bits for the row's place in it
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", within)
+    # The ranges come from a sample, so a task that runs again must find the same ones.
+    ranged = cut_lineage(ranged).withColumn("_range", F.shiftright("_at", 33))
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")
+    place = F.col("_at").bitwiseAND(F.lit(2**33 - 1)) + F.col("_before") + 1
+    return ranged.join(F.broadcast(counts.select("_range", before.alias("_before"))), "_range").withColumn(
+        into, place).drop("_at", "_range", "_before")
