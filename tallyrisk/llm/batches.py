@@ -72,3 +72,16 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column from flat bytes and row offsets."""
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [
         None, pa.py_buffer(np.ascontiguousarray(offsets, np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, first): the words of flat texts, and each text's first word with their number at the end.
+
+    ``blank`` says of each of the 256 bytes whether it parts words.
+    """
+    apart = blank[data]
+    before, after = np.r_[True, apart[:-1]], np.r_[apart[1:], True]
+    before[offsets[:-1][offsets[:-1] < len(data)]] = True
+    after[offsets[1:][offsets[1:] > 0] - 1] = True
+    starts, ends = np.flatnonzero(~apart & before[:len(data)]), np.flatnonzero(~apart & after[:len(data)]) + 1
+    return starts, ends, np.searchsorted(starts, offsets)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.llm import bpe, cover_tree, html_text, language_id, mixing, near_duplicates, permutation_index, \
-    repeats, sharding, token_counts
+from tallyrisk.llm import bpe, cover_tree, fingerprints, hard_negatives, html_text, language_id, mixing, \
+    near_duplicates, permutation_index, repeats, resampling, sharding, token_counts
 from tallyrisk.llm.batches import kept_for_reuse, text_bytes
 
 CONTEXT_TOKENS = 1024
@@ -100,3 +100,27 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(
         "doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def labelled_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, among all rows with a label.
+
+    Every seventh row counts under the next label, as if it had been mislabelled.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words and more so that they resemble the benchmark's texts."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    drawn = resampling.resample(docs, table(spark, folder, "benchmark"), percent=10, least_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose fingerprints of three-word runs differ by steps of at most two bits."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return fingerprints.simhash_groups(docs, width=3, bits=2).select(
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

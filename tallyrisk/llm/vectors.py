@@ -13,8 +13,9 @@ BLOCK_ROWS, QUERY_ROWS = 4096, 1024
 FOUND = "query_id long, vec_id long, score double"
 
 
-def usable(vectors: DataFrame, vector: str = "embedding", ident: str = "vec_id", zero: bool = True) -> DataFrame:
-    """(vec_id, vector) of rows that can be compared.
+def usable(vectors: DataFrame, vector: str = "embedding", ident: str = "vec_id", zero: bool = True,
+           keep: tuple[str, ...] = ()) -> DataFrame:
+    """(vec_id, vector) of rows that can be compared, and the columns to ``keep``.
 
     Left out are null ids and vectors, vectors with a null, NaN or infinite
     component, those of another length than most, and with ``zero=False`` all
@@ -22,7 +23,7 @@ def usable(vectors: DataFrame, vector: str = "embedding", ident: str = "vec_id",
     """
     x = F.col(vector)
     sound = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    rows = vectors.select(F.col(ident).cast("long").alias("vec_id"), x.alias("vector")).where(
+    rows = vectors.select(F.col(ident).cast("long").alias("vec_id"), x.alias("vector"), *keep).where(
         F.col("vec_id").isNotNull() & (F.size(x) > 0) & sound)
     if not zero:
         rows = rows.where(F.exists("vector", lambda v: v != 0))
@@ -30,19 +31,24 @@ def usable(vectors: DataFrame, vector: str = "embedding", ident: str = "vec_id",
     return rows.where(F.size("vector") == (common.n if common else 0))
 
 
-def distinct_enough(rows: DataFrame, k: int) -> DataFrame:
-    """Of rows with equal vectors the ``k`` + 1 smallest ids: no answer of ``k`` rows needs more."""
-    order = Window.partitionBy("vector").orderBy("vec_id")
-    return rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k + 1).drop("_n")
+def distinct_enough(rows: DataFrame, k: int, *same: str) -> DataFrame:
+    """Of rows with equal vectors (and equal in ``same``) the ``k`` + 1 smallest ids: no answer of ``k`` rows needs more.
+
+    Rows that repeat an id with its vector count once.
+    """
+    order = Window.partitionBy("vector", *same).orderBy("vec_id")
+    few = rows.withColumn("_n", F.dense_rank().over(order)).where(F.col("_n") <= k + 1).drop("_n")
+    return few.dropDuplicates(["vector", *same, "vec_id"])
 
 
-def matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long vectors as a matrix of doubles."""
+def matrix(column: pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
+    """A column of equally long vectors as a matrix, of doubles if not said otherwise."""
     flat = column.combine_chunks()
-    return np.asarray(flat.flatten(), np.float64).reshape(len(flat), -1)
+    return np.asarray(flat.flatten(), kind).reshape(len(flat), -1)
 
 
-def search_blocks(rows: DataFrame, queries: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+def search_blocks(rows: DataFrame, queries: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table],
+                  schema: str = FOUND) -> DataFrame:
     """Run ``search`` on every block of rows with every block of queries; the best found come from ``best``."""
     blocks = lambda df, n: max(1, -(-df.count() // n))
     row_blocks, query_blocks = blocks(rows, BLOCK_ROWS), blocks(queries, QUERY_ROWS)
@@ -51,7 +57,7 @@ def search_blocks(rows: DataFrame, queries: DataFrame, search: Callable[[pa.Tabl
     left = rows.withColumn("_row_block", own(row_blocks)).withColumn("_query_block", every(query_blocks))
     right = queries.withColumn("_query_block", own(query_blocks)).withColumn("_row_block", every(row_blocks))
     keys = ["_row_block", "_query_block"]
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, FOUND)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, schema)
 
 
 def found_table(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.Table:
