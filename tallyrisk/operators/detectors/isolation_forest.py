@@ -12,7 +12,7 @@ Fit
 
 Score
     The node table is broadcast (bounded as above) and every row is scored
-    in Arrow batches by ``mapInPandas``, walking all trees at once with
+    in Arrow batches of its vector alone, walking all trees at once with
     NumPy. Path length is depth plus ``c(leaf size)``; the raw score is
     ``-2^(-mean path / c(m))``, lower is stranger.
 
@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -198,10 +199,12 @@ def sample_trees(df: DataFrame, key: str, trees: int, m: int, n: int, seed: int)
 
 def fit_forest(df: DataFrame, key: str = "subscriber_id", trees: int = 200, max_samples: int = 256,
                seed: int = 42) -> tuple[pd.DataFrame, int]:
-    """Grow the forest on the standardised vectors ``z``; returns (node table, m)."""
+    """Grow the forest on the standardised vectors ``z``; returns (node table, m).
+
+    Without rows the forest is one leaf of size 0."""
     n = df.count()
     if n == 0:
-        raise ValueError("cannot fit an isolation forest on no rows")
+        return pd.DataFrame([(0, 0, -1, 0.0, -1, -1, 0, 0)], columns=[f.name for f in NODE_SCHEMA.fields]), 0
     m = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(m))) if m > 1 else 0
     ship_code()
@@ -217,35 +220,31 @@ def fit_forest(df: DataFrame, key: str = "subscriber_id", trees: int = 200, max_
 
 def raw_scores(spark: SparkSession, df: DataFrame, forest: Forest, vector_col: str = "z",
                out: str = "raw_score") -> DataFrame:
-    """Add the raw isolation score of each row (Arrow batches, broadcast forest)."""
+    """Add the raw isolation score of each row. Only the vectors pass through Python, in Arrow batches."""
     ship_code()
     bc = spark.sparkContext.broadcast(forest.to_arrays())
-    fields = df.schema.fields + [T.StructField(out, T.DoubleType())]
-    schema = T.StructType(fields)
 
-    def score(batches):
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         f = Forest.from_arrays(bc.value)
-        for pdf in batches:
-            if len(pdf) == 0:
-                pdf[out] = pd.Series(dtype=float)
-                yield pdf
-                continue
-            X = np.asarray(pdf[vector_col].tolist(), dtype=float)
-            pdf[out] = f.score(X)
-            yield pdf
+        for z in batches:
+            yield pd.Series(f.score(np.asarray(z.tolist(), dtype=float)) if len(z) else [], dtype=float)
 
-    return df.mapInPandas(score, schema)
+    return df.withColumn(out, F.pandas_udf(score, "double")(F.col(vector_col)))
 
 
 def fit_isolation_model(spark: SparkSession, df: DataFrame, scaler: Scaler, key: str = "subscriber_id",
                         trees: int = 200, max_samples: int = 256, contamination: float = 0.01,
                         seed: int = 42) -> tuple[IsolationModel, DataFrame]:
     """Fit the forest on ``z`` and derive the cut-off and score bounds from the
-    training scores. Returns the model and the scored training rows."""
+    training scores. Returns the model and the scored training rows.
+
+    A model fitted on no rows calls every row ordinary: fraud score 0, no flag."""
     nodes, m = fit_forest(df, key, trees, max_samples, seed)
     forest = Forest.from_nodes(nodes, m)
     scored = raw_scores(spark, df, forest)
     scored = scored.persist()
+    if m == 0:
+        return IsolationModel(scaler, nodes, m, -2.0, -2.0, -1.0, contamination), scored
     q = exact_quantiles(scored, ["raw_score"], [contamination])["raw_score"]
     model = IsolationModel(scaler, nodes, m, float(q[contamination]), float(q["min"]), float(q["max"]),
                            contamination)

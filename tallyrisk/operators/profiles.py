@@ -12,7 +12,7 @@ sums are taken as ``BIGINT`` bytes and converted once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.parsing import utc_time
@@ -99,8 +99,27 @@ def window_profiles(state: DataFrame) -> DataFrame:
         KEY, *[F.col(f"w_{c}").alias(c) for c in ("dl_t", "ul_t", "us_t", "mx_t", "n")]))
 
 
-def profiles_from_partials(state: DataFrame) -> DataFrame:
-    """Serving profiles from the additive state of :func:`serving_partials`."""
+def running_partials(sessions: DataFrame, day: Column) -> DataFrame:
+    """Serving-profile state of every subscriber after each day on which it has sessions.
+
+    ``day`` says on which day a session counts; rows without one are left out.
+    Sessions are first summed per subscriber and day, so the running sums pass
+    over one row per day, however busy the subscriber is. Columns: ``day``,
+    ``new_sessions`` of that day, and the state up to and including it.
+    """
+    ticks = serving_ticks()
+    rows = sessions.select(KEY, day.alias("day"), *[c.alias(n) for n, c in ticks.items()])
+    daily = rows.where(usable_key() & F.col("day").isNotNull()).groupBy(KEY, "day").agg(
+        F.sum("dl_t").alias("dl_t"), F.sum("ul_t").alias("ul_t"), F.sum("us_t").alias("us_t"),
+        F.max("us_t").alias("mx_t"), F.count(F.lit(1)).alias("new_sessions"))
+    so_far = Window.partitionBy(KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        KEY, "day", "new_sessions", *[F.sum(c).over(so_far).alias(c) for c in ("dl_t", "ul_t", "us_t")],
+        F.max("mx_t").over(so_far).alias("mx_t"), F.sum("new_sessions").over(so_far).alias("n"))
+
+
+def profiles_from_partials(state: DataFrame, *keep: str) -> DataFrame:
+    """Serving profiles from the additive state of :func:`serving_partials`, with the columns to ``keep``."""
     total = from_ticks4(F.col("us_t"))
     return state.select(
         KEY,
@@ -110,6 +129,7 @@ def profiles_from_partials(state: DataFrame) -> DataFrame:
         r4(total / F.col("n").cast("double")).alias("avg_usage_mb"),
         from_ticks4(F.col("mx_t")).alias("max_usage_mb"),
         F.col("n").cast("long").alias("Number_of_sessions"),
+        *keep,
     )
 
 

@@ -33,6 +33,7 @@ from tallyrisk.operators.ensemble import ensemble_decision
 from tallyrisk.operators.incremental import affected_history, unscored_sessions
 from tallyrisk.operators.validation import validate_profiles
 from tallyrisk.plans import scoring
+from tallyrisk.plans.models import current_model, publish_model
 from tallyrisk.sources.exports import enrich_sessions, export_csv
 from tallyrisk.sources.imports import import_sessions
 from tallyrisk.sources.schemas import PROFILE_FEATURES
@@ -383,11 +384,18 @@ def _stored_model(spark):
     return None
 
 
-def _model(spark, sessions):
-    stored = _stored_model(spark)
-    if stored is not None:
-        return stored
+def _model(spark, sessions, store: Store | None = None):
+    """The store's current model or the one the session names; else a newly fitted one, which becomes current."""
+    known = (current_model(store) if store else None) or _stored_model(spark)
+    if known is not None:
+        return known
     model, _ = scoring.train_serving_model(spark, sessions)
+    return _published(store, model)
+
+
+def _published(store: Store | None, model: iforest.IsolationModel) -> iforest.IsolationModel:
+    if store and model.sample_size:
+        publish_model(store, model)
     return model
 
 
@@ -398,26 +406,28 @@ def _write_summaries(store: Store, result: scoring.RunResult) -> None:
 
 def _scored_period(spark: SparkSession, base_dir: str, start, end, store: Store) -> scoring.RunResult:
     sessions = _sessions(spark, base_dir)
-    state = prof.serving_partials_with_window(sessions, start, end).persist()
-    model = _stored_model(spark)
-    if model is None:
+    model, profiles = current_model(store) or _stored_model(spark), None
+    if model is None:  # only then are sessions outside the period read
+        state = prof.serving_partials_with_window(sessions, start, end).persist()
         model, _ = scoring.train_model_on_profiles(spark, prof.profiles_from_partials(
             state.select("subscriber_id", "dl_t", "ul_t", "us_t", "mx_t", "n")))
+        _published(store, model)
+        profiles = prof.window_profiles(state)
     return scoring.score_period(spark, sessions, start, end, model, store, profile_store=_store(spark, base_dir),
-                                period_profiles=prof.window_profiles(state))
+                                period_profiles=profiles)
 
 
 def score_period_job(spark: SparkSession, base_dir: str, start: dt.datetime = DEFAULT_PERIOD[0],
-                     end: dt.datetime = DEFAULT_PERIOD[1]) -> DataFrame:
-    """Flagship: fit the serving model on all sessions (or load the one named by
-    ``tallyrisk.model.path``), then profile, score, decide, store and summarise
-    the subscribers active in [start, end].
+                     end: dt.datetime = DEFAULT_PERIOD[1], store: Store | None = None) -> DataFrame:
+    """Flagship: fit the serving model on all sessions (or load the current one of
+    ``store`` or the one named by ``tallyrisk.model.path``), then profile, score,
+    decide, store and summarise the subscribers active in [start, end].
 
     The model's training profiles (all sessions) and the period's profiles
     come from one scan and one aggregate. The summaries are written beside the
     scored rows.
     """
-    store = run_store(spark, "score_period")
+    store = store or run_store(spark, "score_period")
     result = _scored_period(spark, base_dir, start, end, store)
     _write_summaries(store, result)
     return result.scored
@@ -440,20 +450,24 @@ def period_report_metrics_job(spark: SparkSession, base_dir: str, start=DEFAULT_
     return summaries.metric_table(result.predictions).select("metric", shown.alias("value"))
 
 
-def score_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_batch_job(spark: SparkSession, base_dir: str, store: Store | None = None) -> DataFrame:
     """Score the whole session table as one batch (no subscriber filter, no paging), store and summarise."""
     sessions = _sessions(spark, base_dir)
-    store = run_store(spark, "score_batch")
-    result = scoring.score_batch(spark, sessions, _model(spark, sessions), store, profile_store=_store(spark, base_dir))
+    store = store or run_store(spark, "score_batch")
+    result = scoring.score_batch(spark, sessions, _model(spark, sessions, store), store, profile_store=_store(spark, base_dir))
     _write_summaries(store, result)
     return result.scored.select("subscriber_id", *scoring.SCORED_COLUMNS)
 
 
-def score_incremental_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Re-score subscribers with unprocessed sessions over their whole history and record the processed ids."""
-    sessions = _sessions(spark, base_dir)
-    result = scoring.score_incremental(spark, sessions, _log(spark, base_dir), _model(spark, sessions),
-                                       run_store(spark, "score_incremental"), profile_store=_store(spark, base_dir))
+def score_incremental_job(spark: SparkSession, base_dir: str, store: Store | None = None) -> DataFrame:
+    """Re-score subscribers with unprocessed sessions over their whole history and record the processed ids.
+
+    Pass the same ``store`` to every run: it remembers the processed ids, the profiles and the model, so a run
+    without new sessions returns no rows.
+    """
+    sessions, store = _sessions(spark, base_dir), store or run_store(spark, "score_incremental")
+    result = scoring.score_incremental(spark, sessions, _log(spark, base_dir), _model(spark, sessions, store), store,
+                                       profile_store=_store(spark, base_dir))
     return result.scored.select(*SCORE_COLUMNS)
 
 

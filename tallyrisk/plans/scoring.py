@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from tallyrisk.config import cut_lineage, new_run_id
 from tallyrisk.functions.parsing import utc_time
 from tallyrisk.functions.rounding import r4
+from tallyrisk.functions.usage import INPUT, OUTPUT, TOTAL
 from tallyrisk.operators import summaries
 from tallyrisk.operators.detectors import isolation_forest as iforest
 from tallyrisk.operators.detectors.standardize import feature_columns, fit_scaler, transform
 from tallyrisk.operators.ensemble import decision, final_raw, final_score
-from tallyrisk.operators.profiles import serving_profiles, usable_key
+from tallyrisk.operators.profiles import profiles_from_partials, running_partials, serving_profiles, usable_key
 from tallyrisk.operators.ranking import rank_rows
 from tallyrisk.operators.rules import SHIPPED_RULES, RuleSet, profile_payload, score_rules
+from tallyrisk.sources.imports import stage_import
 from tallyrisk.sources.schemas import PROFILE_FEATURES
 from tallyrisk.sources.stores import Store, stamp_predictions, upsert_profiles
 
@@ -94,12 +96,12 @@ def score_profiles(spark: SparkSession, profiles: DataFrame, model: iforest.Isol
     )
 
 
-def prediction_rows(scored: DataFrame, document_id: str | None = None) -> DataFrame:
-    """The prediction-log projection of scored rows."""
+def prediction_rows(scored: DataFrame, document_id: str | None = None, *keep: str) -> DataFrame:
+    """The prediction-log projection of scored rows, with the columns to ``keep``."""
     return scored.select(
         F.lit(document_id).cast("string").alias("document_id"), "subscriber_id", "is_fraud", "label",
         "rule_score", "fraud_score", "ml_score", "raw_score", "final_score", "decision",
-        "triggered_rules", "model_version",
+        "triggered_rules", "model_version", *keep,
     )
 
 
@@ -213,9 +215,9 @@ def score_incremental(spark: SparkSession, sessions: DataFrame, log: DataFrame,
     processed yet, and record every new record id as processed.
 
     Processed ids are the decimal ``document_id`` values of ``log`` plus the
-    store's ledger of committed runs. The run's predictions and ledger rows
-    are written under one run id and become visible together when the run is
-    committed, so a failed run is simply run again: it neither loses nor
+    store's ledger of committed runs. The run's profiles, predictions and ledger
+    rows are written under one run id and become visible together when the run
+    is committed, so a failed run is simply run again: it neither loses nor
     double-counts sessions. An immediate second run finds nothing new.
     """
     from tallyrisk.operators.incremental import affected_subscribers, unscored_sessions
@@ -234,10 +236,65 @@ def score_incremental(spark: SparkSession, sessions: DataFrame, log: DataFrame,
         base = store.read_current("profile_store", profile_store)
         snapshot = store.write_snapshot("profile_store",
                                         upsert_profiles(base, scored.select("subscriber_id", *PROFILE_FEATURES)),
-                                        run_id)
+                                        run_id, pending=True)
     preds = stamp_predictions(prediction_rows(scored), created_at, run_id)
     store.write_run("prediction_log", preds, run_id)
     store.write_run("ledger", pending.select("record_id").distinct(), run_id)
     store.commit(run_id)
     preds = spark.read.parquet(f"{store.path('prediction_log')}/run_id={run_id}")
     return RunResult(run_id, created_at, scored, preds, snapshot)
+
+
+def import_and_score(spark: SparkSession, raw: DataFrame, sessions: DataFrame, model: iforest.IsolationModel,
+                     store: Store, profile_store: DataFrame | None = None, rule_set: RuleSet = SHIPPED_RULES,
+                     created_at: dt.datetime | None = None) -> RunResult:
+    """Import raw export lines and re-score every subscriber that they touch over its whole history.
+
+    Accepted lines join the store's imported sessions, rejected ones its
+    quarantine. A touched subscriber's profile covers its rows in ``sessions``
+    and all its imported lines. ``scored`` carries ``new_sessions``, the lines
+    that this run added.
+
+    Lines, profiles and predictions become visible together, when the run is
+    committed. A run that stops halfway leaves nothing visible and is simply run
+    again; a second run over the same lines finds none that are new.
+    """
+    run_id = new_run_id()
+    created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    before = store.read_committed("imported_sessions")
+    stage_import(raw, store, run_id)
+    added = spark.read.parquet(f"{store.path('imported_sessions')}/run_id={run_id}")
+    counters = ["subscriber_id", TOTAL, INPUT, OUTPUT]
+    everything = sessions.select(*counters).unionByName(added.select(*counters))
+    if before is not None:
+        everything = everything.unionByName(before.select(*counters))
+    touched = added.where(usable_key()).groupBy("subscriber_id").agg(F.count(F.lit(1)).alias("new_sessions"))
+    # Profiles are aggregated before the join, so a busy subscriber's sessions never meet in one task.
+    profiles = serving_profiles(everything).join(touched, "subscriber_id")
+    scored = _persist_run(spark, store, run_id, score_profiles(spark, profiles, model, rule_set))
+    snapshot = None
+    if profile_store is not None:
+        base = store.read_current("profile_store", profile_store)
+        updated = upsert_profiles(base, scored.select("subscriber_id", *PROFILE_FEATURES))
+        snapshot = store.write_snapshot("profile_store", updated, run_id, pending=True)
+    path = store.write_run("prediction_log", stamp_predictions(prediction_rows(scored), created_at, run_id), run_id)
+    store.commit(run_id)
+    return RunResult(run_id, created_at, scored, spark.read.parquet(path), snapshot)
+
+
+def backfill_daily_scores(spark: SparkSession, sessions: DataFrame, model: iforest.IsolationModel, store: Store,
+                          rule_set: RuleSet = SHIPPED_RULES) -> RunResult:
+    """Score each subscriber on every day on which sessions of it were loaded, from all that was loaded by then.
+
+    ``scored`` has one row per subscriber and ``load_day``. The day's predictions
+    carry the end of that day as their time. Sessions without a load date count
+    on no day.
+    """
+    run_id = new_run_id()
+    state = running_partials(sessions, F.to_date("load_date"))
+    profiles = profiles_from_partials(state, "day", "new_sessions").withColumnRenamed("day", "load_day")
+    scored = _persist_run(spark, store, run_id, score_profiles(spark, profiles, model, rule_set))
+    day_end = F.date_add("load_day", 1).cast("timestamp_ntz")
+    preds = stamp_predictions(prediction_rows(scored, None, "load_day"), day_end, run_id).drop("load_day")
+    path = store.write_run("prediction_log", preds, run_id)
+    return RunResult(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), scored, spark.read.parquet(path))

@@ -88,6 +88,16 @@ def coerce_sessions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def stage_import(raw: DataFrame, store: Store, run_id: str, replace: bool = False) -> DataFrame:
+    """Write what ``import_sessions`` adds under ``run_id``, without committing it; returns all accepted rows."""
+    accepted, rejected = coerce_sessions(raw)
+    current = None if replace else store.read_committed("imported_sessions")
+    new = accepted if current is None else accepted.join(current.select("line_id"), "line_id", "left_anti")
+    store.write_run("imported_sessions", new, run_id)
+    store.write_run("import_quarantine", rejected, run_id)
+    return accepted
+
+
 def import_sessions(spark: SparkSession, raw: DataFrame, store: Store, run_id: str,
                     replace: bool = False) -> DataFrame:
     """Append the accepted rows of ``raw`` to the store's typed session table and
@@ -96,10 +106,6 @@ def import_sessions(spark: SparkSession, raw: DataFrame, store: Store, run_id: s
     Lines whose id is already in the table are not added again, so importing
     the same files twice adds nothing. The import becomes visible when its
     run is committed. Returns the accepted rows of this import."""
-    accepted, rejected = coerce_sessions(raw)
-    current = None if replace else store.read_committed("imported_sessions")
-    new = accepted if current is None else accepted.join(current.select("line_id"), "line_id", "left_anti")
-    store.write_run("imported_sessions", new, run_id)
-    store.write_run("import_quarantine", rejected, run_id)
+    accepted = stage_import(raw, store, run_id, replace)
     store.commit(run_id, replaces="imported_sessions" if replace else None)
     return accepted

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.parsing import utc_time
@@ -53,11 +53,11 @@ class Store:
 
     # ---------------------------------------------------------- snapshots
     def versions(self, table: str) -> list[str]:
-        done = []
-        for name in list_dirs(self.spark, self.path(table)):
-            if name.startswith("v=") and exists(self.spark, f"{self.path(table)}/{name}/_SUCCESS"):
-                done.append(name)
-        return done
+        """Complete snapshots, oldest first; those written by a run that must be committed count from then on."""
+        names = [d for d in list_dirs(self.spark, self.path(table)) if d[:2] in ("v=", "p=")]
+        done = self.committed() if any(d.startswith("p=") for d in names) else set()
+        names = [d for d in names if d.startswith("v=") or d.split("_", 1)[1] in done]
+        return sorted((d for d in names if exists(self.spark, f"{self.path(table)}/{d}/_SUCCESS")), key=lambda d: d[2:])
 
     def current(self, table: str) -> str | None:
         """Path of the newest complete snapshot of ``table``, or None."""
@@ -68,10 +68,12 @@ class Store:
         cur = self.current(table)
         return self.spark.read.parquet(cur) if cur else default
 
-    def write_snapshot(self, table: str, df: DataFrame, version: str) -> str:
-        """Write ``df`` as a new snapshot; never touches the snapshot being read."""
+    def write_snapshot(self, table: str, df: DataFrame, version: str, pending: bool = False) -> str:
+        """Write ``df`` as a new snapshot; never touches the snapshot being read.
+
+        A ``pending`` one is named after its run and stays hidden until that run is committed."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        path = f"{self.path(table)}/v={stamp}_{version}"
+        path = f"{self.path(table)}/{'p' if pending else 'v'}={stamp}_{version}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -152,13 +154,14 @@ def replace_profiles(current: DataFrame | None, updates: DataFrame, drop: bool =
     return both.withColumn("_replaced", replaced).where(F.col("_new") | ~F.col("_replaced")).select(*names)
 
 
-def stamp_predictions(df: DataFrame, created_at: dt.datetime, run_id: str,
+def stamp_predictions(df: DataFrame, created_at: dt.datetime | Column, run_id: str,
                       period: tuple | None = None) -> DataFrame:
-    """Stamp one run's predictions with one UTC time, the period bounds and ids."""
+    """Stamp one run's predictions with one UTC time (or a time of their own), the period bounds and ids."""
     start, end = period if period else (None, None)
+    at = created_at if isinstance(created_at, Column) else utc_time(created_at)
     return df.withColumns({
-        "prediction_id": F.xxhash64(F.lit(run_id), F.col("subscriber_id")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)),
-        "created_at": utc_time(created_at),
+        "prediction_id": F.xxhash64(F.lit(run_id), F.col("subscriber_id"), at).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)),
+        "created_at": at,
         "period_start": utc_time(start),
         "period_end": utc_time(end),
     })
