@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions.usage import INPUT, OUTPUT, lookup_usage, mb, from_ticks4
 from tallyrisk.functions.rounding import bytes_to_ticks4
-from tallyrisk.operators.ranking import rank_rows
+from tallyrisk.operators.ranking import number_rows, rank_rows
 
 
 def first_distinct(df: DataFrame, key: str, count: int) -> DataFrame:
@@ -140,3 +140,27 @@ def subscriber_lookup(sessions: DataFrame, log: DataFrame, ids: Sequence[str], n
         "subscriber_id", F.lit("prediction").alias("source"), "rank", F.col("prediction_id").alias("item_id"),
         F.col("created_at").alias("at"), F.lit(None).cast("double").alias("usage_mb"), "decision", "final_score")
     return s.unionByName(p)
+
+
+#: Rows that one task compares with their predecessors.
+STRETCH = 100_000
+
+
+def decision_changes(log: DataFrame) -> DataFrame:
+    """Every logged prediction whose decision differs from the same subscriber's one before it.
+
+    Rows without a decision and those of missing subscribers don't count. All
+    rows are put in order of subscriber and time and cut into stretches of equal
+    length, each beginning with the last row of the one before. So a subscriber
+    with very many predictions is spread over many tasks.
+    """
+    rows = log.where(F.col("decision").isNotNull() & (F.col("subscriber_id") != "UNKNOWN")).select(
+        "prediction_id", "subscriber_id", "decision", "created_at")
+    numbered = number_rows(rows, F.asc("subscriber_id"), F.asc("created_at"), F.asc("prediction_id"), into="_at")
+    own = F.floor(F.col("_at") / STRETCH)
+    stretches = F.when(F.col("_at") % STRETCH == STRETCH - 1, F.array(own, own + 1)).otherwise(F.array(own))
+    before = F.lag(F.struct("subscriber_id", "decision", "created_at")).over(Window.partitionBy("_stretch").orderBy("_at"))
+    return numbered.withColumn("_stretch", F.explode(stretches)).withColumn("_before", before).where(
+        (F.col("_before.subscriber_id") == F.col("subscriber_id")) & (F.col("_before.decision") != F.col("decision"))).select(
+        "prediction_id", "subscriber_id", F.col("_before.decision").alias("previous_decision"), "decision",
+        F.col("_before.created_at").alias("previous_at"), F.col("created_at").alias("changed_at"))

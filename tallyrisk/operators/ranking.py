@@ -3,7 +3,9 @@
 * With a limit ``n`` the rank is ``row_number() <= n`` over the group; Spark
   applies the limit per group inside every map task before the shuffle, so a
   hot group sends at most ``n`` rows per task.
-* Without a limit every row needs its rank. The first order column is cut
+* Without a limit and without groups, rows are dealt to partitions by range
+  (:func:`number_rows`), whose number follows the table.
+* Without a limit but with groups every row needs its rank in its group. The first order column is cut
   into quantile buckets (edges from one approximate-quantile pass), rows are
   numbered within (group, bucket), and each bucket adds the row counts of
   the group's earlier buckets (a small count table with a running sum). A
@@ -36,6 +38,8 @@ def rank_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[tuple[st
         w = Window.partitionBy(*group_cols).orderBy(*_order(order)) if group_cols else \
             Window.orderBy(*_order(order))
         return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= F.lit(n))
+    if not group_cols:
+        return number_rows(df, *_order(order), into=rank_col)
     first, asc = order[0]
     key = F.col(first)
     probs = [i / buckets for i in range(1, buckets)]
@@ -72,11 +76,11 @@ def number_rows(df: DataFrame, *order: Column, into: str = "rank") -> DataFrame:
     one row per partition.
     """
     within = F.monotonically_increasing_id()  # the partition, then 33 bits for the row's place in it
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", within)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", within)
     # The ranges come from a sample, so a task that runs again must find the same ones.
-    ranged = cut_lineage(ranged).withColumn("_range", F.shiftright("_at", 33))
+    ranged = cut_lineage(ranged).withColumn("_range", F.shiftright("_row", 33))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")
-    place = F.col("_at").bitwiseAND(F.lit(2**33 - 1)) + F.col("_before") + 1
+    place = F.col("_row").bitwiseAND(F.lit(2**33 - 1)) + F.col("_before") + 1
     return ranged.join(F.broadcast(counts.select("_range", before.alias("_before"))), "_range").withColumn(
-        into, place).drop("_at", "_range", "_before")
+        into, place).drop("_row", "_range", "_before")

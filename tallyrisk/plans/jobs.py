@@ -19,7 +19,7 @@ from tallyrisk.config import checkpoint_dir, new_run_id, store_dir
 from tallyrisk.functions.parsing import utc_time
 from tallyrisk.functions.usage import (INPUT, OUTPUT, lookup_usage, mb, notebook_usage, offline_usage,
                                        serving_download, serving_upload, serving_usage)
-from tallyrisk.operators import lookups, profiling, summaries
+from tallyrisk.operators import backtests, lookups, profiling, summaries
 from tallyrisk.operators import profiles as prof
 from tallyrisk.operators import rules as rl
 from tallyrisk.operators.detectors import isolation_forest as iforest
@@ -369,6 +369,16 @@ def consensus_rule_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "triggered_rules", "hard_block")
 
 
+def evaluate_rule_sets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored rule set on the labelled rows: alarms, precision, recall and ROC-AUC.
+
+    Each rule's own firings, and the share of them that are fraud, are written beside the result.
+    """
+    rows, sets = read_table(spark, base_dir, "training_rows"), list(_rules(spark, base_dir).values())
+    run_store(spark, "evaluate_rule_sets").write_run("rule_firings", backtests.rule_firings(rows, sets), new_run_id())
+    return backtests.evaluate_rule_sets(rows, sets)
+
+
 # ------------------------------------------------------------------ scoring
 
 # Session setting naming a stored serving model (written by save_model); when
@@ -532,6 +542,11 @@ def validate_profiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected.select("subscriber_id", "reasons")
 
 
+def decision_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every time a subscriber's decision changed from one logged scoring to the next."""
+    return lookups.decision_changes(_log(spark, base_dir))
+
+
 # ------------------------------------------------------------------ detectors
 
 def _detector_rows(spark, base_dir):

@@ -6,7 +6,7 @@ from tallyrisk.operators.detectors.dbscan import dbscan_noise
 from tallyrisk.operators.detectors.elliptic import chi2_quantile, fit_elliptic
 from tallyrisk.operators.detectors.lof import fit_lof, lof_novelty
 from tallyrisk.operators.detectors.neighbours import knn
-from tallyrisk.operators.detectors.ocsvm import fit_ocsvm
+from tallyrisk.operators.detectors.ocsvm import OcsvmFit, fit_ocsvm, scores
 
 
 def points(spark, n=180, outliers=4, seed=3, dims=6):
@@ -97,15 +97,43 @@ def test_forest_sampling_is_bounded_and_seeded(spark):
     assert sorted(map(tuple, a[["tree", "subscriber_id"]].values)) == sorted(map(tuple, b[["tree", "subscriber_id"]].values))
 
 
-def test_elliptic_and_ocsvm_flag_planted_outliers(spark):
+def test_elliptic_flags_planted_outliers(spark):
     df, ids, X = points(spark)
     planted = {s for s, x in zip(ids, X) if x.mean() > 4}
     _, ee = fit_elliptic(df, contamination=0.03)
-    flagged = {r.subscriber_id for r in ee.where("label = 1").collect()}
-    assert planted <= flagged
-    _, svm = fit_ocsvm(spark, df, nu=0.03, steps=10)
-    flagged = {r.subscriber_id for r in svm.where("label = 1").collect()}
-    assert len(planted & flagged) >= len(planted) - 1
+    assert planted <= {r.subscriber_id for r in ee.where("label = 1").collect()}
+
+
+def exact_svm(X, nu):
+    """One-class SVM scores and offset on the full kernel, by moving weight between the most unequal pair."""
+    K = np.exp(-((X[:, None] - X) ** 2).sum(-1) / (X.shape[1] * X.var()))
+    most = 1 / (nu * len(X))
+    a = np.full(len(X), 1 / len(X))
+    score = K @ a
+    while True:
+        i = int(np.where(a < most, score, np.inf).argmin())
+        j = int(np.where(a > 0, score, -np.inf).argmax())
+        if score[j] - score[i] < 1e-6 * score[i]:
+            return score, (score[i] + score[j]) / 2, a @ K @ a
+        move = min((score[j] - score[i]) / max(K[i, i] + K[j, j] - 2 * K[i, j], 1e-12), most - a[i], a[j])
+        a[i], a[j] = a[i] + move, max(a[j] - move, 0.0)
+        score += move * (K[i] - K[j])
+
+
+def test_svm_agrees_with_the_exact_kernel_solution(spark):
+    df, ids, X = points(spark, n=600, outliers=20)
+    for nu in (0.1, 0.03):
+        raw, rho, value = exact_svm(X, nu)
+        exact = set(ids[raw < rho * (1 - 1e-3)])
+        fit, scored = fit_ocsvm(spark, df, nu=nu)
+        got = scored.toPandas().set_index("subscriber_id").loc[ids]
+        assert fit.gap < 1e-3 and fit.rho == pytest.approx(rho, rel=0.02)
+        assert np.allclose(got.raw_score, raw, atol=0.03 * rho)
+        flagged = set(got.index[got.label == 1])
+        assert len(flagged) <= nu * len(X) + 1
+        assert len(flagged & exact) >= 0.7 * len(flagged | exact)
+        again = OcsvmFit.from_frame(fit.to_frame(spark))
+        assert scores(spark, df, again).toPandas().set_index("subscriber_id").loc[ids].label.equals(got.label)
 
 
 def test_chi2_quantiles():
