@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrisk.config import new_run_id
+from tallyrisk.operators.detectors.stored import fit_detectors, load_detectors, save_detectors, vote_with_fits
+from tallyrisk.operators.profiles import training_profiles
 from tallyrisk.plans import jobs, scoring
 from tallyrisk.plans.models import current_model, publish_model
 from tallyrisk.sources.stores import Store
@@ -61,3 +64,13 @@ def backfill_daily_scores_job(spark: SparkSession, base_dir: str, store: Store |
     result = scoring.backfill_daily_scores(spark, sessions, jobs._model(spark, sessions, store), store)
     return result.scored.select("subscriber_id", "load_day", "new_sessions", "Number_of_sessions", "total_usage_mb",
                                 *_DECISION)
+
+
+def vote_with_stored_detectors_job(spark: SparkSession, base_dir: str, store: Store | None = None) -> DataFrame:
+    """Fit four detectors on the first two weeks, and flag the profiles of the last two with the stored fits."""
+    sessions = read_table(spark, base_dir, "usage_sessions")
+    store = store or jobs.run_store(spark, "vote_with_stored_detectors")
+    path = f"{store.path('detectors')}/run_id={new_run_id()}"
+    profiles = lambda period: training_profiles(jobs._in_period(sessions, period))
+    save_detectors(spark, fit_detectors(spark, profiles(jobs.CALIBRATION_PERIOD)), path)
+    return vote_with_fits(spark, profiles(jobs.SCORED_PERIOD), load_detectors(spark, path))

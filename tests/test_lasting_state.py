@@ -1,13 +1,15 @@
 """Runs that go on from what earlier runs left in the same store."""
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from helpers import T0, sessions_df
+from tallyrisk.operators.detectors import stored
 from tallyrisk.plans import history_jobs, jobs, scoring
 from tallyrisk.plans.models import current_model, publish_model
 from tallyrisk.operators.profiles import serving_profiles
-from tallyrisk.sources.schemas import PROFILE_STORE, RAW_SESSION_ROWS
+from tallyrisk.sources.schemas import PROFILE_STORE, PROFILES, RAW_SESSION_ROWS
 from tallyrisk.sources.stores import Store
 
 DAY = dt.timedelta(days=1)
@@ -115,3 +117,20 @@ def test_scoring_no_sessions_gives_no_rows(spark, scratch_dir):
     assert jobs.score_batch_job(spark, scratch_dir, store=store).count() == 0
     assert jobs.score_period_job(spark, scratch_dir, store=store).count() == 0
     assert current_model(store) is None
+
+
+def test_stored_detectors_judge_rows_one_by_one(spark, scratch_dir):
+    rng = np.random.default_rng(4)
+    made = lambda n, scale, name: [(f"{name}{i:03d}", *(float(v) for v in np.abs(rng.normal(10, 2, 5)) * scale), 5 + i % 4)
+                                   for i in range(n)]
+    table = lambda rows: spark.createDataFrame(rows, PROFILES)
+    fits = stored.fit_detectors(spark, table(made(300, 1, "T")), trees=30)
+    stored.save_detectors(spark, fits, f"{scratch_dir}/fits")
+    rows = made(40, 1, "S") + made(3, 40, "FAR") + [("PART", None, 1.0, 1.0, 1.0, 1.0, 3)]
+    votes = lambda rows, fits: {r.subscriber_id: tuple(r) for r in stored.vote_with_fits(spark, table(rows), fits).collect()}
+    again = stored.load_detectors(spark, f"{scratch_dir}/fits")
+    got = votes(rows, again)
+    assert len(got) == 43 and got == votes(rows, fits)
+    assert all(got[f"FAR{i:03d}"][1:] == (1, 1, 1, 1, 4) for i in range(3))
+    assert sum(r[-1] > 0 for r in got.values()) < 20
+    assert votes(rows[:7] + rows[40:41], again) == {k: got[k] for k in [r[0] for r in rows[:7] + rows[40:41]]}
