@@ -30,11 +30,16 @@ CONTAINERS = frozenset("article body div main section td".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 #: Elements that surround an article, and class, id or role words that hint at it.
-ASIDE_TAGS = frozenset("aside button dialog footer form head iframe menu nav object select".split())
+ASIDE_TAGS = frozenset("aside button dialog footer head iframe menu nav object select".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies disqus footer form masthead menu modal nav navbar navigation newsletter notice popup "
     "promo promoted related replies share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Of these, the ones that are also ordinary topics. They mark surroundings only where there is hardly any prose.
+TOPIC_WORDS = frozenset("banner breadcrumb breadcrumbs menu nav navbar navigation share sharing social widget".split())
+PROSE = 25
+#: Elements that hold running text; a class word on a span within them is about the text.
+TEXT_TAGS = frozenset("article blockquote code dd figcaption h1 h2 h3 h4 h5 h6 li main p pre td".split())
 
 
 class Hints:
@@ -44,26 +49,31 @@ class Hints:
         self.place: dict[int, tuple[tuple[int, ...], int]] = {}  # marked elements around it, article it is in or 0
         self.articles: dict[int, tuple[int, ...]] = {}  # marked elements around each article
         self.kept: set[int] = set()  # marked elements around a main element
+        self.topics: set[int] = set()  # marked elements that only a topic word marks
 
-    def surroundings(self, found: list[tuple[int, tuple[int, ...], int]]) -> set[int]:
-        """Marked elements to drop, given (characters outside links, marked elements, article) of each block.
+    def surroundings(self, found: list[tuple[int, int, tuple[int, ...], int]]) -> set[int]:
+        """Marked elements to drop, given (characters outside links, all characters, marked elements, article) of each block.
 
-        Kept are those around a main element or the page's largest article, and
+        Kept are those around a main element or the page's largest article,
         those with more than half of the text of their article, or of a page
-        without any. Small ones go first and no longer count as text: a long
+        without any, and those with prose that only a topic word marks. Small ones go first and no longer count as text: a long
         list of comments is not an article.
         """
         sizes, totals, free = dict.fromkeys(self.place, 0), dict.fromkeys([0, *self.articles], 0), 0
-        for size, marks, article in found:
+        linked = dict.fromkeys(self.topics, 0)
+        for size, length, marks, article in found:
             totals[article] += size
             free += 0 if marks else size
             for mark in marks:
                 sizes[mark] += size if self.place[mark][1] == article else 0
+                if mark in linked:
+                    linked[mark] += length - size
         largest = max(self.articles, key=lambda a: totals[a], default=0)
         # Within marked elements, articles smaller than the text outside are comments or teasers.
         if not totals[largest] or largest and self.articles[largest] and totals[largest] <= free:
             largest = 0
         kept = self.kept | set(self.articles.get(largest, ()))
+        kept |= {mark for mark, n in linked.items() if sizes[mark] >= max(PROSE, n) and self.place[mark][1]}
         dropped = set()
         for mark in sorted(self.place, key=lambda m: (sizes[m], -m)):
             around, article = self.place[mark]
@@ -83,7 +93,8 @@ def blocks(page: str) -> list[tuple[str, int, tuple[tuple[str, int], ...]]]:
     """
     hints = Hints()
     found = list(_all_blocks(page, hints))
-    dropped = hints.surroundings([(block[1], marks, article) for block, marks, article in found]) if hints.place else ()
+    dropped = hints.surroundings(
+        [(block[1], len(block[0]), marks, article) for block, marks, article in found]) if hints.place else ()
     return [block for block, marks, _ in found if not marks or dropped.isdisjoint(marks)]
 
 
@@ -135,8 +146,10 @@ def _all_blocks(page: str, hints: Hints) -> Iterator[tuple[tuple, tuple[int, ...
             names = {a[1].lower(): a[2] or a[3] or a[4] or "" for a in ATTRIBUTE.finditer(m[4])}
             words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower())) if names else set()
             in_article = any(open_[0] in ("article", "main") for open_ in stack)
-            marked = not words.isdisjoint(ASIDE_WORDS)
-            aside = tag in ASIDE_TAGS or tag == "header" and not in_article or tag in INLINE and marked
+            marked = tag == "form" or not words.isdisjoint(ASIDE_WORDS)
+            in_text = tag in INLINE and any(open_[0] in TEXT_TAGS for open_ in stack)
+            aside = tag in ASIDE_TAGS or tag == "header" and not in_article or tag in INLINE and marked and not in_text
+            marked = marked and not in_text
             general = ".".join(sorted(set(re.sub(r"\d+", "#", names.get("class", "")).split())))
             path = f"{stack[-1][2] if stack else ''}/{tag}" + (f".{general}" if general else "")
             stack.append((tag, aside, path, marks, article))
@@ -148,6 +161,8 @@ def _all_blocks(page: str, hints: Hints) -> Iterator[tuple[tuple, tuple[int, ...
                 article = number
             elif marked and not aside and tag not in ("html", "body", "article"):
                 hints.place[number] = marks, article
+                if tag != "form" and words.isdisjoint(ASIDE_WORDS - TOPIC_WORDS):
+                    hints.topics.add(number)
                 marks = (*marks, number)
             hidden += aside
             links += tag == "a"
@@ -190,13 +205,14 @@ def proposal(found: list[tuple[str, int, tuple[tuple[str, int], ...]]]) -> tuple
 
 
 def read(page: str, path: str | None) -> str:
-    """Text of the containers at ``path``, or at the page's own choice where it has none there."""
+    """Text of the containers at ``path``, or at the page's own choice where that has more than twice as much."""
     found = blocks(page)
-    for chosen in (path, proposal(found)[0]):
-        texts = [text for text, _, inside in found if any(chosen == p for p, _ in inside)]
-        if texts:
-            return "\n\n".join(texts)
-    return "\n\n".join(text for text, size, inside in found if size and not inside)
+    own, most = proposal(found)
+    at = lambda chosen: [(text, size) for text, size, inside in found if any(chosen == p for p, _ in inside)]
+    texts = at(path)
+    if not texts or 2 * sum(size for _, size in texts) < most:
+        texts = at(own)
+    return "\n\n".join(text for text, _ in texts or [(t, n) for t, n, inside in found if n and not inside])
 
 
 def main_text(pages: DataFrame, url: str = "url", page: str = "html", into: str = "text") -> DataFrame:

@@ -198,3 +198,48 @@ def test_wrappers_named_after_surroundings_keep_their_article():
     for page in pages:
         page = f"<html><body><nav>Home</nav>{page}<footer>End</footer></body></html>"
         assert html_text.read(page, html_text.proposal(html_text.blocks(page))[0]) == text.strip()
+
+
+def own_text(body):
+    page = f"<html><body>{body}</body></html>"
+    return html_text.read(page, html_text.proposal(html_text.blocks(page))[0])
+
+
+def test_articles_inside_a_form_are_kept():
+    text = "A sentence of the story. " * 12
+    search = "<form><label>Search this site</label><input name=q></form>"
+    assert own_text(f"<form id=aspnet>{search}<div class=main-text><p>{text}</p></div></form>") == text.strip()
+    assert own_text(f"{search}<article><p>{text}</p><form>Your address: <input></form></article>") == text.strip()
+
+
+def test_class_words_about_the_text_hide_nothing():
+    text = "A sentence of the story. " * 12
+    code = "<pre>x = 1 <span class='hljs-comment'># the first value</span></pre>"
+    for outer in ("article", "div"):
+        got = own_text(f"<{outer}><p>{text}</p>{code}<p>Prices <em class=ad>fell</em> again.</p></{outer}>")
+        assert got == f"{text.strip()}\n\nx = 1 # the first value\n\nPrices fell again."
+    topic = "<div class=social><p>The social effects were large and lasting.</p></div>"
+    share = "<div class=social><a href=/f>Share on one site</a> <a href=/t>Share on the other</a></div>"
+    assert own_text(f"<article><p>{text}</p>{topic}{share}</article>") == (
+        f"{text.strip()}\n\nThe social effects were large and lasting.")
+
+
+def test_a_hosts_path_does_not_replace_a_longer_article(spark):
+    text = "A sentence of the story. " * 12
+    usual = f"<body><div class=lead><p>{text}</p></div></body>"
+    other = f"<body><div class=lead><p>A short introduction.</p></div><div class=story><p>{text * 3}</p></div></body>"
+    rows = [(i, "http://h.example/", usual if i < 4 else other) for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.main_text(pages).collect()}
+    assert got[0] == text.strip() and (text * 3).strip() in got[4]
+
+
+def test_odd_pages(spark):
+    """Empty tables, a very long page, unclosed tags, and a column named like the result."""
+    schema = "page_id long, url string, html string, text string"
+    long = "<article>" + "<p>One more paragraph of many.</p>" * 60_000 + "</article>"
+    rows = [(1, None, long, "x"), (2, "::", "<div><p>Never closed <b>at all", "x"), (3, None, "", "x"), (3, None, "", "x")]
+    pages = spark.createDataFrame(rows, schema)
+    got = sorted((r.page_id, len(r.text)) for r in html_text.main_text(pages).collect())
+    assert got == [(1, 60_000 * 29 - 2), (2, 19), (3, 0), (3, 0)]
+    assert html_text.main_text(pages.limit(0)).count() == 0
