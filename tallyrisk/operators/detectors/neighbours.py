@@ -1,180 +1,207 @@
-"""Exact k-nearest neighbours over standardised vectors without pairing all rows.
-
-Rows are placed in cells of a grid over three blocking axes: the top three
-principal directions of the data (from one covariance aggregate; usage
-features are strongly correlated, so raw axes would crowd the diagonal
-cells). Bin edges are per-axis quantiles (one approximate-quantile pass), so
-cells hold similar numbers of rows even when usage is heavy-tailed. The
-projection is orthonormal, so a distance measured on the blocking axes
-never exceeds the full distance.
-
-Round 1: each query row is paired with the rows of the 27 cells around its
-own and keeps its ``k`` nearest (``row_number() <= k``, limited per group
-before the shuffle). The answer is exact when the k-th distance is no larger
-than the distance from the row to the edge of the searched block, because
-any row outside the block is at least that far on one axis alone.
-
-Round 2: rows not certified search exactly the cells that intersect the
-ball of their round-1 k-th distance (all cells if round 1 found fewer than
-``k`` candidates), which again is exact.
-
-Distances are Euclidean over all dimensions, summed in a fixed order; ties
-at equal distance are broken by the neighbour's id.
+"""Exact neighbour searches over standardised vectors without pairing all rows.
+
+A k-d tree cuts the space into cells: each cut halves its part along the widest
+dimension. The cuts come from a bounded sample, but every row is placed, and
+every cell knows the box around its rows. Rows with equal vectors are searched
+as one. A search visits the cells whose box lies within reach and compares whole
+blocks of vectors there; all others are never opened.
+
+Distances are Euclidean, summed in the order of the dimensions; ties go to the
+smaller id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_AXES = (0, 1, 2)
-BLOCK_COL = "_p"
-
-
-def principal_projection(df: DataFrame, vector_col: str, dims: int, k: int = 3) -> Column:
-    """The coordinates of ``vector_col`` on its top ``k`` principal directions
-    (6 x 6 covariance from one aggregate, eigenvectors on the driver)."""
-    exprs = [F.covar_pop(F.col(vector_col)[i], F.col(vector_col)[j]).alias(f"c{i}_{j}")
-             for i in range(dims) for j in range(i, dims)]
-    row = df.agg(*exprs).first()
-    cov = np.zeros((dims, dims))
-    for i in range(dims):
-        for j in range(i, dims):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    vals, vecs = np.linalg.eigh(cov)
-    top = vecs[:, np.argsort(vals)[::-1][:k]]
-    cols = []
-    for j in range(top.shape[1]):
-        total = None
-        for i in range(dims):
-            t = F.col(vector_col)[i] * F.lit(float(top[i, j]))
-            total = t if total is None else total + t
-        cols.append(total)
-    return F.array(*cols)
-
-
-def squared_distance(a: str, b: str, dims: int) -> Column:
-    """Sum of squared differences of two array columns, in dimension order."""
-    total = None
-    for i in range(dims):
-        d = F.col(a)[i] - F.col(b)[i]
-        total = d * d if total is None else total + d * d
-    return total
-
-
-def distance(a: str, b: str, dims: int) -> Column:
-    return F.sqrt(squared_distance(a, b, dims))
-
-
-def axis_edges(df: DataFrame, vector_col: str, axes: Sequence[int], bins: int) -> list[list[float]]:
-    """Sorted distinct inner bin edges of each blocking axis (quantiles)."""
-    if bins <= 1:
-        return [[] for _ in axes]
-    probs = [i / bins for i in range(1, bins)]
-    row = df.agg(*[F.percentile_approx(F.col(vector_col)[a], probs, 10000).alias(f"e{j}")
-                   for j, a in enumerate(axes)]).first()
-    return [sorted(set(float(v) for v in (row[f"e{j}"] or []))) for j in range(len(axes))]
-
-
-def bin_of(value: Column, edges: list[float]) -> Column:
-    """Index of the bin holding ``value``: the number of edges at or below it."""
-    b = F.lit(0)
-    for e in edges:
-        b = b + (value >= F.lit(e)).cast("int")
-    return b
-
-
-def _edge(edges: list[float], idx: Column, low: bool) -> Column:
-    """Lower edge of bin ``idx`` (``low``) or its upper edge; infinite beyond the ends."""
-    arr = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>")
-    n = len(edges)
-    # Bin b covers [edges[b-1], edges[b]); Spark arrays are 1-based in element_at.
-    pos = idx if low else idx + F.lit(1)
-    inf = F.lit(float("-inf") if low else float("inf"))
-    return F.when((pos >= F.lit(1)) & (pos <= F.lit(n)), F.element_at(arr, pos)).otherwise(inf)
-
-
-def _with_bins(df: DataFrame, vector_col: str, axes: Sequence[int], edges: list[list[float]]) -> DataFrame:
-    return df.withColumns({f"_b{j}": bin_of(F.col(vector_col)[a], edges[j]) for j, a in enumerate(axes)})
+from tallyrisk.config import cut_lineage, ship_code
+from tallyrisk.operators.joins import with_entry
+
+#: Rows a cell is to hold, most levels of cuts, and about how many rows place the cuts.
+CELL_ROWS, LEVELS, SAMPLE = 128, 14, 200_000
+#: Visitors that are compared with one cell's rows in a task, and distances computed at once.
+VISITORS, STEP = 50_000, 2**20
+
+
+class Cells:
+    """A k-d tree of ``levels`` cuts; children of node i are 2i + 1 and 2i + 2, the last level are the cells."""
+
+    def __init__(self, sample: np.ndarray, levels: int):
+        self.levels, self.inner = levels, 2**levels - 1
+        self.axis, self.cut = np.zeros(self.inner, int), np.full(self.inner, np.inf)
+        self.low = self.high = np.zeros((0, sample.shape[1]))  # no boxes without rows
+        parts = [sample]
+        for node in range(self.inner):
+            inside, parts[node] = parts[node], None
+            wide = np.ptp(inside, axis=0) if len(inside) else np.zeros(1)
+            if wide.max() > 0:
+                axis = int(wide.argmax())
+                values = np.sort(inside[:, axis])
+                cut = values[(len(values) - 1) // 2]
+                self.axis[node] = axis
+                self.cut[node] = cut if cut < values[-1] else values[values < cut][-1]
+            left = inside[:, self.axis[node]] <= self.cut[node]
+            parts += [inside[left], inside[~left]]
+
+    def cell_of(self, x: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(x), int)
+        for _ in range(self.levels):
+            node = 2 * node + 1 + (x[np.arange(len(x)), self.axis[node]] > self.cut[node])
+        return node - self.inner
+
+    def set_boxes(self, cell: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        """Take the boxes of the cells' rows; a part's box covers those of its halves. Empty ones are never near."""
+        shape = (2 * self.inner + 1, low.shape[1])
+        self.low, self.high = np.full(shape, np.inf), np.full(shape, -np.inf)
+        self.low[cell + self.inner], self.high[cell + self.inner] = low, high
+        for node in range(self.inner - 1, -1, -1):
+            pair = slice(2 * node + 1, 2 * node + 3)
+            self.low[node], self.high[node] = self.low[pair].min(0), self.high[pair].max(0)
+
+    def near(self, x: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, cell) for every cell whose box lies within ``reach`` of the row."""
+        row, node, level = np.arange(len(x) if len(self.low) else 0), np.zeros(len(x) if len(self.low) else 0, int), 0
+        while True:
+            gap = np.maximum(np.maximum(self.low[node] - x[row], x[row] - self.high[node]), 0)
+            close = np.sqrt((gap**2).sum(1)) <= reach[row] * (1 + 1e-9)
+            row, node = row[close], node[close]
+            if level == self.levels:
+                return row, node - self.inner
+            row, node, level = np.repeat(row, 2), np.repeat(2 * node + 1, 2), level + 1
+            node[1::2] += 1
+
+
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long vectors as a matrix."""
+    flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return np.asarray(flat.flatten(), float).reshape(len(flat), -1) if len(flat) else np.zeros((0, 1))
+
+
+def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Distance of every row of ``x`` to every row of ``y``."""
+    total = np.zeros((len(x), len(y)))
+    for a, b in zip(x.T, y.T, strict=True):
+        total += (a[:, None] - b) ** 2
+    return np.sqrt(total)
+
+
+@dataclass
+class Placed:
+    """Rows with a vector ``z``, each in its ``cell``."""
+    rows: DataFrame
+    cells: Cells
+
+    @staticmethod
+    def of(rows: DataFrame) -> Placed:
+        ship_code()
+        count, vector = rows.count(), F.col("z")
+        draw = F.pmod(F.xxhash64("z"), F.lit(max(1, count // SAMPLE))) == 0
+        sample = matrix(rows.where(draw).select("z").distinct().toArrow()["z"])
+        sample = sample[np.lexsort(sample.T)] if len(sample) else np.zeros((0, 1))
+        cells = Cells(sample, min(LEVELS, max(0, int(np.ceil(np.log2(max(count, 1) / CELL_ROWS))))))
+        placed = cut_lineage(rows.withColumn("cell", cell_column(cells)))
+        dims = range(sample.shape[1])
+        boxes = placed.groupBy("cell").agg(
+            F.array(*[F.min(vector[i]) for i in dims]).alias("low"), F.array(*[F.max(vector[i]) for i in dims]).alias("high"))
+        boxes = boxes.toArrow()  # one row per cell
+        if len(boxes):
+            cells.set_boxes(boxes["cell"].to_numpy(), matrix(boxes["low"]), matrix(boxes["high"]))
+        return Placed(placed, cells)
+
+
+def cell_column(cells: Cells) -> Column:
+    @F.arrow_udf("int")
+    def cell(z: pa.Array) -> pa.Array:
+        return pa.array(cells.cell_of(matrix(z)) if len(z) else [], pa.int32())
+    return cell(F.col("z"))
+
+
+def visits(asked: DataFrame, cells: Cells,
+           skip: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Each row of ``asked`` (with ``z`` and ``reach``) once for every cell within its reach that ``skip`` doesn't name."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 2048):
+                part = batch.slice(i, 2048)
+                row, cell = cells.near(matrix(part["z"]), part["reach"].to_numpy(zero_copy_only=False))
+                wanted = ~skip(part, row, cell)
+                taken = part.take(pa.array(row[wanted]))
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cell[wanted], pa.int32())], [*names, "cell"])
+
+    names = [c for c in asked.columns if c != "cell"]
+    schema = ", ".join([f"{c} {asked.schema[c].dataType.simpleString()}" for c in names] + ["cell int"])
+    return cut_lineage(asked.select(*names).mapInArrow(run, schema))
+
+
+def compare(placed: DataFrame, visitors: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table],
+            schema: str) -> DataFrame:
+    """Run ``search`` on every cell's rows with its visitors; a much visited cell is sent to several tasks."""
+    crowds = visitors.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("parts"))
+    crowds = F.broadcast(crowds)  # one row per cell
+    left = placed.join(crowds, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    right = visitors.join(crowds, "cell").withColumn("part", F.pmod(F.xxhash64("z"), F.col("parts")).cast("int")).drop("parts")
+    right = right.select(*[F.col(c).alias(c) for c in right.columns])  # tells its columns from those of the same table on the left
+    return left.groupBy("cell", "part").cogroup(right.groupBy("cell", "part")).applyInArrow(search, schema)
+
+
+def nearest_of_vectors(asked: DataFrame, placed: Placed, k: int) -> DataFrame:
+    """(q, nid, dist, nrank): the ``k`` nearest placed rows of each vector, named ``q``."""
+    def search(data: pa.Table, visitors: pa.Table) -> pa.Table:
+        names, ids, far_ = [], [], []
+        if len(data) and len(visitors):
+            data = data.sort_by("nid")
+            x, y, most = matrix(visitors["z"]), matrix(data["z"]), min(k, len(data))
+            step = max(1, STEP // len(y))
+            for i in range(0, len(x), step):
+                far = distances(x[i:i + step], y)
+                row, at = np.nonzero(far <= np.partition(far, most - 1, axis=1)[:, most - 1:most])
+                order = np.lexsort((at, far[row, at], row))
+                row, at = row[order], at[order]
+                best = np.arange(len(row)) - np.searchsorted(row, row) < k
+                names.append(i + row[best])
+                ids.append(at[best])
+                far_.append(far[row[best], at[best]])
+        chosen = lambda column, at: column.take(pa.array(np.concatenate([*at, np.empty(0, int)])))
+        return pa.table({"q": chosen(visitors["q"], names), "nid": chosen(data["nid"], ids),
+                         "dist": np.concatenate([*far_, np.empty(0)])})
+
+    kind = placed.rows.schema["nid"].dataType.simpleString()
+    schema = f"q {kind}, nid {kind}, dist double"
+    at_home = asked.select("q", "z").withColumn("cell", cell_column(placed.cells))
+    home = cut_lineage(compare(placed.rows, at_home, search, schema))
+    # The k-th distance within the own cell bounds where nearer rows can still be.
+    reach = home.groupBy("q").agg(F.when(F.count("*") >= k, F.max("dist")).alias("reach"))
+    open_ = at_home.join(reach, "q", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
+    cells = placed.cells
+    others = visits(open_, cells, lambda part, row, cell: cells.cell_of(matrix(part["z"]))[row] == cell)
+    found = home.unionByName(compare(placed.rows, others, search, schema))
+    rank = F.row_number().over(Window.partitionBy("q").orderBy("dist", "nid"))
+    return found.withColumn("nrank", rank).where(F.col("nrank") <= k)
 
 
 def knn(queries: DataFrame, data: DataFrame, k: int, key: str = "subscriber_id", vector_col: str = "z",
-        dims: int = 6, exclude_self: bool = True, axes: Sequence[int] = DEFAULT_AXES,
-        cell_rows: int = 32) -> DataFrame:
-    """The ``k`` nearest data rows of every query row.
+        exclude_self: bool = True) -> DataFrame:
+    """The ``k`` nearest data rows of every query row: (key, nid, dist, nrank).
 
-    Returns (key, nid, dist, nrank): ``nid`` is the neighbour's key, ``nrank``
-    its 1-based position by (distance, id). With ``exclude_self`` a data row
-    with the query's key is skipped.
+    ``nid`` is the neighbour's key, ``nrank`` its 1-based position by (distance,
+    id). With ``exclude_self`` a data row with the query's key is skipped. Of
+    equal vectors only the smallest ids can be among the nearest.
     """
-    n = data.count()
-    proj = principal_projection(data, vector_col, dims, len(axes))
-    data = data.select(key, vector_col, proj.alias(BLOCK_COL)).persist()
-    queries = queries.select(key, vector_col, proj.alias(BLOCK_COL))
-    bins = max(1, int(round((n / max(cell_rows, 1)) ** (1.0 / len(axes)))))
-    edges = axis_edges(data, BLOCK_COL, axes, bins)
-    nb = len(axes)
-    d = _with_bins(data.select(F.col(key).alias("nid"), F.col(vector_col).alias("nz"), BLOCK_COL), BLOCK_COL, axes,
-                   edges).drop(BLOCK_COL)
-    d = d.withColumnsRenamed({f"_b{j}": f"_c{j}" for j in range(nb)})
-    q = _with_bins(queries, BLOCK_COL, axes, edges)
-
-    def pair(cands: DataFrame) -> DataFrame:
-        cond = [cands[f"_c{j}"] == d[f"_c{j}"] for j in range(nb)]
-        joined = cands.join(d, cond, "inner")
-        if exclude_self:
-            joined = joined.where(F.col("nid") != F.col(key))
-        joined = joined.withColumn("dist", distance(vector_col, "nz", dims))
-        w = Window.partitionBy(key).orderBy("dist", "nid")
-        return joined.withColumn("nrank", F.row_number().over(w)).where(F.col("nrank") <= F.lit(k))
-
-    # Round 1: the 27 (3^axes) cells around the row's own cell.
-    near = q
-    for j in range(nb):
-        near = near.withColumn(f"_c{j}", F.explode(F.sequence(F.col(f"_b{j}") - 1, F.col(f"_b{j}") + 1)))
-    first = pair(near).select(key, vector_col, BLOCK_COL, *[f"_b{j}" for j in range(nb)], "nid", "dist", "nrank")
-    first = first.persist()
-    margin = None
-    for j, a in enumerate(axes):
-        x = F.col(BLOCK_COL)[a]
-        lo = _edge(edges[j], F.col(f"_b{j}") - 1, True)
-        hi = _edge(edges[j], F.col(f"_b{j}") + 1, False)
-        m = F.least(x - lo, hi - x)
-        margin = m if margin is None else F.least(margin, m)
-    kth = first.where(F.col("nrank") == F.lit(k)).select(key, F.col("dist").alias("_kd"), margin.alias("_m"))
-    certified = kth.where(F.col("_kd") <= F.col("_m")).select(key)
-    done = first.join(certified, key, "left_semi")
-    # Round 2: rows not certified search every cell meeting the ball of their k-th distance.
-    radius = kth.select(key, "_kd")
-    todo = q.join(certified, key, "left_anti").join(radius, key, "left")
-    far = todo
-    for j, a in enumerate(axes):
-        x = F.col(BLOCK_COL)[a]
-        r = F.col("_kd")
-        lo = F.when(r.isNull(), F.lit(0)).otherwise(bin_of(x - r, edges[j]))
-        hi = F.when(r.isNull(), F.lit(len(edges[j]))).otherwise(bin_of(x + r, edges[j]))
-        far = far.withColumn(f"_c{j}", F.explode(F.sequence(lo, hi)))
-    second = pair(far.drop("_kd")).select(key, vector_col, BLOCK_COL, *[f"_b{j}" for j in range(nb)], "nid", "dist",
-                                          "nrank")
-    out = done.unionByName(second)
-    return out.select(key, "nid", "dist", "nrank")
-
-
-def fixed_radius_counts(df: DataFrame, eps: float, key: str = "subscriber_id", vector_col: str = "z",
-                        dims: int = 6, axes: Sequence[int] = DEFAULT_AXES) -> DataFrame:
-    """Pairs (key, nid, dist) of rows within ``eps`` of each other (each row with
-    itself included), found in the 27 cells of side ``eps`` around each row."""
-    nb = len(axes)
-    cells = df.select(key, vector_col).withColumns(
-        {f"_b{j}": F.floor(F.col(vector_col)[a] / F.lit(eps)).cast("long") for j, a in enumerate(axes)})
-    d = cells.select(F.col(key).alias("nid"), F.col(vector_col).alias("nz"),
-                     *[F.col(f"_b{j}").alias(f"_c{j}") for j in range(nb)])
-    near = cells
-    for j in range(nb):
-        near = near.withColumn(f"_q{j}", F.explode(F.sequence(F.col(f"_b{j}") - 1, F.col(f"_b{j}") + 1)))
-    cond = [near[f"_q{j}"] == d[f"_c{j}"] for j in range(nb)]
-    pairs = near.join(d, cond, "inner").withColumn("dist", distance(vector_col, "nz", dims))
-    return pairs.where(F.col("dist") <= F.lit(eps)).select(key, "nid", "dist")
+    most = k + exclude_self
+    rank = F.row_number().over(Window.partitionBy("z").orderBy("nid"))
+    rows = data.select(F.col(key).alias("nid"), F.col(vector_col).alias("z")).withColumn("_n", rank)
+    placed = Placed.of(cut_lineage(rows.where(F.col("_n") <= most).drop("_n")))
+    asked = queries.select(key, F.col(vector_col).alias("z"))
+    vectors = cut_lineage(asked.groupBy("z").agg(F.min(key).alias("q"), F.count("*").alias("n")))
+    near = nearest_of_vectors(vectors, placed, most).groupBy("q").agg(
+        F.sort_array(F.collect_list(F.struct("nrank", "nid", "dist"))).alias("near"))  # at most k + 1 each
+    entries = cut_lineage(vectors.join(near, "q").select("z", "n", "near"))
+    others = F.filter("near", lambda x: x["nid"] != F.col(key)) if exclude_self else F.col("near")
+    return with_entry(asked, entries, "z").select(key, F.posexplode(F.slice(others, 1, k))).select(
+        key, "col.nid", "col.dist", (F.col("pos") + 1).alias("nrank"))

@@ -24,7 +24,7 @@ from tallyrisk.operators import profiles as prof
 from tallyrisk.operators import rules as rl
 from tallyrisk.operators.detectors import isolation_forest as iforest
 from tallyrisk.operators.detectors import votes as vt
-from tallyrisk.operators.detectors.dbscan import dbscan_noise
+from tallyrisk.operators.detectors.dbscan import dbscan_clusters, dbscan_noise
 from tallyrisk.operators.detectors.elliptic import fit_elliptic
 from tallyrisk.operators.detectors.lof import fit_lof, lof_novelty
 from tallyrisk.operators.detectors.ocsvm import fit_ocsvm
@@ -579,6 +579,12 @@ def elliptic_envelope_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("subscriber_id", "raw_score", "margin", "label")
 
 
+def dbscan_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density cluster of every complete notebook profile (radius 0.7, 10 rows); -1 and 'Anomaly' for noise."""
+    status = F.when(F.col("cluster") == -1, "Anomaly").otherwise("Normal").alias("status")
+    return dbscan_clusters(_detector_rows(spark, base_dir)).select("subscriber_id", "cluster", status)
+
+
 def dbscan_noise_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Core and noise flags of every complete notebook profile (radius 0.7, 10 rows)."""
     return dbscan_noise(_detector_rows(spark, base_dir))

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from tallyrisk.operators.detectors import isolation_forest as iforest
-from tallyrisk.operators.detectors.dbscan import dbscan_noise
+from tallyrisk.operators.detectors import neighbours
+from tallyrisk.operators.detectors.dbscan import dbscan_clusters, dbscan_noise
 from tallyrisk.operators.detectors.elliptic import chi2_quantile, fit_elliptic
 from tallyrisk.operators.detectors.lof import fit_lof, lof_novelty
 from tallyrisk.operators.detectors.neighbours import knn
@@ -35,10 +36,11 @@ def brute_lof(X, ids, k, novelty=False):
     return D, nb, kd
 
 
-def test_knn_matches_brute_force(spark):
+def test_knn_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 12)
     df, ids, X = points(spark)
     D, nb, _ = brute_lof(X, ids, 7)
-    got = knn(df, df, 7, cell_rows=8).toPandas()
+    got = knn(df, df, 7).toPandas()
     idx = {s: i for i, s in enumerate(ids)}
     for s, grp in got.groupby("subscriber_id"):
         assert [idx[x] for x in grp.sort_values("nrank")["nid"]] == nb[idx[s]]
@@ -71,6 +73,34 @@ def test_dbscan_matches_brute_force(spark):
     assert (got.is_core.to_numpy() == core).all()
     assert (got.is_noise.to_numpy() == noise).all()
     assert core.sum() > 10 and noise.sum() >= 4
+    assert dbscan_noise(df.limit(5)).where("is_noise and not is_core").count() == 5 and dbscan_noise(df.limit(0)).count() == 0
+
+
+def test_clusters_match_brute_force(spark, monkeypatch):
+    """Two dense groups, a chain between two others, borders within reach of two clusters, repeats and noise."""
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 8)
+    rng = np.random.default_rng(6)
+    middles = np.array([[0, 0, 0], [5, 0, 0], [0, 5, 0], [0, 9, 0], [1.3, 0, 0]])
+    X = np.vstack([m + rng.normal(0, 0.25, (60, 3)) for m in middles] + [np.c_[np.zeros(60), np.linspace(5, 9, 60), np.zeros(60)]]
+                  + [rng.uniform(-3, 12, (40, 3))] + [np.full((12, 3), 20.0)])
+    ids = np.array([f"S{i:03d}" for i in rng.permutation(len(X))])
+    D = np.sqrt(((X[:, None] - X) ** 2).sum(-1))
+    core = (D <= 0.7).sum(1) >= 10
+    label = ids.astype(object).copy()
+    label[~core] = None
+    while True:  # spread the smallest id over each chain of core rows
+        spread = [min(label[j] for j in np.flatnonzero(core & (D[i] <= 0.7))) if core[i] else None for i in range(len(X))]
+        if spread == label.tolist():
+            break
+        label = np.array(spread, object)
+    order = sorted({x for x in label if x})
+    want = {ids[i]: min((order.index(label[j]) for j in np.flatnonzero(core & (D[i] <= 0.7))), default=-1)
+            if not core[i] else order.index(label[i]) for i in range(len(X))}
+    df = spark.createDataFrame([(i, x) for i, x in zip(ids.tolist(), X.tolist())], "subscriber_id string, z array<double>")
+    got = dbscan_clusters(df).collect()
+    assert {r.subscriber_id: r.cluster for r in got} == want and len(order) >= 4
+    assert {r.subscriber_id: r.is_core for r in got} == dict(zip(ids, core.tolist()))
+    assert {r.cluster for r in dbscan_clusters(df.limit(5)).collect()} == {-1}
 
 
 def test_isolation_forest_flags_planted_outliers_and_reloads(spark, scratch_dir):
