@@ -9,10 +9,12 @@ the whole table; the driver sees one row per cell and pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrisk.llm.batches import kept_for_reuse
+from tallyrisk.operators.joins import with_entry
+from tallyrisk.operators.ranking import number_rows
 
 #: A coordinate has 24 bits for the value, then 36 of the text's hash, which order points of equal value.
 VALUE_BITS, HASH_BITS, PASS_BITS = 24, 36, 12
@@ -26,10 +28,12 @@ def with_size(docs: DataFrame, text: str = "text") -> DataFrame:
                              "text_hash": F.xxhash64(data)})
 
 
-def _as_number(column: Column) -> Column:
-    """Order-preserving number of a string's first five bytes; null is 0."""
-    head = F.rpad(F.hex(F.substring(F.coalesce(column, F.lit("")).cast("binary"), 1, 5)), 10, "0")
-    return F.conv(head, 16, 10).cast("double")
+def _numbered(points: DataFrame, column: str) -> DataFrame:
+    """Replace a metadata value by its place among all distinct ones, from 1; a null value counts as the empty one."""
+    points = points.withColumn(column, F.coalesce(F.col(column), F.lit("")))
+    values = points.groupBy(column).agg(F.count("*").alias("n"))
+    places = kept_for_reuse(number_rows(values, F.asc(column), into="_place"))
+    return with_entry(points, places, column).drop(column).withColumn(column, F.col("_place").cast("double")).drop("_place")
 
 
 def _medians(cells: DataFrame, wanted: dict[int, float]) -> dict[int, int]:
@@ -56,28 +60,28 @@ def _medians(cells: DataFrame, wanted: dict[int, float]) -> dict[int, int]:
     return low
 
 
-def shard_expression(points: DataFrame, dimensions: list[str], shards: int) -> Column:
-    """The shard of a point, as nested comparisons of its coordinates."""
-    cell = F.lit(0)
+def with_cells(points: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
+    """Add ``cell``, the shard of each point. Every level of the tree is written before the next one is cut."""
     sizes = {0: shards}  # cells by their first shard, with how many shards they are to become
+    points = points.withColumn("cell", F.lit(0))
+    of_cell = lambda known: F.create_map(*(F.lit(x) for pair in known.items() for x in pair))[F.col("cell")]
     while any(n > 1 for n in sizes.values()):
         split = {c: n for c, n in sizes.items() if n > 1}
-        placed = points.withColumn("cell", cell).where(F.col("cell").isin(*split))
+        placed = points.where(F.col("cell").isin(*split))
         spread = placed.groupBy("cell").agg(F.sum("weight").alias("weight"), *(
             (F.max(d) - F.min(d)).alias(d) for d in dimensions)).collect()
         if not spread:
             break
-        widest = {r.cell: max(dimensions, key=lambda d, r=r: r[d] >> HASH_BITS) for r in spread}
-        at = F.coalesce(*(F.when(F.col("cell") == c, F.col(d)) for c, d in widest.items()))
+        widest = {r.cell: max(range(len(dimensions)), key=lambda d, r=r: r[dimensions[d]] >> HASH_BITS) for r in spread}
+        at = F.array(*dimensions)[of_cell(widest)]
         cuts = _medians(placed.select("cell", "weight", at.alias("at")),
                         {r.cell: r.weight * (split[r.cell] // 2) / split[r.cell] for r in spread})
-        moved = cell
-        for c, cut in cuts.items():
-            moved = F.when((cell == c) & (F.col(widest[c]) >= cut), c + split[c] // 2).otherwise(moved)
-        cell = moved
+        beyond = at >= of_cell(cuts)
+        cell = F.when(beyond, F.col("cell") + of_cell({c: n // 2 for c, n in split.items()})).otherwise(F.col("cell"))
+        points = kept_for_reuse(points.withColumn("cell", cell))
         for c, n in split.items():
             sizes[c], sizes[c + n // 2] = n // 2, n - n // 2
-    return cell
+    return points
 
 
 def shard(docs: DataFrame, shards: int = 16, text: str = "text", order: str = "doc_id",
@@ -95,10 +99,12 @@ def shard(docs: DataFrame, shards: int = 16, text: str = "text", order: str = "d
     same = ["text_hash", "text_crc32", "size"]
     points = sized.groupBy(*same).agg(
         F.sum("size").alias("weight"), F.min(F.coalesce(F.col(order).cast("double"), F.lit(0.0))).alias("d_order"),
-        *(F.min(_as_number(F.col(c))).alias(f"d_{c}") for c in metadata)).withColumn("d_size", F.log2("size"))
+        *(F.min(F.col(c).cast("string")).alias(f"d_{c}") for c in metadata)).withColumn("d_size", F.log2("size"))
+    for c in metadata:
+        points = _numbered(kept_for_reuse(points), f"d_{c}")
     dimensions = [*(f"d_{c}" for c in metadata), "d_size", "d_order"]
     points = kept_for_reuse(_with_coordinates(points, same, dimensions))
-    placed = points.select(*same, shard_expression(points, dimensions, shards).cast("int").alias("shard"))
+    placed = with_cells(points, dimensions, shards).select(*same, F.col("cell").cast("int").alias("shard"))
     return number(sized.join(placed, same).drop("text_hash"), order)
 
 

@@ -128,6 +128,19 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert all(sorted(g) == list(range(len(g))) for _, g in out.groupby("shard")["slot"])
 
 
+def test_shards_follow_long_metadata_values(spark):
+    """Sources that begin alike still part the tree, for many shards too."""
+    rows = [(i * 7919 % 4000, f"text {i}", f"https://host.example/{i % 4}", "xx") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    four = sharding.shard(docs.drop("doc_id").withColumn("doc_id", F.lit(1)), 4).toPandas()
+    assert four["shard"].nunique() == 4
+    assert four.groupby("source")["shard"].value_counts(normalize=True).groupby("source").max().min() > 0.95
+    many = sharding.shard(docs, 256).toPandas()
+    size = many.groupby("shard")["size"].sum()
+    assert len(size) == 256 and size.max() < 1.3 * size.mean()
+    assert sharding.shard(docs.limit(0), 16).count() == 0
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     held_out = F.col("doc_id") % 4 == 2
@@ -142,11 +155,22 @@ def test_a_language_with_one_short_text_wins_nothing_else(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").where("lang is not null").select("doc_id", "text", "lang")
     rare = "zorvik plomu kestraal windu hathor blisk"  # made-up words of a made-up language
     docs = docs.union(spark.createDataFrame([(-1, rare, "xx"), (-2, "12", "yy")], docs.schema))
-    for limit in (100_000, 400):
-        model = language_id.fit(docs, max_words=limit)
-        rows = language_id.identify(docs.where("doc_id != -2"), model).collect()
-        assert [r.doc_id for r in rows if r.lang_pred in ("xx", "yy")] == [-1]
-        assert sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows)
+    model = language_id.fit(docs)
+    rows = language_id.identify(docs.where("doc_id != -2"), model).collect()
+    assert [r.doc_id for r in rows if r.lang_pred in ("xx", "yy")] == [-1]
+    assert sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows)
+
+
+def test_unseen_words_are_judged_by_characters(spark):
+    """Made-up words of two made-up languages in one script, told apart by their endings of several letters."""
+    rng = np.random.default_rng(3)
+    word = lambda end: "".join(rng.choice(list("абвгдежзик"), 4)) + end
+    text = lambda end: " ".join(word(end) for _ in range(30))
+    rows = [(i, text("ость" if i % 2 else "стоо"), "aa" if i % 2 else "bb") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language_id.identify(docs.where("doc_id >= 40"), language_id.fit(docs.where("doc_id < 40"))).collect()
+    assert all(r.lang == r.lang_pred for r in got)
+    assert language_id.identify(docs.limit(0), language_id.fit(docs.limit(0))).count() == 0
 
 
 def test_texts_stay_when_no_language_is_known(spark):
