@@ -1,7 +1,7 @@
 """Language identification by words first, then by shorter and shorter n-grams.
 
 A known word counts by its log frequency in each language. An unseen one counts
-by its longest n-grams that are known, from ``LONGEST`` bytes down to one.
+by its longest n-grams that are known, from ``LONGEST`` characters down to one.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyrisk.llm.batches import binary_array, flat, kept_for_reuse, prepare, ragged, slices, text_bytes
+from tallyrisk.llm.batches import binary_array, flat, prepare, ragged, slices, text_bytes
 from tallyrisk.llm.bpe import LETTER, character_classes, code_points
 
 LONGEST = 5
@@ -46,27 +46,33 @@ def evidence(counts: np.ndarray) -> np.ndarray:
 
 
 def grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(word number, key) of all n-grams of ``length`` bytes; a blank stands at both ends of a word."""
-    data, at = flat(words)
+    """(word number, key) of all n-grams of ``length`` characters; a blank stands at both ends of a word.
+
+    A key is a hash of the characters.
+    """
+    data, offsets = flat(words)
+    place, code = code_points(data) if len(data) else (np.empty(0, np.int64), np.empty(0, np.int64))
+    at = np.searchsorted(place, offsets)
     sizes = np.diff(at)
     starts = at[:-1] + 2 * np.arange(len(sizes))
-    padded = np.full(len(data) + 2 * len(sizes) + length, 32, np.uint64)
-    padded[ragged(starts + 1, sizes)] = data
+    padded = np.full(len(code) + 2 * len(sizes) + length, 32, np.uint64)
+    padded[ragged(starts + 1, sizes)] = code
     counts = np.maximum(sizes + 3 - length, 0)
     place = ragged(starts, counts)
     key = np.zeros(len(place), np.uint64)
     for k in range(length):
-        key = key << np.uint64(8) | padded[place + k]
+        key = (key ^ padded[place + k]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(29)
     return np.repeat(np.arange(len(sizes)), counts), key
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id",
-        rows_per_language: int = 2000, max_words: int = 100_000) -> Model:
+        rows_per_language: int = 2000) -> Model:
     """Learn from at most about ``rows_per_language`` texts of each language, chosen by a hash of ``order``.
 
-    At most ``max_words`` words are kept, each language's most frequent ones in
-    turn; n-grams are counted over the same words. Words seen once are left to
-    the n-grams, unless their language has far fewer words than the largest.
+    All their words are counted, and n-grams over the same words. Words seen
+    once are left to the n-grams, unless their language has far fewer words than
+    the largest.
     Rows without text or language are left out.
     """
     labelled = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
@@ -77,15 +83,9 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str
     share = F.create_map(*(F.lit(x) for k, n in known.items() for x in (k, min(1.0, rows_per_language / n))))
     chosen = labelled.where(F.pmod(F.xxhash64(order), F.lit(2**20)) < share[F.col(lang)] * 2**20)
     word = F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")
-    counts = kept_for_reuse(chosen.select(F.col(lang).alias("lang"), word).where("word != ''").groupBy(
-        "lang", "word").agg(F.count("*").alias("n")))
-    # A word's place in its language: after all more frequent ones, and anywhere among the equally frequent.
-    ties = counts.groupBy("lang", "n").agg(F.count("*").alias("ties"))
-    before = F.sum("ties").over(Window.partitionBy("lang").orderBy(F.desc("n"))) - F.col("ties")
-    place = F.col("before") + F.col("ties") * F.pmod(F.xxhash64("word"), F.lit(2**20)) / 2**20
-    placed = counts.join(F.broadcast(ties.select("*", before.alias("before"))), ["lang", "n"])
-    table = placed.groupBy("word").agg(F.min(place).alias("place"), F.collect_list(F.struct("lang", "n")).alias(
-        "seen")).orderBy("place", "word").limit(max_words).select("word", "seen").toArrow()
+    counts = chosen.select(F.col(lang).alias("lang"), word).where("word != ''").groupBy("word", "lang").agg(
+        F.count("*").alias("n"))
+    table = counts.groupBy("word").agg(F.collect_list(F.struct("lang", "n")).alias("seen")).orderBy("word").toArrow()
     words = table["word"].combine_chunks().cast(pa.binary())
     if not len(words):
         return nothing
