@@ -32,6 +32,8 @@ from tallyrisk.llm.bpe import LETTER, NUMBER, SPACE, Vocabulary, character_class
 CHUNK = 32
 MAX_STATES = 200_000
 PIECE_BYTES = 200_000
+#: Longer pieces, such as encoded data, are read one by one.
+LONG_PIECE = 5_000
 
 # Input classes of the piece transducer; the second half reads a text's first character.
 L, STMD, R, V, LL, E, N, O, QUOTE, BLANK, WHITE = range(11)
@@ -200,15 +202,26 @@ class CountingTransducer:
                             if (t := self.tokens.get(spelled)) is not None and self.fit(last, t))
         added = 1 - extra
         target = (*((s, last, e + added) for s, last, e in grown if s in self.beginnings), (b"", token, 0))
-        to = self.known.get(target)
-        if to is None:
-            to = self.known[target] = len(self.states)
-            self.states.append(target)
-        self.moves[byte, state] = to << 8 | added + 128
+        self.moves[byte, state] = self.number(target) << 8 | added + 128
+
+    def number(self, state: tuple) -> int:
+        """The number of a state, a new one if it isn't known."""
+        known = self.known.setdefault(state, len(self.states))
+        if known == len(self.states):
+            self.states.append(state)
+        return known
 
     def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Tokens of each non-empty piece; many pieces are read side by side."""
         out, i = np.empty(len(offsets) - 1, np.int64), 0
+        long = np.flatnonzero(np.diff(offsets) > LONG_PIECE)
+        for k in long.tolist():
+            out[k] = self.read_long(data[offsets[k]:offsets[k + 1]].tobytes())
+        if len(long):
+            short = np.diff(offsets) <= LONG_PIECE
+            sizes = np.diff(offsets)[short]
+            out[short] = self.count(data[np.repeat(short, np.diff(offsets))], np.r_[0, np.cumsum(sizes)])
+            return out
         while i < len(out):
             j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + PIECE_BYTES, "right")) - 1)
             self.make_room(int(offsets[j] - offsets[i]))
@@ -216,6 +229,22 @@ class CountingTransducer:
             i = j
         return out
 
+    def read_long(self, piece: bytes) -> int:
+        """Tokens of one long piece. States may be dropped on the way; the one it is in moves along."""
+        total, state = 0, self.states[0]
+        for i in range(0, len(piece), PIECE_BYTES):
+            self.make_room(PIECE_BYTES)
+            at, moves = self.number(state), self.moves
+            for byte in piece[i:i + PIECE_BYTES]:
+                move = int(moves[byte, at])
+                if not move:
+                    self.compile(at, byte)
+                    move = int(moves[byte, at])
+                total += (move & 255) - 128
+                at = move >> 8
+            state = self.states[at]
+        return total
+
     def read(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Tokens of pieces, longest first, one byte of each at a time."""
         lengths = np.diff(offsets)
