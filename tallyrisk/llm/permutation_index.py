@@ -66,22 +66,43 @@ class InvertedFiles:
         return total
 
 
+def needed_share(sample: np.ndarray, landmarks: np.ndarray, length: int, k: int, recall: float) -> float:
+    """Share of the best ranked rows that held ``recall`` of the true ``k`` nearest ones, tried within the sample."""
+    if len(sample) <= k:
+        return 1.0
+    orders, places = nearest_pivots(sample, landmarks, length), []
+    files = InvertedFiles(orders, len(landmarks))
+    for i in range(0, len(sample), max(1, len(sample) // 64)):
+        away = ((sample - sample[i]) ** 2).sum(1)
+        away[i] = np.inf
+        place = np.empty(len(sample))
+        place[np.argsort(-files.closeness(orders[i]), kind="stable")] = np.arange(len(sample))
+        places.append(place[np.argpartition(away, k)[:k]])
+    return float(np.quantile(np.concatenate(places), recall) + 1) / len(sample)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = 256, length: int = 128,
-            share: float = 0.06, least: int = 300) -> DataFrame:
+            recall: float = 0.98, least: int = 300) -> DataFrame:
     """The ``k`` nearest rows found for each query: (query_id, rank, vec_id, score).
 
     ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``; a row is no
     candidate for its own id. The score is the Euclidean distance in double
     precision; ties go to the smaller id. Every usable row is indexed; only the
-    landmarks come from a sample, of at most ``SAMPLE`` rows. In each block of rows, ``share``
-    of them, but at least ``least``, are measured. Rows and queries that can't
-    be compared (see ``usable``) and all-zero vectors take no part.
+    landmarks come from a sample, of at most ``SAMPLE`` rows. In each block of
+    rows the best ranked are measured, but at least ``least``. How many it takes
+    for ``recall`` of the true neighbours is found by brute force within the
+    sample, so vectors that permutations tell apart badly get more of them
+    measured. With ``recall=1`` every row is measured and the result is exact.
+    Rows and queries that can't be compared (see ``usable``) and all-zero
+    vectors take no part; repeated rows count once.
     """
     prepare()
     rows = usable(vectors, zero=False)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()["vector"]
-    landmarks = spread_out(np.array(sample.tolist(), np.float64), pivots)
+    sample = np.array(sample.tolist(), np.float64)
+    landmarks = spread_out(sample, pivots)
     length = min(length, len(landmarks))
+    share = 1.0 if recall >= 1 else needed_share(sample, landmarks, length, k, recall)
 
     def search(block: pa.Table, wanted: pa.Table) -> pa.Table:
         if not block.num_rows or not wanted.num_rows:
@@ -89,7 +110,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = 2
         x, ids = matrix(block["vector"]), block["vec_id"].to_numpy()
         q, query_ids = matrix(wanted["vector"]), wanted["vec_id"].to_numpy()
         files = InvertedFiles(nearest_pivots(x, landmarks, length), len(landmarks))
-        measured = min(len(x), max(least, int(share * len(x)), k + 1))
+        measured = min(len(x), max(least, int(np.ceil(share * len(x))), k + 1))
         out = []
         for query, query_id, order in zip(q, query_ids, nearest_pivots(q, landmarks, length), strict=True):
             near = np.argpartition(-files.closeness(order), measured - 1)[:measured]
@@ -99,4 +120,5 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int = 2
             out.append((np.full(len(top), query_id), ids[near][top], score[top]))
         return found_table(*map(np.concatenate, zip(*out, strict=True)))
 
-    return best(search_blocks(distinct_enough(rows, k), usable(queries, zero=False), search), k, largest=False)
+    return best(search_blocks(distinct_enough(rows, k), usable(queries, zero=False).dropDuplicates(), search), k,
+                largest=False)
