@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.llm.batches import prepare
-from tallyrisk.llm.vectors import best, distinct_enough, found_table, matrix, search_blocks, usable
+from tallyrisk.llm.vectors import FOUND, best, distinct_enough, found_table, matrix, search_blocks, usable
 
 LEAF = 256
 SAMPLE = 512
+#: The score of no row.
+NONE = np.iinfo(np.int64).min
 
 
 @dataclass
@@ -67,10 +69,10 @@ def bound(a: Node, b: Node) -> float:
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole numbers."""
-    if a.size and b.size and np.abs(a).max() * np.abs(b).max() * a.shape[1] >= 2**53:
+    """Exact inner products of whole numbers, as 64-bit integers."""
+    if a.size and b.size and float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] >= 2**53:
         return a.astype(np.int64) @ b.astype(np.int64).T
-    return a @ b.T
+    return (a @ b.T).astype(np.int64)
 
 
 def top_products(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray,
@@ -79,9 +81,9 @@ def top_products(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_i
 
     ``floor`` is a score that each query's k-th result is known to reach.
     """
-    scores = np.full((len(queries), k), -np.inf)
+    scores = np.full((len(queries), k), NONE)
     found = np.full((len(queries), k), -1, np.int64)
-    worst = floor.astype(np.float64)
+    worst = floor.copy()
     top, other = build(queries), build(rows)
     heap, turn = [(-bound(top, other), 0, top, other)], 0
     while heap:
@@ -89,11 +91,11 @@ def top_products(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_i
         if -most < worst[a.members].min():
             continue
         if not a.children and not b.children:
-            new = products(queries[a.members], rows[b.members]).astype(np.float64)
-            new[query_ids[a.members][:, None] == ids[b.members]] = -np.inf
+            new = products(queries[a.members], rows[b.members])
+            new[query_ids[a.members][:, None] == ids[b.members]] = NONE
             all_scores = np.hstack([scores[a.members], new])
             all_ids = np.hstack([found[a.members], np.broadcast_to(ids[b.members], new.shape)])
-            order = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
+            order = np.lexsort((all_ids, ~all_scores), axis=1)[:, :k]
             scores[a.members] = np.take_along_axis(all_scores, order, 1)
             found[a.members] = np.take_along_axis(all_ids, order, 1)
             worst[a.members] = np.maximum(worst[a.members], scores[a.members][:, -1])
@@ -103,7 +105,7 @@ def top_products(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_i
             pair = (a, child) if split is b else (child, b)
             turn += 1
             heapq.heappush(heap, (-bound(*pair), turn, *pair))
-    found[np.isneginf(scores)] = -1
+    found[scores == NONE] = -1
     return scores, found
 
 
@@ -112,13 +114,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
 
     ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``; components
     count as ``floor(scale * x)``. A row is no candidate for its own id; ties
-    go to the smaller id. Rows that can't be compared (see ``usable``) take no
+go to the smaller id. Scores must fit 64 bits. Repeated rows count once. Rows that can't be compared (see ``usable``) take no
     part. A fixed sample of the longest rows gives each query a first bound.
     """
     prepare()
     whole = F.transform("vector", lambda x: F.floor(x.cast("double") * scale).cast("double"))
     rows = distinct_enough(usable(vectors).withColumn("vector", whole), k)
-    wanted = usable(queries).withColumn("vector", whole)
+    wanted = usable(queries).withColumn("vector", whole).dropDuplicates()
     length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     first = rows.orderBy(length.desc(), "vec_id").limit(SAMPLE).toPandas()
     first_ids = first["vec_id"].to_numpy()
@@ -126,14 +128,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         if not block.num_rows or not asked.num_rows:
-            return found_table([], [], [])
+            return found_table([], [], np.empty(0, np.int64))
         x, q, query_ids = matrix(block["vector"]), matrix(asked["vector"]), asked["vec_id"].to_numpy()
-        known = products(q, first_rows).astype(np.float64)
-        known[query_ids[:, None] == first_ids] = -np.inf
-        floor = np.sort(known, 1)[:, -k] if known.shape[1] >= k else np.full(len(q), -np.inf)
+        known = products(q, first_rows)
+        known[query_ids[:, None] == first_ids] = NONE
+        floor = np.sort(known, 1)[:, -k] if known.shape[1] >= k else np.full(len(q), NONE)
         scores, ids = top_products(x, block["vec_id"].to_numpy(), q, query_ids, floor, k)
         query, place = np.nonzero(ids >= 0)
         return found_table(query_ids[query], ids[query, place], scores[query, place])
 
-    found = best(search_blocks(rows, wanted, search), k, largest=True)
-    return found.withColumn("score", F.col("score").cast("long"))
+    return best(search_blocks(rows, wanted, search, FOUND.replace("double", "long")), k, largest=True)

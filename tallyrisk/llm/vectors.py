@@ -62,7 +62,7 @@ def search_blocks(rows: DataFrame, queries: DataFrame, search: Callable[[pa.Tabl
 
 def found_table(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.Table:
     return pa.table({"query_id": pa.array(query_ids, pa.int64()), "vec_id": pa.array(ids, pa.int64()),
-                     "score": pa.array(scores, pa.float64())})
+                     "score": pa.array(scores, None if isinstance(scores, np.ndarray) else pa.float64())})
 
 
 def best(found: DataFrame, k: int, largest: bool) -> DataFrame:

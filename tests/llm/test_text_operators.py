@@ -130,7 +130,7 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
 
 def test_shards_follow_long_metadata_values(spark):
     """Sources that begin alike still part the tree, for many shards too."""
-    rows = [(i * 7919 % 4000, f"text {i}", f"https://host.example/{i % 4}", "xx") for i in range(4000)]
+    rows = [(i * 7919 % 4000, f"text {i:04d}", f"https://host.example/{i % 4}", "xx") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     four = sharding.shard(docs.drop("doc_id").withColumn("doc_id", F.lit(1)), 4).toPandas()
     assert four["shard"].nunique() == 4
@@ -267,3 +267,17 @@ def test_odd_pages(spark):
     got = sorted((r.page_id, len(r.text)) for r in html_text.main_text(pages).collect())
     assert got == [(1, 60_000 * 29 - 2), (2, 19), (3, 0), (3, 0)]
     assert html_text.main_text(pages.limit(0)).count() == 0
+
+
+def test_very_long_pieces_are_counted_in_bounded_memory(tokenizer, monkeypatch):
+    """Made-up runs of letters without any blank, as encoded data has them."""
+    with open(tokenizer, encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    monkeypatch.setattr(token_counts, "PIECE_BYTES", 20_000)
+    transducer = token_counts.CountingTransducer(vocabulary, max_states=3000)
+    rng, library = np.random.default_rng(0), Tokenizer.from_file(tokenizer)
+    texts = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), n)) for n in (150_000, 7, 6000, 40)] + ["acgt" * 40_000]
+    data = "".join(texts).encode()
+    counts = transducer.count(np.frombuffer(data, np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])])
+    assert counts.tolist() == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert transducer.moves.shape[1] <= 3000 + 2 * 20_000

@@ -41,3 +41,32 @@ def test_top_products_are_exact(vectors):
 def test_empty_tables(vectors):
     none = vectors[0].limit(0)
     assert permutation_index.nearest(none, none).count() == 0 and cover_tree.top_k(none, none).count() == 0
+
+
+def test_recall_for_vectors_that_are_hard_to_tell_apart():
+    x = np.random.default_rng(3).normal(size=(20_000, 256))
+    sample = x[:2048]
+    landmarks = permutation_index.spread_out(sample, 256)
+    share = permutation_index.needed_share(sample, landmarks, 128, 10, 0.98)
+    hits = 0
+    for start in range(0, 20_000, 4000):  # blocks, as tasks see them
+        block = x[start:start + 4000]
+        files = permutation_index.InvertedFiles(permutation_index.nearest_pivots(block, landmarks, 128), 256)
+        for i in range(0, 20_000, 1000):
+            away = ((x - x[i]) ** 2).sum(1)
+            away[i] = np.inf
+            true = np.argsort(away)[:10] - start
+            order = permutation_index.nearest_pivots(x[i:i + 1], landmarks, 128)[0]
+            near = np.argsort(-files.closeness(order))[:int(np.ceil(share * len(block)))]
+            hits += len(set(near) & set(true))
+    assert hits >= 0.9 * 200
+
+
+def test_repeated_rows_and_large_scores(spark):
+    big = [float(2**28), 1.0, 0.0]
+    rows = [(0, big), (0, big), (50, big), (1, [float(2**20), 3.0, 5.0]), (2, [1.0, 1.0, 1.0]), (2, [1.0, 1.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = cover_tree.top_k(df, df.where("vec_id = 0"), k=3, scale=1.0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(50, 2**56 + 1), (1, 2**48 + 3), (2, 2**28 + 1)]
+    near = permutation_index.nearest(df, df.where("vec_id = 0"), k=3).orderBy("rank").collect()
+    assert [(r.vec_id, r.rank) for r in near] == [(50, 1), (1, 2), (2, 3)]
