@@ -1,20 +1,25 @@
 """Mixing sources to target word counts by entropy balancing.
 
-Each source has a target; among all document rates that meet the targets, the
-balanced ones stay closest to the corpus in relative entropy over its words.
-They have the form ``exp(dual of the source)``. Newton steps on the convex
-dual run for all sources side by side, and the rates are rounded into whole
-copies. Everything is a DataFrame expression.
+Each source has a target. Among all rates of 0 to 2 copies per document that
+meet the targets, the balanced ones stay closest to one copy each in relative
+entropy, in which a document counts by its words over their logarithm. Their
+odds are exponentially tilted: ``rate / (2 - rate) = exp(dual * log(1 + words))``,
+so a source that is to grow takes more of its long documents, and one that is to
+shrink gives them up first. The duals solve a convex problem by Newton steps,
+each of which sums rates over all documents. The rates are then rounded into
+whole copies. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrisk.llm.batches import WORD
+from tallyrisk.llm.batches import WORD, kept_for_reuse
 
-NEWTON_STEPS = 60
+NEWTON_STEPS = 40
+#: A dual moves by no more than this in one step, and is settled within the second number.
+LONGEST_STEP, SETTLED = 0.5, 1e-9
 #: Rows of one size are numbered in so many independent parts.
 PARTS = 64
 
@@ -50,43 +55,64 @@ def source_targets(sized: DataFrame, source: str = "source", size: str = "size",
     return level.select("key", "source_size", target.cast("double").alias("target"))
 
 
-def balanced_rates(targets: DataFrame) -> DataFrame:
-    """Add ``rate``, the copies per document that meet each source's target.
+def _key(source: str) -> Column:
+    """A source's name that is never null."""
+    return F.to_json(F.struct(F.col(source).alias("s"))).alias("_key")
 
-    The dual of a source with S words and target T is ``S exp(x) - T x``; its
-    Newton step is ``x - 1 + T / (S exp(x))``. A source without words has rate 0.
+
+def balanced_duals(counts: DataFrame, targets: DataFrame, most: float = 2.0) -> DataFrame:
+    """(_key, dual) of every source with words to take and room to spare.
+
+    ``counts`` has the number ``_n`` of documents by ``_key`` and ``_size``, and
+    ``targets`` the ``target`` by ``_key``. The dual of a source is where the
+    words of its tilted documents add up to its target.
     """
-    step = lambda x, _: x - 1 + F.col("target") / (F.col("source_size") * F.exp(x))
-    dual = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
-    return targets.withColumn("rate", F.when(F.col("target") > 0, F.round(F.exp(dual), 12)).otherwise(F.lit(0.0)))
+    room = counts.groupBy("_key").agg(F.sum(F.col("_size") * F.col("_n")).alias("words"))
+    duals = targets.join(room, "_key").where((F.col("target") > 0) & (F.col("target") < most * F.col("words") * (1 - 1e-9)))
+    duals = kept_for_reuse(duals.select("_key", "target", F.lit(0.0).alias("dual"), F.lit(1.0).alias("step")))
+    feature = F.log1p("_size")
+    share = 1 / (1 + F.exp(-F.col("dual") * feature))
+    words = most * F.col("_size") * F.col("_n") * share
+    for _ in range(NEWTON_STEPS):
+        sums = counts.join(duals, "_key").groupBy("_key", "target", "dual").agg(
+            F.sum(words).alias("taken"), F.sum(words * (1 - share) * feature).alias("slope"))
+        step = F.greatest(F.least((F.col("target") - F.col("taken")) / F.col("slope"), F.lit(LONGEST_STEP)), F.lit(-LONGEST_STEP))
+        duals = kept_for_reuse(sums.select("_key", "target", (F.col("dual") + step).alias("dual"), step.alias("step")))
+        if not (duals.agg(F.max(F.abs("step"))).first()[0] or 0) > SETTLED:
+            break
+    return duals.select("_key", F.round("dual", 7).alias("dual"))
 
 
 def mix(sized: DataFrame, targets: DataFrame, source: str = "source", size: str = "size",
-        order: str = "doc_id") -> DataFrame:
+        order: str = "doc_id", most: float = 2.0) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``, how often the mix takes each document.
 
-    A document gets its rate rounded down or up. Which ones round up is spread
-    evenly over the documents of a source in order of size, so that a source
-    misses its target by no more than about its longest document. Documents
-    without words get the rate rounded down; ties in size go by ``order``.
-    Equal rows get copies of their own.
+    A document gets its tilted rate rounded down or up. Rounding carries what is
+    left from one document of a source to the next in order of size, longest
+    first, so that a source misses its target by no more than about its longest
+    document. Documents without words are taken once; ties in size go by
+    ``order``. Equal rows get copies of their own.
     """
-    rates = balanced_rates(targets)
     part = F.pmod(F.xxhash64(F.col(order)), F.lit(PARTS))
     cell = ["_key", "_size", "_part"]
-    keyed = lambda df: df.select("*", F.to_json(F.struct(F.col(source).alias("s"))).alias("_key"),
-                                 F.col(size).alias("_size"), part.alias("_part"))
-    counts = keyed(sized.select(source, size, order)).where("_size > 0").groupBy(*cell).agg(F.count("*").alias("_n"))
+    keyed = lambda df: df.select("*", _key(source), F.col(size).alias("_size"), part.alias("_part"))
+    counts = kept_for_reuse(keyed(sized.select(source, size, order)).where("_size > 0").groupBy(*cell).agg(
+        F.count("*").alias("_n")))
+    sizes = kept_for_reuse(counts.groupBy("_key", "_size").agg(F.sum("_n").alias("_n")))
+    targets = targets.select(_key("key"), "source_size", "target")
+    duals = balanced_duals(sizes, targets.select("_key", "target"), most)
+    tilted = most / (1 + F.exp(-F.col("dual") * F.log1p("_size")))
+    full = F.when(F.col("target") > 0, F.lit(most)).otherwise(F.lit(0.0))
+    rates = sizes.join(targets.select("_key", "target"), "_key").join(duals, "_key", "left").withColumn(
+        "_rate", F.coalesce(tilted, full))
     before = F.sum("_n").over(Window.partitionBy("_key", "_size").orderBy("_part")) - F.col("_n")
     within = counts.select(*cell, before.alias("_within"))
-    sizes = counts.groupBy("_key", "_size").agg(F.sum("_n").alias("_n"))
-    larger = F.sum("_n").over(Window.partitionBy("_key").orderBy(F.desc("_size"))) - F.col("_n")
-    starts = within.join(sizes.select("_key", "_size", larger.alias("_larger")), ["_key", "_size"]).select(
-        *cell, (F.col("_within") + F.col("_larger")).alias("_before"))
-    rates = rates.select(F.to_json(F.struct(F.col("key").alias("s"))).alias("_key"), "source_size", "target", "rate")
-    placed = keyed(sized.drop("source_size", "target", "copies")).join(starts, cell, "left").join(rates, "_key")
-    rank = F.col("_before") + F.row_number().over(Window.partitionBy(*cell).orderBy(order))
-    extra = F.col("rate") - F.floor("rate")
-    up = F.floor(F.col("_rank") * extra + 0.5) - F.floor((F.col("_rank") - 1) * extra + 0.5)
-    copies = (F.floor("rate") + F.coalesce(up, F.lit(0))).cast("int")
-    return placed.withColumn("_rank", rank).withColumn("copies", copies).drop(*cell, "_before", "_rank", "rate")
+    owed = F.col("_n") * F.col("_rate")
+    carried = F.sum(owed).over(Window.partitionBy("_key").orderBy(F.desc("_size"))) - owed
+    starts = within.join(rates.select("_key", "_size", "_rate", carried.alias("_carried")), ["_key", "_size"])
+    placed = keyed(sized.drop("source_size", "target", "copies")).join(starts, cell, "left").join(targets, "_key")
+    rank = F.col("_within") + F.row_number().over(Window.partitionBy(*cell).orderBy(order))
+    upto = lambda n: F.floor(F.col("_carried") + n * F.col("_rate") + 0.5)
+    copies = F.coalesce(upto(F.col("_rank")) - upto(F.col("_rank") - 1), F.lit(1)).cast("int")
+    return placed.withColumn("_rank", rank).withColumn("copies", copies).drop(
+        *cell, "_within", "_carried", "_rank", "_rate")

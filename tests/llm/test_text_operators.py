@@ -118,6 +118,29 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(sized.limit(0), mixing.source_targets(sized.limit(0))).count() == 0
 
 
+def test_rates_are_tilted_as_numpy_solves_them(spark):
+    """The dual of each source by bisection, and every document's copies within one of its rate."""
+    rng = np.random.default_rng(2)
+    rows = [(i, "ab"[i % 2], int(n)) for i, n in enumerate(np.exp(rng.normal(4, 1, 3000)) + 1)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    total = {s: sum(r[2] for r in rows if r[1] == s) for s in "ab"}
+    wanted = {"a": 1.4 * total["a"], "b": 0.5 * total["b"]}
+    targets = spark.createDataFrame([(s, total[s], wanted[s]) for s in "ab"], "key string, source_size long, target double")
+    out = mixing.mix(sized, targets).toPandas()
+    for s in "ab":
+        size = np.array([r[2] for r in rows if r[1] == s], float)
+        low, high = -9.0, 9.0
+        for _ in range(80):
+            dual = (low + high) / 2
+            rate = 2 / (1 + np.exp(-dual * np.log1p(size)))
+            low, high = (dual, high) if (rate * size).sum() < wanted[s] else (low, dual)
+        mine = out[out.source == s].sort_values("doc_id")
+        assert np.abs(mine["copies"].to_numpy() - rate).max() < 1.001 and np.ptp(rate) > 0.1
+        assert abs((mine["copies"] * mine["size"]).sum() - wanted[s]) <= size.max()
+        for band in np.array_split(np.argsort(size), 5):  # the tilt survives the rounding
+            assert mine["copies"].to_numpy()[band].sum() == pytest.approx(rate[band].sum(), abs=3)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rows = [(i, None if i % 97 == 0 else f"text {i % 400} " * (1 + i % 7), f"s{i % 5}", None) for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
