@@ -23,11 +23,11 @@ from tallyrisk.llm.suffix_blocks import repeated
 GRAM = 32
 SLICE = 300_000
 BLOCK_BYTES = 1_000_000
-#: An anchor with more different cuttings is not sorted in one place; its strings are matched one by one.
-MANY = 5_000
+#: An anchor with more bytes of different cuttings is not sorted in one task; its strings are matched one by one.
+MANY_BYTES = 4_000_000
 
 _M, _N = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_CODES = np.random.default_rng(11).integers(1, 2**63, 256, np.uint64)
+_CODES, _CHECKS = np.random.default_rng(11).integers(1, 2**63, (2, 256), np.uint64)
 _INVERSE = np.uint64(pow(int(_M), -1, 2**64))
 STRETCH = "id long, at int, span int, anchor long, cutting long, again boolean"
 
@@ -60,10 +60,10 @@ def _window_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[:len(x) - width + 1], left[width - 1:len(x)])
 
 
-def _prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _prefix_sums(data: np.ndarray, codes: np.ndarray = _CODES) -> tuple[np.ndarray, np.ndarray]:
     """Sums from which the hash of any stretch follows, and the factors that shift them."""
     power = lambda base, n: np.multiply.accumulate(np.r_[np.uint64(1), np.full(n, base, np.uint64)])
-    sums = np.cumsum(_CODES[data] * power(_M, len(data) - 1), dtype=np.uint64)
+    sums = np.cumsum(codes[data] * power(_M, len(data) - 1), dtype=np.uint64)
     return np.r_[np.uint64(0), sums], power(_INVERSE, len(data))
 
 
@@ -127,7 +127,7 @@ def find_stretches(docs: DataFrame, length: int) -> DataFrame:
 
 
 def cut_out(texts: DataFrame, wanted: DataFrame, length: int, single: bool) -> DataFrame:
-    """Bytes of the ``wanted`` stretches, or with ``single`` a hash of each string in them.
+    """Bytes of the ``wanted`` stretches, or with ``single`` a 128-bit hash of each string in them.
 
     ``wanted`` has (id, at, span, anchor, cutting, copies).
     """
@@ -144,19 +144,22 @@ def cut_out(texts: DataFrame, wanted: DataFrame, length: int, single: bool) -> D
                     batch.column(k + 1)[row].values.to_numpy() for k in range(len(fields)))
                 if single:
                     start = ragged(at, span)
-                    sums, back = _prefix_sums(text)
                     which = np.repeat(np.arange(len(at)), span)
-                    string = _join((sums[start + length] - sums[start]) * back[start], np.uint64(length))
-                    columns = [anchor[which], cutting[which], copies[which], start - at[which], string.view(np.int64)]
+                    halves = []
+                    for codes in (_CODES, _CHECKS):
+                        sums, back = _prefix_sums(text, codes)
+                        half = _join((sums[start + length] - sums[start]) * back[start], np.uint64(length))
+                        halves.append(half.view(np.int64))
+                    columns = [anchor[which], cutting[which], copies[which], start - at[which], *halves]
                     yield pa.RecordBatch.from_arrays([*map(pa.array, columns)],
-                                                     ["anchor", "cutting", "copies", "low", "string"])
+                                                     ["anchor", "cutting", "copies", "low", "string", "check"])
                 else:
                     sizes = span + length - 1
                     cut = binary_array(text[ragged(at, sizes)], np.r_[0, np.cumsum(sizes)])
                     yield pa.RecordBatch.from_arrays([*map(pa.array, (anchor, cutting, copies)), cut],
                                                      ["anchor", "cutting", "copies", "bytes"])
 
-    schema = "anchor long, cutting long, copies long, " + ("low long, string long" if single else "bytes binary")
+    schema = "anchor long, cutting long, copies long, " + ("low long, string long, check long" if single else "bytes binary")
     return texts.join(lists, "id").select("text", *fields).mapInArrow(run, schema)
 
 
@@ -211,12 +214,12 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     found = kept_for_reuse(found.drop("again").join(shared.where("n > 1 or again").select("anchor"), "anchor"))
     cuttings = found.groupBy("anchor", "cutting").agg(
         F.min(F.struct("id", "at", "span")).alias("first"), F.count("*").alias("copies"))
-    many = cuttings.groupBy("anchor").agg((F.count("*") > MANY).alias("many"))
+    many = cuttings.groupBy("anchor").agg((F.sum(F.col("first.span") + length) > MANY_BYTES).alias("many"))
     cuttings = kept_for_reuse(cuttings.join(many, "anchor").select("first.*", "anchor", "cutting", "copies", "many"))
     runs = sort_blocks(cut_out(texts, cuttings.where("not many").drop("many"), length, single=False), length)
     strings = cut_out(texts, cuttings.where("many").drop("many"), length, single=True)
-    twice = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
-    runs = runs.union(strings.join(twice, "string").select("anchor", "cutting", "low", (F.col("low") + 1).alias("high")))
+    twice = strings.groupBy("string", "check").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
+    runs = runs.union(strings.join(twice, ["string", "check"]).select("anchor", "cutting", "low", (F.col("low") + 1).alias("high")))
     placed = found.select("id", "at", "anchor", "cutting").join(runs, ["anchor", "cutting"])
     return placed.groupBy("id").agg(F.collect_list(F.struct(
         (F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))).alias("runs"))
@@ -238,15 +241,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", ident
     Adds ``kept``, the remaining bytes, and ``spans``, the removed (from, to)
     runs; columns of these names are replaced. Strings never cross documents
     and are judged on the whole input. Null and empty texts stay empty. Ids
-    must be distinct; rows without one are left out.
+    must be distinct; rows without one are told apart by their texts.
     """
     prepare()
-    docs = docs.where(F.col(ident).isNotNull())
-    texts = docs.select(F.col(ident).alias("id"), text_bytes(text).alias("text"))
+    number = F.coalesce(F.col(ident).cast("long"), F.xxhash64(text)).alias("id")
+    texts = docs.select(number, text_bytes(text).alias("text"))
     others = [c for c in docs.columns if c not in ("kept", "spans", text)]
     runs = repeated_runs(texts, length)
-    rest = docs.select(F.col(ident).alias("id"), *(F.col(f"`{c}`").alias(f"_{k}") for k, c in enumerate(others)
-                                                  if c != ident), text_bytes(text).alias("text"))
+    rest = docs.select(number, *(F.col(f"`{c}`").alias(f"_{k}") for k, c in enumerate(others)), text_bytes(text).alias("text"))
     rest = rest.join(runs, "id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,5 +272,4 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", ident
 
     kinds = T._parse_datatype_string("kept binary, spans array<struct<from: bigint, to: bigint>>")
     schema = T.StructType([*(docs.schema[c] for c in others), *kinds])
-    columns = ["id" if c == ident else f"_{k}" for k, c in enumerate(others)]
-    return rest.select(*columns, "text", "runs").mapInArrow(run, schema)
+    return rest.select(*(f"_{k}" for k in range(len(others))), "text", "runs").mapInArrow(run, schema)

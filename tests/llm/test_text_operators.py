@@ -59,7 +59,7 @@ def test_repeats_equal_brute_force(spark):
 
 
 def test_strings_of_crowded_anchors_are_still_found(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "MANY", 1)
+    monkeypatch.setattr(repeats, "MANY_BYTES", 300)
     rng = np.random.default_rng(4)
     part = "".join(rng.choice(list("abcdef "), 260))
     texts = ["".join(rng.choice(list("ghijkl "), 50)) + "ABCDEF"[i] + part + str(i) * 30 for i in range(6)]
@@ -304,3 +304,30 @@ def test_very_long_pieces_are_counted_in_bounded_memory(tokenizer, monkeypatch):
     counts = transducer.count(np.frombuffer(data, np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])])
     assert counts.tolist() == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
     assert transducer.moves.shape[1] <= 3000 + 2 * 20_000
+
+
+def test_repeats_in_rows_without_an_id(spark):
+    part = "A passage of made-up words that comes again. " * 6
+    rows = [(1, "one " + part), (None, part + "two"), (None, part + "two"), (None, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(bytes(r.kept).decode() for r in repeats.remove_repeats(docs, 200).collect())
+    assert got == ["", "", "", "", "one"]  # the passage repeats itself from the blank on
+    assert repeats.remove_repeats(docs.limit(0), 200).count() == 0
+
+
+def test_all_stages_of_the_pipeline(spark, tmp_path):
+    """Made-up documents: near copies, a shared passage, one without letters, and two sources."""
+    rng = np.random.default_rng(8)
+    word = lambda: "".join(rng.choice(list("abcdefghijklmnop"), 6))
+    text = lambda n: " ".join(word() for _ in range(n))
+    shared = text(60)
+    texts = [text(80) for _ in range(30)] + [text(20) + " " + shared for _ in range(2)] + ["12 +", None]
+    texts.append(texts[0].replace(texts[0][-6:], "changed"))
+    rows = [(i, t, "xx", "ab"[i % 2], len(t or "")) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = {r.doc_id for r in out}
+    assert ids and ids <= set(range(32))
+    assert all(shared not in r.text and r.n_tokens == len(r.ids) // 4 and r.text for r in out)
+    assert all(r.text == texts[r.doc_id] for r in out if r.doc_id < 30)
