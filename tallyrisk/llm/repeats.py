@@ -25,6 +25,7 @@ SLICE = 300_000
 BLOCK_BYTES = 1_000_000
 #: An anchor with more bytes of different cuttings is not sorted in one task; its strings are matched one by one.
 MANY_BYTES = 4_000_000
+LEAST_ID = -(2**62)
 
 _M, _N = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _CODES, _CHECKS = np.random.default_rng(11).integers(1, 2**63, (2, 256), np.uint64)
@@ -241,14 +242,17 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", ident
     Adds ``kept``, the remaining bytes, and ``spans``, the removed (from, to)
     runs; columns of these names are replaced. Strings never cross documents
     and are judged on the whole input. Null and empty texts stay empty. Ids
-    must be distinct; rows without one are told apart by their texts.
+    must be distinct and not below -2 ** 62; the numbers there tell rows without
+    an id apart, by their texts.
     """
     prepare()
-    number = F.coalesce(F.col(ident).cast("long"), F.xxhash64(text)).alias("id")
+    unnamed = F.lit(LEAST_ID - 1) - F.xxhash64(text).bitwiseAND(F.lit(2**61 - 1))
+    number = F.coalesce(F.col(ident).cast("long"), unnamed).alias("id")
     texts = docs.select(number, text_bytes(text).alias("text"))
     others = [c for c in docs.columns if c not in ("kept", "spans", text)]
     runs = repeated_runs(texts, length)
-    rest = docs.select(number, *(F.col(f"`{c}`").alias(f"_{k}") for k, c in enumerate(others)), text_bytes(text).alias("text"))
+    rest = docs.select(number, *(F.col(f"`{c}`").alias(f"_{k}") for k, c in enumerate(others) if c != ident),
+                       text_bytes(text).alias("text"))
     rest = rest.join(runs, "id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,4 +276,6 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", ident
 
     kinds = T._parse_datatype_string("kept binary, spans array<struct<from: bigint, to: bigint>>")
     schema = T.StructType([*(docs.schema[c] for c in others), *kinds])
-    return rest.select(*(f"_{k}" for k in range(len(others))), "text", "runs").mapInArrow(run, schema)
+    named = F.when(F.col("id") >= LEAST_ID, F.col("id")).cast(docs.schema[ident].dataType)
+    columns = [named.alias("id") if c == ident else f"_{k}" for k, c in enumerate(others)]
+    return rest.select(*columns, "text", "runs").mapInArrow(run, schema)
