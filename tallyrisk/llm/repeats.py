@@ -210,7 +210,7 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
 
     ``texts`` has (id, text) with binary texts.
     """
-    found = find_stretches(texts, length)
+    found = kept_for_reuse(find_stretches(texts, length))
     shared = found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again"))
     found = kept_for_reuse(found.drop("again").join(shared.where("n > 1 or again").select("anchor"), "anchor"))
     cuttings = found.groupBy("anchor", "cutting").agg(
