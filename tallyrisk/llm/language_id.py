@@ -66,13 +66,19 @@ def grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(sizes)), counts), key
 
 
+def telling(seen: np.ndarray) -> np.ndarray:
+    """Which rows of counts were seen more than once, or count for as much in a language with far fewer words."""
+    total = np.maximum(seen.sum(0), 1)
+    return (seen.sum(1) > 1) | ((seen / total).max(1, initial=0) >= 2 / total.max(initial=1))
+
+
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id",
         rows_per_language: int = 2000) -> Model:
     """Learn from at most about ``rows_per_language`` texts of each language, chosen by a hash of ``order``.
 
-    All their words are counted, and n-grams over the same words. Words seen
-    once are left to the n-grams, unless their language has far fewer words than
-    the largest.
+    All their words are counted, and n-grams over the same words. Words and
+    n-grams seen once are left to shorter n-grams, unless their language has far
+    fewer words than the largest.
     Rows without text or language are left out.
     """
     labelled = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
@@ -98,10 +104,10 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str
         which, key = grams(words, length)
         unique, place = np.unique(key, return_inverse=True)
         sums = np.stack([np.bincount(place, column[which], len(unique)) for column in seen.T], 1)
-        keys.append(unique)
-        tables.append(evidence(sums))
-    total = np.maximum(seen.sum(0), 1)
-    often = (seen.sum(1) > 1) | ((seen / total).max(1, initial=0) >= 2 / total.max())
+        kept = telling(sums)
+        keys.append(unique[kept])
+        tables.append(evidence(sums[kept]))
+    often = telling(seen)
     return Model(sorted(known), words.filter(pa.array(often)), evidence(seen[often]), keys, tables)
 
 
