@@ -11,19 +11,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk import config
 
 SLICE_BYTES = 2_000_000
+#: Spark cuts Arrow batches by rows; without a limit on bytes, 10,000 long texts travel in one.
+BATCH_BYTES, BATCH_CONF = "8m", "spark.sql.execution.arrow.maxBytesPerBatch"
 #: Words are runs of characters other than space and the controls 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def prepare() -> None:
-    """Let Python workers run this package's functions without installing it."""
+    """Let Python workers run this package's functions without installing it.
+
+    Also bounds the bytes of an Arrow batch, unless the session has a bound of its own.
+    """
     config.ship_code()
+    conf = SparkSession.active().conf
+    if conf.get(BATCH_CONF, None) is None:
+        conf.set(BATCH_CONF, BATCH_BYTES)
 
 
 def text_bytes(column: str | Column) -> Column:
