@@ -24,7 +24,10 @@ from tallyrisk.operators.detectors.isolation_forest import IsolationModel
 from tallyrisk.operators.profiles import profiles_from_partials, serving_ticks_frame
 from tallyrisk.operators.rules import SHIPPED_RULES, RuleSet
 from tallyrisk.sources.schemas import PROFILE_FEATURES
-from tallyrisk.sources.stores import Store, stamp_predictions, upsert_profiles
+from tallyrisk.sources.stores import Store, exists, list_dirs, stamp_predictions, upsert_profiles
+
+#: Triggers between two merges of changed profiles into the profile store.
+MERGE_EVERY = 100
 
 
 def profile_state(stream: DataFrame) -> DataFrame:
@@ -94,15 +97,39 @@ def final_profiles(spark: SparkSession, store: Store) -> DataFrame:
     return latest_per_subscriber(changes).select("subscriber_id", *PROFILE_FEATURES)
 
 
+def current_profiles(store: Store, started_from: DataFrame, before: int | None = None) -> DataFrame:
+    """The profile store as the scoring stream has left it.
+
+    That is the last merged snapshot (at first ``started_from``) with the
+    changes of all later batches. With ``before``, only snapshots of earlier
+    batches count, so a retried merge never reads the snapshot it replaces.
+    """
+    merged = [int(v[2:]) for v in store.versions("profile_store") if v[2:].isdigit()]
+    last = max((b for b in merged if before is None or b < before), default=-1)
+    base = store.spark.read.parquet(f"{store.path('profile_store')}/v={last:012d}") if last >= 0 else started_from
+    changes = store.path("scored_changes")
+    later = [f"{changes}/{d}" for d in list_dirs(store.spark, changes)
+             if d.startswith("batch=") and int(d[len("batch="):]) > last]
+    later = [path for path in later if exists(store.spark, f"{path}/_SUCCESS")]
+    if not later:
+        return base
+    changed = latest_per_subscriber(store.spark.read.option("basePath", changes).parquet(*later))
+    return upsert_profiles(base, changed.select("subscriber_id", *PROFILE_FEATURES))
+
+
 def run_score_stream(spark: SparkSession, stream: DataFrame, model: IsolationModel, store: Store,
                      checkpoint: str, profile_store: DataFrame | None = None,
-                     rule_set: RuleSet = SHIPPED_RULES, trigger: dict | None = None):
+                     rule_set: RuleSet = SHIPPED_RULES, trigger: dict | None = None,
+                     merge_every: int = MERGE_EVERY):
     """Score changed lifetime profiles every trigger (default 5 seconds).
 
-    Per batch: the changed profiles are scored exactly as a period run, the
-    profile store gets a new snapshot named by the batch id and the
-    predictions are written under the batch id. A failed batch is retried by
-    Spark from the checkpoint and overwrites its own output.
+    Per batch: the changed profiles are scored exactly as a period run, and
+    they and their predictions are written under the batch id. A failed batch
+    is retried by Spark from the checkpoint and overwrites its own output.
+
+    A trigger's cost follows the number of changed profiles. Only every
+    ``merge_every`` batches are the changes merged into a new snapshot of
+    ``profile_store``; ``current_profiles`` reads the store at any time.
     """
     from tallyrisk.plans.scoring import prediction_rows, score_profiles
 
@@ -114,11 +141,9 @@ def run_score_stream(spark: SparkSession, stream: DataFrame, model: IsolationMod
         created = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         preds = stamp_predictions(prediction_rows(scored), created, f"batch-{batch_id}")
         preds.write.mode("overwrite").parquet(_batch_path(store, "prediction_log", batch_id))
-        if profile_store is not None:
-            previous = [v for v in store.versions("profile_store") if v < f"v={batch_id:012d}"]
-            base = spark.read.parquet(f"{store.path('profile_store')}/{previous[-1]}") if previous else profile_store
-            new_store = upsert_profiles(base, scored.select("subscriber_id", *PROFILE_FEATURES))
-            new_store.write.mode("overwrite").parquet(f"{store.path('profile_store')}/v={batch_id:012d}")
+        if profile_store is not None and (batch_id + 1) % merge_every == 0:
+            merged = current_profiles(store, profile_store, before=batch_id)
+            merged.write.mode("overwrite").parquet(f"{store.path('profile_store')}/v={batch_id:012d}")
 
     writer = profile_state(stream).writeStream.outputMode("update").foreachBatch(retrying(sink)) \
         .option("checkpointLocation", checkpoint)
