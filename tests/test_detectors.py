@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tallyrisk.operators.detectors import isolation_forest as iforest
-from tallyrisk.operators.detectors import neighbours
+from tallyrisk.operators.detectors import dbscan, neighbours
 from tallyrisk.operators.detectors.dbscan import dbscan_clusters, dbscan_noise
 from tallyrisk.operators.detectors.elliptic import chi2_quantile, fit_elliptic
 from tallyrisk.operators.detectors.lof import fit_lof, lof_novelty
@@ -64,6 +64,28 @@ def test_lof_and_novelty_match_brute_force(spark):
     assert np.allclose(nov.raw_score.to_numpy(), raw2, rtol=1e-12, atol=1e-12)
 
 
+def test_lof_over_many_cells_moves_few_candidates(spark, monkeypatch):
+    df, ids, X = points(spark, n=900, dims=3)
+    whole = fit_lof(df)[1].toPandas().set_index("subscriber_id").loc[ids]
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 60)
+    moved, compare = [], neighbours.compare
+
+    def counted(*args):
+        found = compare(*args)
+        kind = dict(found.dtypes)["dist"]
+        moved.append(found.selectExpr("sum(size(dist))" if kind.startswith("array") else "count(*)").first()[0])
+        return found
+
+    monkeypatch.setattr(neighbours, "compare", counted)
+    fit, scored = fit_lof(df)
+    got = scored.toPandas().set_index("subscriber_id").loc[ids]
+    assert np.allclose(got.raw_score, whole.raw_score, rtol=1e-12) and (got.label == whole.label).all()
+    assert sum(moved) < 3 * 21 * len(X)
+    again = lof_novelty(df, fit).toPandas().set_index("subscriber_id").loc[ids]
+    monkeypatch.undo()
+    assert np.allclose(again.raw_score, lof_novelty(df, fit).toPandas().set_index("subscriber_id").loc[ids].raw_score, rtol=1e-12)
+
+
 def test_dbscan_matches_brute_force(spark):
     df, ids, X = points(spark, n=240)
     D = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(-1))
@@ -79,6 +101,7 @@ def test_dbscan_matches_brute_force(spark):
 def test_clusters_match_brute_force(spark, monkeypatch):
     """Two dense groups, a chain between two others, borders within reach of two clusters, repeats and noise."""
     monkeypatch.setattr(neighbours, "CELL_ROWS", 8)
+    monkeypatch.setattr(dbscan, "CELL_ROWS", 8, raising=False)
     rng = np.random.default_rng(6)
     middles = np.array([[0, 0, 0], [5, 0, 0], [0, 5, 0], [0, 9, 0], [1.3, 0, 0]])
     X = np.vstack([m + rng.normal(0, 0.25, (60, 3)) for m in middles] + [np.c_[np.zeros(60), np.linspace(5, 9, 60), np.zeros(60)]]
@@ -103,6 +126,29 @@ def test_clusters_match_brute_force(spark, monkeypatch):
     assert {r.cluster for r in dbscan_clusters(df.limit(5)).collect()} == {-1}
 
 
+def test_dense_parts_are_settled_without_visits(spark, monkeypatch):
+    """A dense middle with a made-up fringe around it: few rows may be compared with other cells."""
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 16)
+    monkeypatch.setattr(dbscan, "CELL_ROWS", 16, raising=False)
+    rng = np.random.default_rng(8)
+    fringe = rng.normal(size=(400, 3))
+    fringe *= rng.uniform(0.2, 0.9, (400, 1)) / np.linalg.norm(fringe, axis=1, keepdims=True)
+    X = np.vstack([rng.normal(0, 0.02, (2000, 3)), fringe])
+    df = spark.createDataFrame([(f"S{i:04d}", x) for i, x in enumerate(X.tolist())], "subscriber_id string, z array<double>")
+    opened, visits = [], dbscan.visits
+
+    def counted(*args):
+        found = visits(*args)
+        opened.append(found.where("cell >= 0").count())
+        return found
+
+    monkeypatch.setattr(dbscan, "visits", counted)
+    got = dbscan_clusters(df).toPandas()
+    core = (np.sqrt(((X[:, None] - X) ** 2).sum(-1)) <= 0.7).sum(1) >= 10
+    assert (got.set_index("subscriber_id").is_core.sort_index().to_numpy() == core).all() and set(got.cluster) <= {0, -1}
+    assert sum(opened) < len(X)
+
+
 def test_isolation_forest_flags_planted_outliers_and_reloads(spark, scratch_dir):
     df, ids, X = points(spark)
     from tallyrisk.operators.detectors.standardize import Scaler
