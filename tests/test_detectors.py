@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyrisk.operators.detectors import isolation_forest as iforest
 from tallyrisk.operators.detectors import dbscan, neighbours
@@ -86,6 +87,19 @@ def test_lof_over_many_cells_moves_few_candidates(spark, monkeypatch):
     assert np.allclose(again.raw_score, lof_novelty(df, fit).toPandas().set_index("subscriber_id").loc[ids].raw_score, rtol=1e-12)
 
 
+def test_flags_of_earlier_detectors_stay_with_their_rows(spark):
+    df, _, _ = points(spark)
+    mark = F.xxhash64("subscriber_id")
+    marked = df.withColumn("mark", mark)
+    fit, scored = fit_lof(marked, keep=["mark"])
+    assert fit.rows.columns == ["subscriber_id", "z", "kdist", "lrd"]
+    for got, plain in ((scored, fit_lof(df)[1]), (lof_novelty(marked, fit, keep=["mark"]), lof_novelty(df, fit)),
+                       (dbscan_noise(marked, keep=["mark"]), dbscan_noise(df))):
+        assert got.columns == ["subscriber_id", "mark", *plain.columns[1:]]
+        assert got.where(F.col("mark") != mark).isEmpty()
+        assert sorted(got.drop("mark").collect()) == sorted(plain.collect())
+
+
 def test_dbscan_matches_brute_force(spark):
     df, ids, X = points(spark, n=240)
     D = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(-1))
