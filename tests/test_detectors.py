@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyrisk.operators.detectors import isolation_forest as iforest
 from tallyrisk.operators.detectors import dbscan, neighbours
 from tallyrisk.operators.detectors.dbscan import dbscan_clusters, dbscan_noise
-from tallyrisk.operators.detectors.elliptic import chi2_quantile, fit_elliptic
+from tallyrisk.operators.detectors.blocks import vector_blocks
+from tallyrisk.operators.detectors.elliptic import chi2_quantile, fit_elliptic, mahalanobis, moments, squared_distances
 from tallyrisk.operators.detectors.lof import fit_lof, lof_novelty
 from tallyrisk.operators.detectors.neighbours import knn
 from tallyrisk.operators.detectors.ocsvm import OcsvmFit, fit_ocsvm, scores
@@ -211,6 +212,20 @@ def exact_svm(X, nu):
         score += move * (K[i] - K[j])
 
 
+def test_moments_of_the_nearest_rows_equal_numpy(spark):
+    df, _, X = points(spark)
+    loc, prec = X.mean(0), np.linalg.inv(np.cov(X.T))
+    far = squared_distances(X, loc, prec)
+    column = df.select(mahalanobis("z", loc, prec).alias("d2")).toPandas()["d2"]
+    assert np.array_equal(np.sort(column), np.sort(far))
+    limit = np.sort(far)[90]
+    near = X[far <= limit]
+    got = moments(vector_blocks(df), 6, loc, prec, limit)
+    assert got[2] == len(near) == 91
+    assert np.allclose(got[0], near.mean(0)) and np.allclose(got[1], np.cov(near.T, bias=True))
+    assert moments(vector_blocks(df.limit(0)), 6)[2] == 0
+
+
 def test_svm_agrees_with_the_exact_kernel_solution(spark):
     df, ids, X = points(spark, n=600, outliers=20)
     for nu in (0.1, 0.03):
