@@ -43,10 +43,9 @@ def complete_features(profiles: DataFrame) -> DataFrame:
 def fit_detectors(spark: SparkSession, profiles: DataFrame, contamination: float = 0.01, trees: int = 200,
                   seed: int = 42) -> DetectorFits:
     """Fit all four on the complete ones among ``profiles``, each with its own cut-off."""
-    x = complete_features(profiles).persist()
+    x = cut_lineage(complete_features(profiles))  # in few partitions, unlike a persisted frame
     scaler: Scaler = fit_scaler(x)
     rows = cut_lineage(transform(x, scaler).select("subscriber_id", "z"))
-    x.unpersist()
     forest, _ = iforest.fit_isolation_model(spark, rows, scaler, trees=trees, contamination=contamination, seed=seed)
     return DetectorFits(forest, fit_lof(rows, contamination=contamination)[0], ocsvm.fit_ocsvm(spark, rows, nu=contamination)[0],
                         fit_elliptic(rows, contamination=contamination)[0])

@@ -11,6 +11,7 @@ from tallyrisk.operators.detectors.elliptic import chi2_quantile, fit_elliptic,
 from tallyrisk.operators.detectors.lof import fit_lof, lof_novelty
 from tallyrisk.operators.detectors.neighbours import knn
 from tallyrisk.operators.detectors.ocsvm import OcsvmFit, fit_ocsvm, scores
+from tallyrisk.operators.detectors.votes import detector_rows
 
 
 def points(spark, n=180, outliers=4, seed=3, dims=6):
@@ -226,6 +227,21 @@ def test_moments_of_the_nearest_rows_equal_numpy(spark):
     assert moments(vector_blocks(df.limit(0)), 6)[2] == 0
 
 
+def test_detectors_pass_over_few_partitions(spark):
+    """Each pass of a fit starts a task per partition, so nearly empty ones must not stay."""
+    sessions = spark.createDataFrame(
+        [(i, f"S{i % 40}", i * 1000, i * 10) for i in range(120)],
+        "record_id long, subscriber_id string, cc_input_octets_bytes long, cc_output_octets_bytes long",
+    ).withColumn("record_opening_time", F.lit("2026-03-02 10:00:00").cast("timestamp_ntz"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = detector_rows(sessions)
+        assert rows.count() == 40 and rows.rdd.getNumPartitions() < 32
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_svm_agrees_with_the_exact_kernel_solution(spark):
     df, ids, X = points(spark, n=600, outliers=20)
     for nu in (0.1, 0.03):
